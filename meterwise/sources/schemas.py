@@ -73,5 +73,15 @@ def struct_type(name: str) -> StructType:
 
 
 def columns(name: str) -> list[str]:
-    """Column names of ``name`` in declared order."""
-    return [f.name for f in struct_type(name).fields]
+    """Column names of ``name`` in declared order (no session needed)."""
+    names, depth, start = [], 0, 0
+    ddl = SCHEMAS[name] + ","
+    for i, ch in enumerate(ddl):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
