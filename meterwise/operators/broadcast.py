@@ -1,22 +1,27 @@
-"""Broadcast a join side only behind a proven size bound."""
+"""Broadcast a join side only behind a checked size bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows a dimension may have to be shipped to every task.
-DIMENSION_ROW_LIMIT = 100_000
+#: Largest estimated size, in bytes, of a side shipped whole to every task.
+BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for a file scan, the bytes of its files)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The bound is checked, not assumed: a small job counts at most
-    ``max_rows + 1`` rows.  Beyond the bound the frame is returned unhinted and
-    Spark plans a shuffle join (adaptive execution may still broadcast it if the
-    run-time size turns out small).
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``.
+
+    The check uses the same statistics as Spark's automatic broadcast choice,
+    read from the optimized plan without running a job.  Above the bound the
+    frame is returned unhinted and Spark plans a shuffle join (adaptive
+    execution may still broadcast it if its run-time size proves small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

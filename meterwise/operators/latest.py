@@ -17,13 +17,19 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per (meter_id, reading_date) with a non-NULL value.
 
     The row with the latest ``received_at`` gives the value (ties: the largest).
+    Two hash aggregations share one shuffle on the key: the largest value per
+    (key, arrival), then the value of the latest arrival.  A key is one meter
+    at one instant, so no key is hot even when one meter sends much of the feed.
     """
-    best = F.max(F.struct("received_at", "reading_value")).alias("_best")
-    return (readings.where(F.col("reading_value").isNotNull())
-            .groupBy("meter_id", "reading_date").agg(best)
-            .select("meter_id", "reading_date",
-                    F.col("_best.reading_value").alias("reading_value"),
-                    F.col("_best.received_at").alias("received_at")))
+    key = ["meter_id", "reading_date"]
+    per_arrival = (readings.where(F.col("reading_value").isNotNull())
+                   .repartition(*key)
+                   .groupBy(*key, "received_at")
+                   .agg(F.max("reading_value").alias("reading_value")))
+    return (per_arrival.groupBy(*key)
+            .agg(F.max_by("reading_value", "received_at").alias("reading_value"),
+                 F.max("received_at").alias("received_at"))
+            .select("meter_id", "reading_date", "reading_value", "received_at"))
 
 
 def readings_as_of(readings: DataFrame, cutoffs: dict[str, Column]) -> DataFrame:
