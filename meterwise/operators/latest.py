@@ -39,15 +39,13 @@ def readings_as_of(readings: DataFrame, cutoffs: dict[str, Column]) -> DataFrame
     ``meter_id`` and, per prefix ``p``, ``p_date`` and ``p_value`` (NULL when
     the meter has no reading at or before that cutoff).  NULL values are
     ignored; re-sent rows of one (meter, time) resolve as in
-    :func:`dedupe_readings`.
+    :func:`dedupe_readings`.  Both steps are hash aggregations; ``max_by``
+    skips rows whose ordering is NULL, which applies the cutoff.
     """
-    rows = readings.where(F.col("reading_value").isNotNull())
-    latest = F.struct("reading_date", "received_at", "reading_value")
-    aggs = [F.max(F.when(F.col("reading_date") <= cut, latest)).alias(f"_{p}")
-            for p, cut in cutoffs.items()]
-    out = rows.groupBy("meter_id").agg(*aggs)
-    cols = [F.col("meter_id")]
-    for p in cutoffs:
-        cols += [F.col(f"_{p}.reading_date").alias(f"{p}_date"),
-                 F.col(f"_{p}.reading_value").alias(f"{p}_value")]
-    return out.select(*cols)
+    resolved = dedupe_readings(readings)
+    aggs = []
+    for p, cut in cutoffs.items():
+        within = F.when(F.col("reading_date") <= cut, F.col("reading_date"))
+        aggs += [F.max(within).alias(f"{p}_date"),
+                 F.max_by("reading_value", within).alias(f"{p}_value")]
+    return resolved.groupBy("meter_id").agg(*aggs)

@@ -15,6 +15,10 @@ single partition.  Instead:
 Equal values always land in the same bucket, so ties share a rank and leave a
 gap, exactly as ``RANK()``.  Bucketing uses a double image of the value only to
 choose a bucket; order inside a bucket uses the exact value.
+
+The input is read four times (bounds, buckets, bucket sizes, join back), so it
+is first materialised once with a reliable checkpoint in the shared
+``spark.checkpoint.dir``; callers pass already aggregated rows.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.sources.store import shared_root
+
 DEFAULT_BUCKETS = 64
 
 
@@ -31,6 +37,8 @@ def desc_rank(df: DataFrame, value: str, name: str = "rank",
 
     Rows whose ``value`` is NULL are dropped; filter or fill them first.
     """
+    shared_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     v = F.col(value)
     distinct = (df.where(v.isNotNull())
                 .groupBy(value).agg(F.count(F.lit(1)).alias("_rows")))

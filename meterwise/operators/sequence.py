@@ -26,7 +26,8 @@ def with_previous(df: DataFrame, key: str, order: str, value: str, chunk: Column
                .withColumn("_lag_value", F.lag(value).over(in_chunk)))
     last = (df.withColumn("_chunk", chunk)
             .groupBy(key, "_chunk")
-            .agg(F.max(F.struct(order, value)).alias("_last")))
+            .agg(F.struct(F.max(order).alias(order),
+                          F.max_by(value, order).alias(value)).alias("_last")))
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
     carried = (last.withColumn("_carry", F.lag("_last").over(by_chunk))
                .select(key, "_chunk", "_carry"))
