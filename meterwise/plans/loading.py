@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.columns import canonical_status
 from meterwise.plans.receivables import DEFAULTER_COLUMNS, defaulters
-from meterwise.sources.schemas import SCHEMAS, STORED_TABLES, columns
+from meterwise.sources.schemas import STORED_TABLES, columns
 from meterwise.sources.store import new_folder, path_exists
-from meterwise.sources.tables import Tables, read_table, table_path
+from meterwise.sources.tables import MONTH_PARTITIONS, Tables, read_table, table_path
 
 
 def quarantine_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -34,7 +34,9 @@ def load_billing_tables(spark: SparkSession, source: str, target: str) -> DataFr
 
     The bill table gets canonical status spellings, and bill rows with a NULL
     or repeated bill_id go to ``target/bill.quarantine`` instead.  The other
-    five tables are published unchanged.  Returns the published bill table.
+    five tables are published unchanged.  Bills and payments are partitioned
+    by calendar month of their date, so date-range reports over the published
+    tables skip whole months.  Returns the published bill table.
     Reports can then read ``target`` with ``Tables(spark, target, published=True)``.
     """
     for name in STORED_TABLES:
@@ -43,8 +45,14 @@ def load_billing_tables(spark: SparkSession, source: str, target: str) -> DataFr
             rows = rows.withColumn("status", canonical_status("status"))
             rows, quarantined = quarantine_keys(rows, "bill_id")
             quarantined.write.mode("overwrite").parquet(f"{target}/bill.quarantine")
-        rows.select(*columns(name)).write.mode("overwrite").parquet(table_path(target, name))
-    return spark.read.schema(SCHEMAS["bill"]).parquet(table_path(target, "bill"))
+        writer_rows = rows.select(*columns(name))
+        if name in MONTH_PARTITIONS:
+            date_col, month_col = MONTH_PARTITIONS[name]
+            (writer_rows.withColumn(month_col, F.trunc(date_col, "MM"))
+             .write.mode("overwrite").partitionBy(month_col).parquet(table_path(target, name)))
+        else:
+            writer_rows.write.mode("overwrite").parquet(table_path(target, name))
+    return Tables(spark, target, published=True).bill.select(*columns("bill"))
 
 
 def export_json(df: DataFrame, path: str, schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import in_closed_range, is_open
+from meterwise.functions.columns import is_open, parse_bound
 from meterwise.plans import params
 from meterwise.sources.tables import Tables
 
@@ -45,13 +45,13 @@ def defaulters_in_range(t: Tables, start, end) -> DataFrame:
 
     Uses today's stored status, not the status at ``end``.
     """
-    bills = t.bill_canonical.where(in_closed_range("bill_date", start, end))
+    bills = t.bills_between(parse_bound(start, "start"), parse_bound(end, "end"))
     return _defaulters(t, bills).orderBy(*defaulter_order())
 
 
 def defaulters_total(t: Tables, start, end) -> DataFrame:
     """One row: the total due of the defaulters in the range; 0.00 when none."""
-    rows = _defaulters(t, t.bill_canonical.where(in_closed_range("bill_date", start, end)))
+    rows = _defaulters(t, t.bills_between(parse_bound(start, "start"), parse_bound(end, "end")))
     return rows.agg(F.coalesce(F.sum("total_due"), F.lit(0)).cast("decimal(30,2)")
                     .alias("total"))
 

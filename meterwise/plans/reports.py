@@ -16,7 +16,6 @@ from meterwise.plans import params
 from meterwise.plans.receivables import _defaulters, defaulter_order
 from meterwise.plans.revenue import revenue_daily_keyed, revenue_total_footer
 from meterwise.plans.usage import usage_in_range
-from meterwise.functions.columns import in_closed_range
 from meterwise.sources.tables import Tables
 
 REPORT_KINDS = ("revenue", "defaulters", "usage")
@@ -34,7 +33,7 @@ def report_revenue(t: Tables, start, end) -> DataFrame:
 
 def report_defaulters(t: Tables, start, end) -> DataFrame:
     """Defaulters in range without customer type, then 'Total Amount Due:'."""
-    bills = t.bill_canonical.where(in_closed_range("bill_date", start, end))
+    bills = t.bills_between(start, end)
     detail = _defaulters(t, bills)
     shown = detail.withColumn("_due", F.col("total_due")).withColumn(
         "total_due", format_money("total_due"))

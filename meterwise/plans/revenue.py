@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import (CURRENCY, PIVOT_UTILITIES, day_label, fold_key,
-                                         format_whole, in_closed_range, month_label,
-                                         month_start, parse_bound, ts)
+                                         format_whole, month_label, month_start, parse_bound)
 from meterwise.operators.broadcast import bounded_broadcast
 from meterwise.operators.footer import when_nonempty, with_footer
 from meterwise.plans import params
@@ -66,8 +65,8 @@ def _monthly(joined: DataFrame) -> DataFrame:
 def revenue_monthly_keyed(t: Tables, as_of, months_back: int = 6) -> DataFrame:
     """Monthly pivot with its ``month_start`` sort key (unordered)."""
     cutoff = month_cutoff(as_of, months_back)
-    payments = t.payment.select("bill_id", "payment_date", "payment_amount").where(
-        F.col("payment_date") >= ts(cutoff))
+    payments = t.payments_between(cutoff, None).select(
+        "bill_id", "payment_date", "payment_amount")
     return _monthly(payments_by_utility(t, payments))
 
 
@@ -121,8 +120,8 @@ def revenue_series(t: Tables, as_of, months_back: int = 6) -> DataFrame:
 
 
 def revenue_daily_keyed(t: Tables, start, end) -> DataFrame:
-    payments = t.payment.select("bill_id", "payment_date", "payment_amount").where(
-        in_closed_range("payment_date", start, end))
+    payments = t.payments_between(parse_bound(start, "start"), parse_bound(end, "end")).select(
+        "bill_id", "payment_date", "payment_amount")
     return _daily(payments_by_utility(t, payments))
 
 
@@ -140,7 +139,7 @@ def revenue_daily(t: Tables, start, end) -> DataFrame:
 
 
 def payments_in_range(t: Tables, start, end) -> DataFrame:
-    return t.payment.where(in_closed_range("payment_date", start, end))
+    return t.payments_between(parse_bound(start, "start"), parse_bound(end, "end"))
 
 
 def revenue_total(t: Tables, start, end) -> DataFrame:

@@ -9,11 +9,12 @@ meter and account joins carry one row per pair instead of one per bill.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import (format_whole, in_closed_range, month_start,
-                                         round_half_away, trailing_days)
+from meterwise.functions.columns import format_whole, month_start, parse_bound, round_half_away
 from meterwise.operators.broadcast import bounded_broadcast
 from meterwise.operators.ranking import desc_rank
 from meterwise.plans import params
@@ -22,13 +23,13 @@ from meterwise.sources.tables import Tables
 RANKING_COLUMNS = ["rank", "customer_id", "customer_name", "utility", "consumption"]
 
 
-def usage_totals(t: Tables, window: Column) -> DataFrame:
-    """Total consumption per customer and utility over bills matching ``window``.
+def usage_totals(t: Tables, bills: DataFrame) -> DataFrame:
+    """Total consumption per customer and utility over ``bills``.
 
     Columns: customer_id, customer_name, utility, unit, total (NULL when every
     bill's consumption is NULL).
     """
-    per_meter = (t.bill.where(window)
+    per_meter = (bills
                  .groupBy("customer_id", "meter_id")
                  .agg(F.sum("consumption").alias("_part")))
     utility = bounded_broadcast(t.utility.select("utility_id", "utility_name", "unit"))
@@ -42,14 +43,20 @@ def usage_totals(t: Tables, window: Column) -> DataFrame:
                     F.col("utility_name").alias("utility"), "unit", "total"))
 
 
-def ranked_usage(t: Tables, window: Column) -> DataFrame:
+def recent_bills(t: Tables, as_of, days: int) -> DataFrame:
+    """Bills with ``as_of - days <= bill_date <= as_of``, time of day kept."""
+    upper = dt.datetime.fromisoformat(parse_bound(as_of, "as_of"))
+    return t.bills_between(upper - dt.timedelta(days=days), upper, canonical=False)
+
+
+def ranked_usage(t: Tables, bills: DataFrame) -> DataFrame:
     """Positive totals ranked over all utilities together (ties share a rank)."""
-    kept = usage_totals(t, window).where(F.col("total") > 0)
+    kept = usage_totals(t, bills).where(F.col("total") > 0)
     return desc_rank(kept, "total")
 
 
-def _ranking(t: Tables, window: Column) -> DataFrame:
-    ranked = ranked_usage(t, window)
+def _ranking(t: Tables, bills: DataFrame) -> DataFrame:
+    ranked = ranked_usage(t, bills)
     text = F.concat(format_whole("total"), F.lit(" "), F.col("unit"))
     return (ranked.select("rank", "customer_id", "customer_name", "utility",
                           text.alias("consumption"))
@@ -63,12 +70,13 @@ def usage_recent(t: Tables, as_of, days: int = 30) -> DataFrame:
     ``consumption`` is text: the total rounded half away from zero, with comma
     separators, a space and the unit ('1,234,567 kWh').
     """
-    return _ranking(t, trailing_days("bill_date", as_of, days))
+    return _ranking(t, recent_bills(t, as_of, days))
 
 
 def usage_in_range(t: Tables, start, end) -> DataFrame:
     """The usage ranking over bills dated ``start <= bill_date <= end``."""
-    return _ranking(t, in_closed_range("bill_date", start, end))
+    return _ranking(t, t.bills_between(parse_bound(start, "start"), parse_bound(end, "end"),
+                                       canonical=False))
 
 
 def top_consumers(t: Tables, as_of, n: int = 5, days: int = 30) -> DataFrame:
@@ -78,7 +86,7 @@ def top_consumers(t: Tables, as_of, n: int = 5, days: int = 30) -> DataFrame:
     cutting through a tie if needed.  Every row with a larger total is also in
     the top ``n``, so the rank is computed among those rows alone.
     """
-    kept = usage_totals(t, trailing_days("bill_date", as_of, days)).where(F.col("total") > 0)
+    kept = usage_totals(t, recent_bills(t, as_of, days)).where(F.col("total") > 0)
     top = kept.orderBy(F.col("total").desc(), "customer_id", "utility").limit(n)
     rank = F.rank().over(Window.orderBy(F.col("total").desc()))
     return (top.select(rank.cast("bigint").alias("rank"),

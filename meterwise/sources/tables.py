@@ -8,11 +8,23 @@ stored columns reach the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from meterwise.functions.columns import canonical_status
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterwise.functions.columns import canonical_status, parse_bound, ts
 from meterwise.sources.schemas import SCHEMAS
 
+#: Published fact tables are partitioned by calendar month of their date column.
+MONTH_PARTITIONS = {"bill": ("bill_date", "bill_month"),
+                    "payment": ("payment_date", "payment_month")}
+
+
+def first_of_month(value) -> dt.date:
+    moment = dt.datetime.fromisoformat(parse_bound(value))
+    return dt.date(moment.year, moment.month, 1)
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under warehouse ``root``."""
@@ -43,9 +55,44 @@ class Tables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            if self.published and name in MONTH_PARTITIONS:
+                month = MONTH_PARTITIONS[name][1]
+                self._cache[name] = self.spark.read.schema(
+                    f"{SCHEMAS[name]}, {month} date").parquet(table_path(self.root, name))
+            else:
+                self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def _dated(self, name: str, df: DataFrame, lower, upper) -> DataFrame:
+        """``df`` restricted to ``lower <= date <= upper`` (either bound may be None).
+
+        On a month-partitioned table the same bounds also filter the month
+        column, so whole partitions are skipped before any file is opened.
+        """
+        date_col, month_col = MONTH_PARTITIONS[name]
+        cond: Column = F.lit(True)
+        if lower is not None:
+            cond = cond & (F.col(date_col) >= (lower if isinstance(lower, Column)
+                                               else ts(lower)))
+        if upper is not None:
+            cond = cond & (F.col(date_col) <= (upper if isinstance(upper, Column)
+                                               else ts(upper)))
+        if month_col in df.columns:
+            if lower is not None and not isinstance(lower, Column):
+                cond = cond & (F.col(month_col) >= F.lit(first_of_month(lower)))
+            if upper is not None and not isinstance(upper, Column):
+                cond = cond & (F.col(month_col) <= F.lit(first_of_month(upper)))
+        return df.where(cond)
+
+    def bills_between(self, lower, upper, canonical: bool = True) -> DataFrame:
+        """Bills with ``lower <= bill_date <= upper``; a bare date means midnight."""
+        return self._dated("bill", self.bill_canonical if canonical else self.bill,
+                           lower, upper)
+
+    def payments_between(self, lower, upper) -> DataFrame:
+        """Payments with ``lower <= payment_date <= upper`` (None: unbounded)."""
+        return self._dated("payment", self.payment, lower, upper)
+
     @property
     def utility(self) -> DataFrame:
         return self.table("utility_type")

@@ -39,3 +39,26 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 def test_usage_ranking_has_no_rank_window(spark, data_dir):
     text = plan(usage.usage_recent_job(spark, f"{data_dir}/sf0.001"))
     assert "rank(" not in text
+
+
+def test_published_tables_give_the_same_reports_and_prune_months(spark, data_dir):
+    from meterwise.plans.loading import load_billing_tables
+    from meterwise.plans.params import AS_OF, RANGE_END, RANGE_START
+    from meterwise.sources.store import new_folder
+    from meterwise.sources.tables import Tables
+
+    source = f"{data_dir}/sf0.01"
+    target = new_folder(spark, "published")
+    load_billing_tables(spark, source, target)
+    raw, pub = Tables(spark, source), Tables(spark, target, published=True)
+    reports = [lambda t: revenue.revenue_daily(t, RANGE_START, RANGE_END),
+               lambda t: revenue.revenue_monthly(t, AS_OF, 6),
+               lambda t: receivables.defaulters_in_range(t, RANGE_START, RANGE_END),
+               lambda t: usage.usage_in_range(t, RANGE_START, RANGE_END),
+               lambda t: usage.usage_recent(t, AS_OF, 30)]
+    for report in reports:
+        assert report(pub).collect() == report(raw).collect()
+    text = plan(revenue.revenue_daily(pub, RANGE_START, RANGE_END))
+    assert "PartitionFilters: [isnotnull(payment_month" in text
+    text = plan(receivables.defaulters_in_range(pub, RANGE_START, RANGE_END))
+    assert "PartitionFilters: [isnotnull(bill_month" in text
