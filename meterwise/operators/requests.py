@@ -9,7 +9,7 @@ when all copies agree (NULL fields compare equal to each other).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,8 +35,8 @@ def resolve_earliest(batch: DataFrame, fields: list[str], key: str = "request_id
     """Like :func:`resolve_copies`, but only copies at the earliest arrival decide.
 
     Later copies are dropped; copies disagreeing at the earliest time conflict.
-    The window and the aggregation share one shuffle on ``key``.
+    The earliest time per request is a partially aggregated minimum joined
+    back on (key, time), so many copies of one request never meet in one task.
     """
-    first = batch.withColumn("_first", F.min(time).over(Window.partitionBy(key)))
-    return resolve_copies(first.where(F.col(time) == F.col("_first")).drop("_first"),
-                          fields, key, time)
+    first = batch.groupBy(key).agg(F.min(time).alias(time))
+    return resolve_copies(batch.join(first, [key, time], "left_semi"), fields, key, time)

@@ -10,7 +10,7 @@ overlaid with each bill's latest update, so no epoch rewrites the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,9 +33,8 @@ def current_bills(wh: Warehouse) -> DataFrame:
     if not path_exists(wh.spark, path):
         return base.select(*SETTLED_COLUMNS)
     updates = wh.spark.read.option("basePath", path).parquet(path)
-    latest = (updates.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("bill_id").orderBy(F.col("batch").desc())))
-        .where(F.col("_rank") == 1).select(*SETTLED_COLUMNS))
+    newest = updates.groupBy("bill_id").agg(F.max("batch").alias("batch"))
+    latest = updates.join(newest, ["bill_id", "batch"], "left_semi").select(*SETTLED_COLUMNS)
     return base.join(latest.select("bill_id"), "bill_id", "left_anti").select(
         *SETTLED_COLUMNS).unionByName(latest)
 

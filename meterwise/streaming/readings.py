@@ -10,7 +10,7 @@ stored when it first arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,9 +26,9 @@ def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
     rows = batch.select(*columns("meter_reading"))
     nulls = rows.where(F.col("reading_value").isNull()).withColumn(
         "reason", F.lit("missing reading_value"))
-    values = rows.where(F.col("reading_value").isNotNull()).withColumn(
-        "_first", F.min("received_at").over(Window.partitionBy(*KEY)))
-    first = (values.where(F.col("received_at") == F.col("_first"))
+    values = rows.where(F.col("reading_value").isNotNull())
+    earliest = values.groupBy(*KEY).agg(F.min("received_at").alias("received_at"))
+    first = (values.join(earliest, [*KEY, "received_at"], "left_semi")
              .groupBy(*KEY).agg(F.min("reading_value").alias("_lo"),
                                 F.max("reading_value").alias("_hi"),
                                 F.min("received_at").alias("received_at")))
