@@ -128,6 +128,41 @@ class Tables:
         return self.table("meter_reading")
 
 
+def snake_case(name: str) -> str:
+    """'CustomerID' -> 'customer_id', 'UtilityName' -> 'utility_name'."""
+    import re
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name)
+    return spaced.lower()
+
+
+class JdbcTables(Tables):
+    """The billing tables read from a relational database over JDBC.
+
+    ``names`` maps each table to its database name (for example
+    ``{"account": "dbo.Customer"}``); column names are matched in snake case
+    and cast to the declared schema.  ``options`` go to the JDBC reader
+    (driver, user, password, fetchsize, partitionColumn and bounds for
+    parallel reads of large tables).
+    """
+
+    def __init__(self, spark: SparkSession, url: str, names: dict[str, str] | None = None,
+                 options: dict[str, str] | None = None):
+        super().__init__(spark, root=url)
+        self.url = url
+        self.names = names or {}
+        self.options = options or {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            raw = (self.spark.read.format("jdbc").option("url", self.url)
+                   .option("dbtable", self.names.get(name, name)).options(**self.options).load())
+            renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
+            typed = self.spark.createDataFrame([], SCHEMAS[name])
+            self._cache[name] = renamed.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in typed.schema.fields])
+        return self._cache[name]
+
+
 def frame_tables(spark: SparkSession, frames: dict[str, DataFrame],
                  published: bool = False) -> Tables:
     """A :class:`Tables` over DataFrames already in hand (for example, test rows)."""
