@@ -30,12 +30,14 @@ from meterwise.sources.tables import Tables, table_path
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  A session without it
-    (a local run or a test) gets a fresh local folder, set as its checkpoint
-    directory too.
+    On a cluster this must be set to shared storage, and a cluster session
+    without it is refused.  A local session without it (a single-machine run
+    or a test) gets a fresh local folder, set as its checkpoint directory too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="meterwise-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -154,3 +154,16 @@ def test_generate_bills_prices_bands(spark):
     assert reasons["M5"] == "no tariff for utility"
     again = billing.generate_bills(wh, *PERIOD, batch_id="g2")
     assert again.count() == 0
+
+
+def test_billing_run_stores_readings_then_bills_and_a_rerun_adds_nothing(spark):
+    folder = write_golden(spark, new_folder(spark, "golden-run"))
+    feed = Warehouse(spark, folder).read("meter_reading")
+    wh = Warehouse(spark, folder, fresh=("meter_reading",))
+    stored_bills = wh.read("bill").count()
+    after = billing.billing_run(wh, feed, *PERIOD, "run1")
+    assert after.count() == stored_bills + 2
+    assert wh.read("meter_reading").count() == 10
+    again = billing.billing_run(wh, feed, *PERIOD, "run2")
+    assert again.count() == stored_bills + 2
+    assert wh.read("meter_reading").count() == 10
