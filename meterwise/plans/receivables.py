@@ -82,6 +82,42 @@ def customer_summary(t: Tables) -> DataFrame:
                     "last_payment"))
 
 
+#: Age buckets of open debt in days since the bill date: (column, lowest age, highest age).
+AGE_BUCKETS = [("due_0_30", 0, 30), ("due_31_60", 31, 60), ("due_61_90", 61, 90),
+               ("due_over_90", 91, None)]
+
+
+def receivables_ageing(t: Tables, as_of) -> DataFrame:
+    """Open debt per customer split by the age of the bill at ``as_of``.
+
+    Open bills dated at or before ``as_of`` (later bills are not yet issued)
+    are aged in whole days from the bill's date to ``as_of``'s date and summed
+    per customer into the buckets of ``AGE_BUCKETS``; NULL amounts add
+    nothing.  Bills of unknown customers are left out.  Largest debt first.
+    """
+    as_of_text = parse_bound(as_of, "as_of")
+    bills = t.bills_between(None, as_of_text).where(is_open("status"))
+    age = F.datediff(F.to_date(F.lit(as_of_text)), F.to_date("bill_date"))
+    zero = F.lit(0).cast("decimal(20,2)")
+    sums = []
+    for name, low, high in AGE_BUCKETS:
+        inside = age >= low if high is None else age.between(low, high)
+        sums.append(F.coalesce(F.sum(F.when(inside, F.col("amount_due"))), zero)
+                    .cast("decimal(20,2)").alias(name))
+    per_customer = bills.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("open_bills"), *sums,
+        F.coalesce(F.sum("amount_due"), zero).cast("decimal(20,2)").alias("total_due"))
+    names = t.account.select("customer_id", "customer_name", "customer_type")
+    return (per_customer.join(names, "customer_id")
+            .select("customer_id", "customer_name", "customer_type", "open_bills",
+                    *[b[0] for b in AGE_BUCKETS], "total_due")
+            .orderBy(F.col("total_due").desc(), "customer_id"))
+
+
+def receivables_ageing_job(spark: SparkSession, root: str) -> DataFrame:
+    return receivables_ageing(Tables(spark, root), params.AS_OF)
+
+
 def defaulters_job(spark: SparkSession, root: str) -> DataFrame:
     return defaulters(Tables(spark, root))
 
@@ -141,3 +177,20 @@ SELECT a.customer_id, a.customer_name,
    WHERE b.customer_id = a.customer_id) AS last_payment
 FROM account a
 """.replace("{open_bills}", OPEN_BILLS_SQL)
+
+RECEIVABLES_AGEING_SQL = """
+WITH aged AS (
+  SELECT customer_id, amount_due,
+         date_diff('day', CAST(bill_date AS DATE), CAST(TIMESTAMP '{as_of}' AS DATE)) AS age
+  FROM bill
+  WHERE upper(rtrim(status)) IN ('UNPAID', 'OVERDUE') AND bill_date <= TIMESTAMP '{as_of}')
+SELECT a.customer_id, a.customer_name, a.customer_type, count(*) AS open_bills,
+  coalesce(sum(amount_due) FILTER (WHERE age BETWEEN 0 AND 30), 0) AS due_0_30,
+  coalesce(sum(amount_due) FILTER (WHERE age BETWEEN 31 AND 60), 0) AS due_31_60,
+  coalesce(sum(amount_due) FILTER (WHERE age BETWEEN 61 AND 90), 0) AS due_61_90,
+  coalesce(sum(amount_due) FILTER (WHERE age >= 91), 0) AS due_over_90,
+  coalesce(sum(amount_due), 0) AS total_due
+FROM aged g JOIN account a ON a.customer_id = g.customer_id
+GROUP BY a.customer_id, a.customer_name, a.customer_type
+ORDER BY total_due DESC, a.customer_id
+"""

@@ -20,6 +20,8 @@ CASES = {
                             receivables.DEFAULTERS_IN_RANGE_SQL, True),
     "defaulters_total": (receivables.defaulters_total_job, receivables.DEFAULTERS_TOTAL_SQL, True),
     "customer_summary": (receivables.customer_summary_job, receivables.CUSTOMER_SUMMARY_SQL, False),
+    "receivables_ageing": (receivables.receivables_ageing_job,
+                           receivables.RECEIVABLES_AGEING_SQL, True),
     "report_defaulters": (reports.report_defaulters_job, reports.REPORT_DEFAULTERS_SQL, True),
     "report_revenue": (reports.report_revenue_job, reports.REPORT_REVENUE_SQL, True),
     "report_usage": (reports.report_usage_job, usage.USAGE_IN_RANGE_SQL, True),
