@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.columns import PAID, UNPAID, parse_bound, ts
 from meterwise.operators.bands import price_by_bands
 from meterwise.operators.broadcast import bounded_broadcast
+from meterwise.operators.keys import stored_matches
 from meterwise.operators.latest import readings_as_of
 from meterwise.plans import params
 from meterwise.plans.ingest import submit_readings_batch
@@ -66,7 +67,7 @@ def price_period(readings: DataFrame, meter: DataFrame, tariff: DataFrame, start
     unbilled = usage.where(F.col("reason").isNotNull()).select("meter_id", "reason") \
         .unionByName(too_large)
     if existing_bills is not None:
-        ids = existing_bills.select("bill_id")
+        ids = stored_matches(existing_bills, bills, ["bill_id"])
         unbilled = unbilled.unionByName(
             bills.join(ids, "bill_id", "left_semi").select(
                 "meter_id", F.lit("bill exists").alias("reason")))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import blank, sha256_id
+from meterwise.operators.keys import stored_matches
 from meterwise.operators.requests import resolve_copies
 from meterwise.plans import params
 from meterwise.sources.schemas import columns
@@ -45,7 +46,7 @@ def register_customers_batch(account: DataFrame, batch: DataFrame,
     """
     requests, conflicts = resolve(batch, ACCOUNT_FIELDS)
     candidates = requests.withColumn("customer_id", sha256_id("CUST-", "request_id"))
-    ids = account.select("customer_id")
+    ids = stored_matches(account, candidates, ["customer_id"])
     accepted = (candidates.join(ids, "customer_id", "left_anti")
                 .withColumnRenamed("received_at", "registration_date")
                 .select(*columns("account")))
@@ -76,10 +77,11 @@ def register_meters_batch(meter: DataFrame, batch: DataFrame,
     shared = (batch.where(~blank("meter_id")).select("meter_id", "request_id").distinct()
               .groupBy("meter_id").agg(F.count(F.lit(1)).alias("_requests"))
               .where(F.col("_requests") > 1).select("meter_id"))
-    taken = complete.join(meter.select("meter_id"), "meter_id", "left_semi")
+    stored = stored_matches(meter, complete, ["meter_id"])
+    taken = complete.join(stored, "meter_id", "left_semi")
     repeated = complete.join(shared, "meter_id", "left_semi").join(
-        meter.select("meter_id"), "meter_id", "left_anti")
-    accepted = (complete.join(meter.select("meter_id"), "meter_id", "left_anti")
+        stored, "meter_id", "left_anti")
+    accepted = (complete.join(stored, "meter_id", "left_anti")
                 .join(shared, "meter_id", "left_anti")
                 .select("meter_id", "customer_id", F.col("utility_type").alias("utility_id"),
                         "status", "location", F.col("received_at").alias("install_date")))
@@ -119,7 +121,7 @@ def record_payments_batch(payment: DataFrame, batch: DataFrame, user_id: str,
                      "bill_id", F.col("received_at").alias("payment_date"),
                      amount.alias("payment_amount"), "payment_method",
                      F.lit(user_id).alias("user_id")))
-    ids = payment.select("payment_id")
+    ids = stored_matches(payment, valid, ["payment_id"])
     accepted = valid.join(ids, "payment_id", "left_anti").select(*columns("payment"))
     rejected = (conflicts.unionByName(invalid)
                 .unionByName(_reject(valid.join(ids, "payment_id", "left_semi"),
@@ -145,7 +147,7 @@ def submit_readings_batch(stored: DataFrame, batch: DataFrame) -> tuple[DataFram
     clean = per_key.where(F.col("_lo") == F.col("_hi")).select(
         "meter_id", "reading_date", F.col("_lo").alias("reading_value"), "received_at")
     conflicting = per_key.where(F.col("_lo") != F.col("_hi")).select("meter_id", "reading_date")
-    keys = stored.select("meter_id", "reading_date")
+    keys = stored_matches(stored, values, ["meter_id", "reading_date"])
     accepted = clean.join(keys, ["meter_id", "reading_date"], "left_anti")
     conflict_rows = values.join(conflicting, ["meter_id", "reading_date"], "left_semi") \
         .withColumn("reason", F.lit("conflicting values"))

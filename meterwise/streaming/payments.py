@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions.columns import sha256_id
+from meterwise.operators.broadcast import bounded_broadcast
+from meterwise.operators.keys import stored_matches
 from meterwise.operators.requests import resolve_earliest
 from meterwise.plans.ingest import record_payments_batch
 from meterwise.plans.settlement import SETTLED_COLUMNS, settle_bills
@@ -42,16 +44,17 @@ def current_bills(wh: Warehouse) -> DataFrame:
 def post_batch(wh: Warehouse, batch: DataFrame, epoch: int, user_id: str) -> None:
     batch_id = f"epoch-{epoch:012d}"
     payments = wh.read("payment", exclude_batch=batch_id)
-    fresh = (batch.join(decided_requests(wh, "payment", batch_id), "request_id", "left_anti")
-             .withColumn("_id", sha256_id("PAY-", "request_id"))
-             .join(payments.select(F.col("payment_id").alias("_id")), "_id", "left_anti")
-             .drop("_id"))
+    posts = batch.withColumn("payment_id", sha256_id("PAY-", "request_id"))
+    fresh = (posts.join(decided_requests(wh, "payment", batch_id), "request_id", "left_anti")
+             .join(stored_matches(payments, posts, ["payment_id"]), "payment_id", "left_anti")
+             .drop("payment_id"))
     accepted, rejected = record_payments_batch(
         payments, fresh, user_id, resolve=lambda b, f: resolve_earliest(b, f))
     wh.quarantine("payment", rejected, batch_id)
     wh.append("payment", accepted, batch_id)
     new = wh.spark.read.parquet(f"{wh.appended_path('payment')}/batch={batch_id}")
     touched = new.select("bill_id").distinct()
+    touched = bounded_broadcast(touched)
     bills = wh.read("bill").join(touched, "bill_id", "left_semi")
     # Every payment this stream has accepted so far for the touched bills.
     so_far = wh.appended("payment").join(touched, "bill_id", "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterwise.operators.keys import stored_matches
 from meterwise.sources.schemas import columns
 from meterwise.sources.store import Warehouse, path_exists
 
@@ -32,6 +33,7 @@ def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
              .groupBy(*KEY).agg(F.min("reading_value").alias("_lo"),
                                 F.max("reading_value").alias("_hi"),
                                 F.min("received_at").alias("received_at")))
+    stored = stored.join(stored_matches(stored, values, KEY), KEY, "left_semi")
     old_keys = stored.select(*KEY).unionByName(rejected_keys.select(*KEY))
     # Keys decided by earlier batches are judged against their stored value instead.
     conflicted = (first.where(F.col("_lo") != F.col("_hi")).select(*KEY)

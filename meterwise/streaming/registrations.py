@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions.columns import sha256_id
+from meterwise.operators.keys import stored_matches
 from meterwise.operators.requests import resolve_earliest
 from meterwise.plans.ingest import ACCOUNT_FIELDS, register_customers_batch
 from meterwise.sources.store import Warehouse
@@ -28,10 +29,10 @@ def decided_requests(wh: Warehouse, table: str, exclude_batch: str) -> DataFrame
 def register_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
     batch_id = f"epoch-{epoch:012d}"
     account = wh.read("account", exclude_batch=batch_id)
-    fresh = (batch.join(decided_requests(wh, "account", batch_id), "request_id", "left_anti")
-             .withColumn("_id", sha256_id("CUST-", "request_id"))
-             .join(account.select(F.col("customer_id").alias("_id")), "_id", "left_anti")
-             .drop("_id"))
+    posts = batch.withColumn("customer_id", sha256_id("CUST-", "request_id"))
+    fresh = (posts.join(decided_requests(wh, "account", batch_id), "request_id", "left_anti")
+             .join(stored_matches(account, posts, ["customer_id"]), "customer_id", "left_anti")
+             .drop("customer_id"))
     accepted, rejected = register_customers_batch(
         account, fresh, resolve=lambda b, f: resolve_earliest(b, f))
     wh.quarantine("account", rejected, batch_id)
