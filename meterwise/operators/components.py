@@ -46,6 +46,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
             updated = updated.persist()
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
+        labels.unpersist()
         labels = updated
         if changed == 0:
             break

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.columns import OVERDUE, PAID, UNPAID, ts
 from meterwise.plans import params
+from meterwise.sources.store import shared_root
 from meterwise.sources.tables import Tables
 
 NUMERIC = ["age_days", "log_amount", "log_consumption", "payments", "log_paid",
@@ -118,8 +119,13 @@ def score_customers(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def default_risk(t: Tables, as_of) -> DataFrame:
-    """Customers with open bills and their risk score (trained on the same tables)."""
-    features = bill_features(t, as_of).persist()
+    """Customers with open bills and their risk score (trained on the same tables).
+
+    The features are materialised once with a reliable checkpoint: training
+    passes over them many times, and scoring reads them again.
+    """
+    shared_root(t.spark)
+    features = bill_features(t, as_of).checkpoint(eager=True)
     model, _ = train_risk_model(features, evaluate=False)
     return score_customers(model, features)
 

@@ -14,6 +14,10 @@ def build_session(master: str | None = None, app_name: str = "meterwise",
     coalesces small shuffle partitions and splits skewed ones; the bill table is
     skewed over meters and the reading feed over one bulk meter, so skew-join
     splitting matters.  The web UI stays off: batch jobs do not need it.
+
+    On a cluster, set ``spark.checkpoint.dir`` to shared storage and size
+    ``shuffle_partitions`` to the largest shuffle divided by about 128 MB;
+    adaptive execution then coalesces small partitions and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "meterwise",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Remove reliable checkpoint files once their DataFrames are gone.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
