@@ -31,9 +31,9 @@ PAYMENT_FIELDS = ["bill_id", "payment_amount", "payment_method"]
 PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
 
-def _reject(df: DataFrame, reason: str | None = None) -> DataFrame:
-    out = df.select("request_id", *(["reason"] if reason is None else []))
-    return out if reason is None else out.withColumn("reason", F.lit(reason))
+def _reject(requests: DataFrame, reason: str) -> DataFrame:
+    """(request_id, reason) rows for rejected requests."""
+    return requests.select("request_id", F.lit(reason).alias("reason"))
 
 
 def register_customers_batch(account: DataFrame, batch: DataFrame,
