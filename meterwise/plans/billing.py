@@ -112,11 +112,22 @@ def billing_run_job(spark: SparkSession, root: str) -> DataFrame:
     return billing_run(wh, feed, params.PERIOD_START, params.PERIOD_END, "billing-run")
 
 
-GENERATE_BILLS_SQL = """
-WITH resolved AS (
+# Reference SQL (DuckDB).  The readings CTE differs between the two jobs: bills
+# from the raw feed resolve re-sends by latest arrival; the billing run first
+# stores readings, which drops conflicting keys and keeps the earliest arrival.
+_LATEST_READINGS_SQL = """
+resolved AS (
   SELECT meter_id, reading_date,
          arg_max(reading_value, (received_at, reading_value)) AS reading_value
-  FROM meter_reading WHERE reading_value IS NOT NULL GROUP BY meter_id, reading_date),
+  FROM meter_reading WHERE reading_value IS NOT NULL GROUP BY meter_id, reading_date)"""
+
+_STORED_READINGS_SQL = """
+resolved AS (
+  SELECT meter_id, reading_date, min(reading_value) AS reading_value
+  FROM meter_reading WHERE reading_value IS NOT NULL GROUP BY meter_id, reading_date
+  HAVING min(reading_value) = max(reading_value))"""
+
+_PRICING_SQL = """,
 ends AS (
   SELECT meter_id,
     arg_max(reading_value, reading_date) FILTER (WHERE reading_date <= TIMESTAMP '{period_start}')
@@ -136,10 +147,16 @@ priced AS (
           THEN u.consumption ELSE least(u.consumption, t.max_units) END - t.min_units)), 2)
       AS amount_due
   FROM usage u JOIN tariff_band t ON u.utility_id = t.utility_id
-  GROUP BY u.meter_id, u.customer_id, u.consumption)
-SELECT 'BIL-' || meter_id || '-' || strftime(TIMESTAMP '{period_start}', '%Y%m%d') || '-'
-       || strftime(TIMESTAMP '{period_end}', '%Y%m%d') AS bill_id,
-       customer_id, meter_id, TIMESTAMP '{period_end}' AS bill_date, consumption, amount_due,
-       CASE WHEN amount_due = 0 THEN 'Paid' ELSE 'Unpaid' END AS status
-FROM priced WHERE amount_due < 100000000
-"""
+  GROUP BY u.meter_id, u.customer_id, u.consumption),
+new_bills AS (
+  SELECT 'BIL-' || meter_id || '-' || strftime(TIMESTAMP '{period_start}', '%Y%m%d') || '-'
+         || strftime(TIMESTAMP '{period_end}', '%Y%m%d') AS bill_id,
+         customer_id, meter_id, TIMESTAMP '{period_end}' AS bill_date, consumption, amount_due,
+         CASE WHEN amount_due = 0 THEN 'Paid' ELSE 'Unpaid' END AS status
+  FROM priced WHERE amount_due < 100000000)"""
+
+GENERATE_BILLS_SQL = ("WITH " + _LATEST_READINGS_SQL + _PRICING_SQL +
+                      "\nSELECT * FROM new_bills\n")
+
+BILLING_RUN_SQL = ("WITH " + _STORED_READINGS_SQL + _PRICING_SQL +
+                   "\nSELECT * FROM bill UNION ALL SELECT * FROM new_bills\n")

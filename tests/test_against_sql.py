@@ -68,6 +68,7 @@ CASES = {
     "update_customers": (edits.update_customers_job, edits.UPDATE_CUSTOMERS_SQL, False),
     "update_meters": (edits.update_meters_job, edits.UPDATE_METERS_SQL, False),
     "generate_bills": (billing.generate_bills_job, billing.GENERATE_BILLS_SQL, False),
+    "billing_run": (billing.billing_run_job, billing.BILLING_RUN_SQL, False),
 }
 
 
