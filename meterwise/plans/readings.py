@@ -32,12 +32,13 @@ def meter_reads_as_of(t: Tables, as_of) -> DataFrame:
 def reading_deltas(t: Tables) -> DataFrame:
     """Each resolved reading with the meter's previous one and the difference.
 
-    The previous-row lookup runs per meter and month, so a meter that sends a
-    large share of the feed is spread over many tasks.
+    The previous-row lookup runs per meter and time slice, slices sized to the
+    meter's volume, so a meter that sends a large share of the feed is spread
+    over many tasks.
     """
     resolved = dedupe_readings(t.reading).select("meter_id", "reading_date", "reading_value")
     chained = with_previous(resolved, "meter_id", "reading_date", "reading_value",
-                            F.trunc("reading_date", "MM"), "prev_date", "prev_value")
+                            "prev_date", "prev_value")
     delta = (F.col("reading_value") - F.col("prev_value")).cast("decimal(13,2)")
     return chained.withColumn("delta", delta).select(*DELTA_COLUMNS)
 

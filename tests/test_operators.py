@@ -29,7 +29,7 @@ def test_desc_rank_single_value(spark):
     assert sorted(r["rank"] for r in desc_rank(df, "v").collect()) == [1, 1]
 
 
-def test_with_previous_equals_plain_lag_across_months(spark):
+def test_with_previous_equals_plain_lag_with_any_chunking(spark):
     rng = random.Random(3)
     start = dt.datetime(2025, 1, 1)
     rows = []
@@ -38,11 +38,23 @@ def test_with_previous_equals_plain_lag_across_months(spark):
         times = sorted(rng.sample(range(0, 300 * 24), n))
         rows += [(meter, start + dt.timedelta(hours=h), D(i)) for i, h in enumerate(times)]
     df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v decimal(12,2)")
-    got = with_previous(df, "k", "t", "v", F.trunc("t", "MM"), "pt", "pv")
     w = Window.partitionBy("k").orderBy("t")
     want = df.withColumn("pt", F.lag("t").over(w)).withColumn("pv", F.lag("v").over(w))
     cols = ["k", "t", "v", "pt", "pv"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    for target in (25, 1_000_000):
+        got = with_previous(df, "k", "t", "v", "pt", "pv", target_rows=target)
+        assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_time_chunks_cut_a_hot_key_finely(spark):
+    from meterwise.operators.sequence import time_chunks
+    start = dt.datetime(2025, 1, 1)
+    rows = [("hot", start + dt.timedelta(minutes=i)) for i in range(1000)]
+    rows += [("cold", start + dt.timedelta(days=i)) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
+    chunks = {(r["k"], r["_chunk"]) for r in time_chunks(df, "k", "t", 100).collect()}
+    assert len([c for c in chunks if c[0] == "hot"]) >= 9
+    assert len([c for c in chunks if c[0] == "cold"]) == 1
 
 
 def test_readings_resolution_prefers_latest_arrival_then_largest(spark):
