@@ -2,7 +2,9 @@
 
 Each resolved reading is compared with the meter's previous one (see
 ``reading_deltas``); its growth rate per day is scored against the meter's
-median rate with a robust z-score (median absolute deviation).  Flags:
+median rate with a robust z-score whose spread is the interquartile range
+(divided by 1.349, the normal-distribution scale), all three quartiles from
+one approximate-percentile pass per meter.  Flags:
 
 * ``backwards``: the register runs backwards (a reset, a swap or tampering);
 * ``spike``: the rate is far above the meter's typical rate;
@@ -30,17 +32,15 @@ def scored_readings(t: Tables) -> DataFrame:
     seconds = F.expr("timestampdiff(SECOND, prev_date, reading_date)")
     rated = deltas.withColumn("rate_per_day", F.col("delta").cast("double") /
                               F.greatest(seconds, F.lit(1)) * 86400.0)
-    typical = rated.groupBy("meter_id").agg(
-        F.percentile_approx("rate_per_day", 0.5, 1000).alias("typical_rate"),
+    quartiles = rated.groupBy("meter_id").agg(
+        F.percentile_approx("rate_per_day", [0.25, 0.5, 0.75], 1000).alias("_q"),
         F.count(F.lit(1)).alias("history"))
-    spread = (rated.join(typical, "meter_id")
-              .groupBy("meter_id")
-              .agg(F.percentile_approx(F.abs(F.col("rate_per_day") - F.col("typical_rate")),
-                                       0.5, 1000).alias("_mad")))
-    return (rated.join(typical, "meter_id").join(spread, "meter_id")
-            .withColumn("score", (F.col("rate_per_day") - F.col("typical_rate")) /
-                        (F.lit(1.4826) * F.col("_mad") + F.lit(1e-9) +
-                         F.abs(F.col("typical_rate")) * 0.01)))
+    typical = quartiles.select(
+        "meter_id", "history", F.col("_q")[1].alias("typical_rate"),
+        ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)).alias("_spread"))
+    spread = (F.col("_spread") + F.lit(1e-9) + F.abs(F.col("typical_rate")) * 0.01)
+    return (rated.join(typical, "meter_id")
+            .withColumn("score", (F.col("rate_per_day") - F.col("typical_rate")) / spread))
 
 
 def reading_anomalies(t: Tables, spike_score: float = SPIKE_SCORE,
