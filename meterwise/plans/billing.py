@@ -9,7 +9,9 @@ rate x units in the band, rounded half up to cents once.
 Meters are not billed, and are listed with a reason, when a reading is
 missing, consumption is negative, the utility has no band, or the amount does
 not fit decimal(10,2).  The bill ID is derived from the meter and period, so a
-rerun finds it stored and adds nothing.
+rerun finds it stored and adds nothing.  The per-meter usage table (one row
+per meter) is checkpointed once, since bills, unbilled meters and their writes
+all read it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from meterwise.operators.latest import readings_as_of
 from meterwise.plans import params
 from meterwise.plans.ingest import submit_readings_batch
 from meterwise.sources.schemas import columns
-from meterwise.sources.store import Warehouse
+from meterwise.sources.store import Warehouse, shared_root
 
 
 def period_bill_id(start, end) -> F.Column:
@@ -53,7 +55,9 @@ def price_period(readings: DataFrame, meter: DataFrame, tariff: DataFrame, start
               .when(F.col("consumption").isNull(), F.lit("consumption out of range"))
               .when(F.col("consumption") < 0, F.lit("negative consumption"))
               .when(F.col("_banded").isNull(), F.lit("no tariff for utility")))
-    usage = usage.withColumn("reason", reason)
+    # One row per meter, read by both outputs and by each write: materialise it once.
+    shared_root(usage.sparkSession)
+    usage = usage.withColumn("reason", reason).checkpoint(eager=True)
     billable = usage.where(F.col("reason").isNull()).select(
         "meter_id", "customer_id", "utility_id", "consumption")
     priced = price_by_bands(billable, tariff).withColumn(
