@@ -55,12 +55,16 @@ def ranked_usage(t: Tables, bills: DataFrame) -> DataFrame:
     return desc_rank(kept, "total")
 
 
-def _ranking(t: Tables, bills: DataFrame) -> DataFrame:
+def _ranking_rows(t: Tables, bills: DataFrame) -> DataFrame:
+    """Ranking rows with the consumption text, in no particular order."""
     ranked = ranked_usage(t, bills)
     text = F.concat(format_whole("total"), F.lit(" "), F.col("unit"))
-    return (ranked.select("rank", "customer_id", "customer_name", "utility",
-                          text.alias("consumption"))
-            .orderBy("rank", "customer_id", "utility"))
+    return ranked.select("rank", "customer_id", "customer_name", "utility",
+                         text.alias("consumption"))
+
+
+def _ranking(t: Tables, bills: DataFrame) -> DataFrame:
+    return _ranking_rows(t, bills).orderBy("rank", "customer_id", "utility")
 
 
 def usage_recent(t: Tables, as_of, days: int = 30) -> DataFrame:
@@ -107,7 +111,8 @@ def parse_usage_text(ranking: DataFrame) -> DataFrame:
 
 
 def usage_text_parse(t: Tables, as_of, days: int = 30) -> DataFrame:
-    return parse_usage_text(usage_recent(t, as_of, days))
+    """Number and unit recovered from the recent ranking's text (row order not needed)."""
+    return parse_usage_text(_ranking_rows(t, recent_bills(t, as_of, days)))
 
 
 def _bills_with_utility(t: Tables) -> DataFrame:
