@@ -88,7 +88,7 @@ def generate_bills(wh: Warehouse, start, end, readings: DataFrame | None = None,
                                    start, end, wh.read("bill", exclude_batch=batch_id))
     wh.quarantine("bill", unbilled, batch_id)
     wh.append("bill", bills, batch_id)
-    return wh.spark.read.parquet(f"{wh.appended_path('bill')}/batch={batch_id}")
+    return wh.batch_rows("bill", batch_id)
 
 
 def billing_run(wh: Warehouse, feed: DataFrame, start, end, run_id: str) -> DataFrame:

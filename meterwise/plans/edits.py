@@ -91,7 +91,7 @@ def add_tariffs(wh: Warehouse, batch: DataFrame, batch_id: str | None = None) ->
     accepted, rejected = add_tariffs_batch(wh.read("tariff_band", batch_id), batch)
     wh.quarantine("tariff_band", rejected, batch_id)
     wh.append("tariff_band", accepted, batch_id)
-    return wh.spark.read.parquet(f"{wh.appended_path('tariff_band')}/batch={batch_id}")
+    return wh.batch_rows("tariff_band", batch_id)
 
 
 def update_customers_job(spark: SparkSession, root: str) -> DataFrame:

@@ -163,7 +163,7 @@ def _run(wh: Warehouse, table: str, accepted: DataFrame, rejected: DataFrame,
     """Persist the quarantine and the append, then return the appended rows."""
     wh.quarantine(table, rejected, batch_id)
     wh.append(table, accepted, batch_id)
-    return wh.spark.read.parquet(f"{wh.appended_path(table)}/batch={batch_id}")
+    return wh.batch_rows(table, batch_id)
 
 
 def register_customers(wh: Warehouse, batch: DataFrame, batch_id: str | None = None) -> DataFrame:

@@ -10,9 +10,11 @@ A :class:`Warehouse` pairs a read-only ``base`` folder (the stored tables, one
 * a replaced table (a new snapshot) goes to a new folder
   ``target/t.snapshot/<id>``; a snapshot being read is never overwritten.
 
-Reading ``t`` gives the base rows plus every appended batch.  Folders are
-created on shared storage: the target defaults to a new folder under the
-session's ``spark.checkpoint.dir``.
+Reading ``t`` gives the base rows plus every appended batch.  Appended
+readings are also partitioned by reading month inside each batch, so a lookup
+that joins on the month scans only the months it needs.  Folders are created
+on shared storage: the target defaults to a new folder under the session's
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.sources.schemas import SCHEMAS, columns
+
+#: appended tables partitioned by month: table -> (date column, month column)
+MONTHLY_APPENDS = {"meter_reading": ("reading_date", "reading_month")}
 from meterwise.sources.tables import Tables, table_path
 
 
@@ -113,14 +118,22 @@ class Warehouse:
             return None
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def appended(self, name: str, exclude_batch: str | None = None) -> DataFrame | None:
+    def appended(self, name: str, exclude_batch: str | None = None,
+                 keep_month: bool = False) -> DataFrame | None:
+        """Appended rows (without one batch); ``keep_month`` keeps the month partition."""
         path = self.appended_path(name)
         if not path_exists(self.spark, path):
             return None
         rows = self.spark.read.option("basePath", path).parquet(path)
         if exclude_batch is not None:
             rows = rows.where(F.col("batch") != F.lit(exclude_batch))
-        return rows.select(*columns(name))
+        extra = [MONTHLY_APPENDS[name][1]] if keep_month and name in MONTHLY_APPENDS else []
+        return rows.select(*columns(name), *extra)
+
+    def batch_rows(self, name: str, batch_id: str) -> DataFrame:
+        """The rows appended as batch ``batch_id``."""
+        path = f"{self.appended_path(name)}/batch={batch_id}"
+        return self.spark.read.parquet(path).select(*columns(name))
 
     def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
         """Base rows plus appended batches (optionally without one batch)."""
@@ -145,8 +158,14 @@ class Warehouse:
     # -- writing -------------------------------------------------------------
     def append(self, name: str, rows: DataFrame, batch_id: str) -> None:
         """Append ``rows`` as batch ``batch_id``; rewriting a batch replaces it."""
-        (rows.select(*columns(name)).write.mode("overwrite")
-         .parquet(f"{self.appended_path(name)}/batch={batch_id}"))
+        out = rows.select(*columns(name))
+        path = f"{self.appended_path(name)}/batch={batch_id}"
+        if name in MONTHLY_APPENDS:
+            date_col, month_col = MONTHLY_APPENDS[name]
+            (out.withColumn(month_col, F.trunc(date_col, "MM")).write.mode("overwrite")
+             .partitionBy(month_col).parquet(path))
+        else:
+            out.write.mode("overwrite").parquet(path)
 
     def quarantine(self, name: str, rows: DataFrame, batch_id: str) -> None:
         """Store rejected rows of ``name`` (with their ``reason``) for batch ``batch_id``."""

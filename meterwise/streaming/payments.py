@@ -52,7 +52,7 @@ def post_batch(wh: Warehouse, batch: DataFrame, epoch: int, user_id: str) -> Non
         payments, fresh, user_id, resolve=lambda b, f: resolve_earliest(b, f))
     wh.quarantine("payment", rejected, batch_id)
     wh.append("payment", accepted, batch_id)
-    new = wh.spark.read.parquet(f"{wh.appended_path('payment')}/batch={batch_id}")
+    new = wh.batch_rows("payment", batch_id)
     touched = new.select("bill_id").distinct()
     touched = bounded_broadcast(touched)
     bills = wh.read("bill").join(touched, "bill_id", "left_semi")

@@ -14,16 +14,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterwise.operators.broadcast import bounded_broadcast
 from meterwise.operators.keys import stored_matches
-from meterwise.sources.schemas import columns
+from meterwise.sources.schemas import SCHEMAS, columns
 from meterwise.sources.store import Warehouse, path_exists
 
 KEY = ["meter_id", "reading_date"]
 
 
+def stored_for_batch(wh: Warehouse, batch: DataFrame, exclude_batch: str) -> DataFrame:
+    """Stored readings whose (meter, time) occurs in ``batch``.
+
+    Appended readings are partitioned by month and joined on the month too, so
+    dynamic partition pruning limits the scan to the months the batch touches;
+    the batch keys are broadcast after a size check.
+    """
+    keys = (batch.select(*KEY).distinct()
+            .withColumn("reading_month", F.trunc("reading_date", "MM")))
+    found = []
+    appended = wh.appended("meter_reading", exclude_batch, keep_month=True)
+    if appended is not None:
+        found.append(appended.join(bounded_broadcast(keys), [*KEY, "reading_month"],
+                                   "left_semi").drop("reading_month"))
+    base = wh.base_rows("meter_reading")
+    if base is not None:
+        found.append(base.join(stored_matches(base, batch, KEY), KEY, "left_semi"))
+    if not found:
+        return wh.spark.createDataFrame([], SCHEMAS["meter_reading"])
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
                   batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted, rejected rows, newly rejected keys) for one micro-batch."""
+    """(accepted, rejected rows, newly rejected keys) for one micro-batch.
+
+    ``stored`` may be the whole reading table or just its rows for the batch's keys.
+    """
     rows = batch.select(*columns("meter_reading"))
     nulls = rows.where(F.col("reading_value").isNull()).withColumn(
         "reason", F.lit("missing reading_value"))
@@ -58,13 +87,13 @@ def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
 def store_reading_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
     """Process one micro-batch against the warehouse (idempotent per epoch)."""
     batch_id = f"epoch-{epoch:012d}"
-    stored = wh.read("meter_reading", exclude_batch=batch_id)
+    batch = batch.persist()
+    stored = stored_for_batch(wh, batch, batch_id)
     gone = wh.spark.createDataFrame([], "meter_id string, reading_date timestamp_ntz")
     conflicts_path = f"{wh.target}/meter_reading.conflicts"
     if path_exists(wh.spark, conflicts_path):
         gone = (wh.spark.read.option("basePath", conflicts_path).parquet(conflicts_path)
                 .where(F.col("batch") != batch_id).select(*KEY))
-    batch = batch.persist()
     accepted, rejected, conflicted = reading_batch(stored, gone, batch)
     conflicted.write.mode("overwrite").parquet(f"{conflicts_path}/batch={batch_id}")
     wh.quarantine("meter_reading", rejected, batch_id)

@@ -62,3 +62,21 @@ def test_published_tables_give_the_same_reports_and_prune_months(spark, data_dir
     assert "PartitionFilters: [isnotnull(payment_month" in text
     text = plan(receivables.defaulters_in_range(pub, RANGE_START, RANGE_END))
     assert "PartitionFilters: [isnotnull(bill_month" in text
+
+
+def test_stream_lookup_prunes_stored_reading_months(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from meterwise.sources.store import Warehouse
+    from meterwise.streaming.readings import stored_for_batch
+
+    feed = Warehouse(spark, f"{data_dir}/sf0.001").read("meter_reading")
+    wh = Warehouse(spark, f"{data_dir}/sf0.001", fresh=("meter_reading",))
+    stored = feed.where(F.col("reading_value").isNotNull()).dropDuplicates(
+        ["meter_id", "reading_date"])
+    wh.append("meter_reading", stored, "b0")
+    batch = feed.where(F.month("reading_date") == 3)
+    found = stored_for_batch(wh, batch, "b1")
+    assert found.count() == stored.join(batch.select("meter_id", "reading_date").distinct(),
+                                        ["meter_id", "reading_date"], "left_semi").count()
+    assert "dynamicpruningexpression" in plan(found)
