@@ -33,19 +33,20 @@ from meterwise.sources.tables import Tables, table_path
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job outputs.
 
-    On a cluster this must be set to shared storage, and a cluster session
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint directory).  On
+    a cluster this must be set to shared storage, and a cluster session
     without it is refused.  A local session without it (a single-machine run
-    or a test) gets a fresh local folder, set as its checkpoint directory too.
+    or a test) gets a fresh local folder as its checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="meterwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterwise-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

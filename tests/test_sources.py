@@ -48,7 +48,8 @@ def test_export_json_keeps_nulls_and_refuses_existing_folder(spark, data_dir):
     folder = new_folder(spark, "export")
     back = export_json(rows, folder, "customer_id string, phone string, n bigint")
     assert back.collect() == rows.collect()
-    text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder)
+    local = folder.removeprefix("file:")
+    text = "".join(open(os.path.join(local, f)).read() for f in os.listdir(local)
                    if f.endswith(".json"))
     assert '"phone":null' in text
     with pytest.raises(FileExistsError):
