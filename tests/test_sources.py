@@ -69,3 +69,29 @@ def test_warehouse_batch_rewrite_replaces_instead_of_adding(spark, data_dir):
 def test_snake_case_column_names():
     assert [snake_case(c) for c in ["CustomerID", "UtilityName", "BillDate", "MeterID", "Unit"]] == [
         "customer_id", "utility_name", "bill_date", "meter_id", "unit"]
+
+
+def test_load_billing_tables_quarantines_bad_keys_and_normalises_status(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from meterwise.plans.loading import load_billing_tables
+    from tests.golden import golden_frames
+
+    frames = golden_frames(spark)
+    when = dt.datetime(2025, 1, 1)
+    extra = spark.createDataFrame(
+        [("B01", "C1", "M1", when, D("1.00"), D("1.00"), "Paid"),
+         (None, "C1", "M1", when, D("1.00"), D("1.00"), " unpaid"),
+         ("B20", "C2", "M3", when, None, None, "OVERDUE  ")], SCHEMAS["bill"])
+    frames["bill"] = frames["bill"].unionByName(extra)
+    source = str(tmp_path / "source")
+    for name, df in frames.items():
+        df.write.parquet(f"{source}/{name}.parquet")
+    target = new_folder(spark, "published")
+    bills = {r["bill_id"]: r["status"] for r in load_billing_tables(spark, source, target).collect()}
+    assert "B01" not in bills and None not in bills
+    assert bills["B04"] == "Unpaid" and bills["B20"] == "Overdue" and len(bills) == 10
+    quarantined = spark.read.parquet(f"{target}/bill.quarantine")
+    assert sorted((r["bill_id"] or "", r["reason"]) for r in quarantined.collect()) == [
+        ("", "missing key"), ("B01", "repeated key"), ("B01", "repeated key")]
