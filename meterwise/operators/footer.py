@@ -19,19 +19,7 @@ def with_footer(detail: DataFrame, footer: DataFrame, order: list[Column],
     return merged.orderBy(F.col("_footer"), *order).select(*columns)
 
 
-def when_nonempty(detail: DataFrame, total: Column, other: DataFrame | None = None,
-                  other_total: Column | None = None) -> DataFrame:
-    """One row holding ``total`` (an aggregate), only when ``detail`` has rows.
-
-    ``total`` aggregates over ``detail``; or, when ``other`` is given, over
-    ``other`` (``other_total``) while ``detail`` only supplies the row count.
-    Both sides pre-aggregate before a one-row shuffle: no cross join.
-    """
-    if other is None:
-        agg = detail.agg(F.count(F.lit(1)).alias("_n"), total.alias("total"))
-    else:
-        counted = detail.select(F.lit(1).alias("_n"), F.lit(None).alias("_v"))
-        valued = other.select(F.lit(0).alias("_n"), other_total.alias("_v"))
-        agg = (counted.unionByName(valued, allowMissingColumns=False)
-               .agg(F.sum("_n").alias("_n"), F.sum("_v").alias("total")))
+def when_nonempty(detail: DataFrame, total: Column) -> DataFrame:
+    """One row holding ``total`` (an aggregate over ``detail``), only when ``detail`` has rows."""
+    agg = detail.agg(F.count(F.lit(1)).alias("_n"), total.alias("total"))
     return agg.where(F.col("_n") > 0).select("total")

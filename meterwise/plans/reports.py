@@ -7,14 +7,14 @@ built.  The total row appears only when there are detail rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import format_money, parse_bound
+from meterwise.functions.columns import day_label, format_money, parse_bound
 from meterwise.operators.footer import when_nonempty, with_footer
 from meterwise.plans import params
 from meterwise.plans.receivables import _defaulters, defaulter_order
-from meterwise.plans.revenue import revenue_daily_keyed, revenue_total_footer
+from meterwise.plans.revenue import bill_utility
 from meterwise.plans.usage import usage_in_range
 from meterwise.sources.tables import Tables
 
@@ -22,13 +22,36 @@ REPORT_KINDS = ("revenue", "defaulters", "usage")
 
 
 def report_revenue(t: Tables, start, end) -> DataFrame:
-    """Daily revenue by utility, then 'Total Revenue:' with the unjoined range total."""
-    detail = revenue_daily_keyed(t, start, end)
-    shown = detail.withColumn("total", format_money("total"))
-    footer = revenue_total_footer(t, start, end, detail).select(
-        F.lit("Total Revenue:").alias("date"), format_money("total").alias("total"))
-    return with_footer(shown, footer, [F.col("date"), F.col("utility")],
-                       ["date", "utility", "payments_received", "total"])
+    """Daily revenue by utility, then 'Total Revenue:' with the unjoined range total.
+
+    Payments in range left-join the bill -> utility lookup and one ``rollup``
+    over (day, utility) yields both the detail rows (payments that reach a
+    utility) and the grand total of every payment in range, unmatched ones
+    included, in a single pass.  The total row is kept only when there are
+    detail rows; the rolled-up table has one row per day and utility, so the
+    check runs over a calendar-sized table, not over payments.
+    """
+    payments = t.payments_between(parse_bound(start, "start"), parse_bound(end, "end")).select(
+        "bill_id", "payment_date", "payment_amount")
+    joined = payments.join(bill_utility(t), "bill_id", "left")
+    rolled = (joined.rollup(F.to_date("payment_date").alias("day"), "utility_name")
+              .agg(F.count(F.lit(1)).alias("payments_received"),
+                   F.sum("payment_amount").alias("_sum"),
+                   F.grouping_id().alias("_level")))
+    is_detail = (F.col("_level") == 0) & F.col("utility_name").isNotNull()
+    is_total = F.col("_level") == 3
+    has_detail = F.max(is_detail.cast("int")).over(Window.partitionBy(F.lit(0)))
+    kept = (rolled.where(is_detail | is_total)
+            .withColumn("_has_detail", has_detail)
+            .where(is_detail | (F.col("_has_detail") == 1)))
+    return (kept.select(
+                F.when(is_total, F.lit("Total Revenue:")).otherwise(day_label("day")).alias("date"),
+                F.when(is_total, F.lit(None)).otherwise(F.col("utility_name")).alias("utility"),
+                F.when(is_total, F.lit(None).cast("bigint"))
+                .otherwise(F.col("payments_received")).alias("payments_received"),
+                format_money("_sum").alias("total"), is_total.alias("_footer"))
+            .orderBy("_footer", "date", "utility")
+            .select("date", "utility", "payments_received", "total"))
 
 
 def report_defaulters(t: Tables, start, end) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from meterwise.functions.columns import (CURRENCY, PIVOT_UTILITIES, day_label, fold_key,
                                          format_whole, month_label, month_start, parse_bound)
 from meterwise.operators.broadcast import bounded_broadcast
-from meterwise.operators.footer import when_nonempty, with_footer
 from meterwise.plans import params
 from meterwise.sources.tables import Tables
 
@@ -89,19 +88,31 @@ def revenue_monthly_history(t: Tables) -> DataFrame:
 
 
 def revenue_monthly_table(t: Tables, as_of, months_back: int = 6) -> DataFrame:
-    """The monthly table as shown: whole-unit text and a 'Total' row.
+    """The monthly table as shown: whole-unit text values and a 'Total' row.
 
-    The total sums unrounded values and rounds once; no rows, no total.
+    One ``rollup`` over the months gives the month rows and the grand total in
+    a single pass; the total sums unrounded values and rounds once.  With no
+    rows there is no total either (a rollup of nothing is empty).
     """
-    monthly = revenue_monthly_keyed(t, as_of, months_back)
-    value_cols = MONTHLY_COLUMNS[1:]
-    shown = monthly.select("month_start", "month",
-                           *[format_whole(c).alias(c) for c in value_cols])
-    totals = monthly.agg(F.count(F.lit(1)).alias("_n"),
-                         *[F.sum(c).alias(c) for c in value_cols])
-    footer = totals.where(F.col("_n") > 0).select(
-        F.lit("Total").alias("month"), *[format_whole(c).alias(c) for c in value_cols])
-    return with_footer(shown, footer, [F.col("month_start")], MONTHLY_COLUMNS)
+    cutoff = month_cutoff(as_of, months_back)
+    payments = t.payments_between(cutoff, None).select(
+        "bill_id", "payment_date", "payment_amount")
+    key = fold_key("utility_name")
+    sums = [F.sum(F.when(key == name.upper(), F.col("payment_amount"))).alias(name.lower())
+            for name in PIVOT_UTILITIES]
+    rolled = (payments_by_utility(t, payments)
+              .withColumn("month_start", month_start("payment_date"))
+              .rollup("month_start")
+              .agg(*sums, F.grouping("month_start").alias("_total")))
+    values = {name.lower(): F.coalesce(F.col(name.lower()), F.lit(0))
+              for name in PIVOT_UTILITIES}
+    total = values["electricity"] + values["water"] + values["gas"]
+    label = F.when(F.col("_total") == 1, F.lit("Total")).otherwise(month_label("month_start"))
+    return (rolled.select("month_start", "_total", label.alias("month"),
+                          *[format_whole(v).alias(n) for n, v in values.items()],
+                          format_whole(total).alias("total_revenue"))
+            .orderBy("_total", "month_start")
+            .select(*MONTHLY_COLUMNS))
 
 
 def revenue_series(t: Tables, as_of, months_back: int = 6) -> DataFrame:
@@ -148,12 +159,6 @@ def revenue_total(t: Tables, start, end) -> DataFrame:
         F.sum("payment_amount").cast("decimal(20,2)").alias("total"))
 
 
-def revenue_total_footer(t: Tables, start, end, detail: DataFrame) -> DataFrame:
-    """The range total as a one-row frame, present only when ``detail`` has rows."""
-    return when_nonempty(detail, None, payments_in_range(t, start, end),
-                         F.col("payment_amount"))
-
-
 def revenue_monthly_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_monthly(Tables(spark, root), params.AS_OF, params.MONTHS_BACK)
 

@@ -167,3 +167,9 @@ def test_billing_run_stores_readings_then_bills_and_a_rerun_adds_nothing(spark):
     again = billing.billing_run(wh, feed, *PERIOD, "run2")
     assert again.count() == stored_bills + 2
     assert wh.read("meter_reading").count() == 10
+
+
+def test_report_revenue_with_only_unmatched_payments_is_empty(t):
+    # P8 (2025-11-04) pays a bill whose meter is unknown: a total but no detail rows.
+    assert revenue.revenue_total(t, "2025-11-04", "2025-11-04").first()["total"] == D("7.00")
+    assert reports.report(t, "revenue", "2025-11-04", "2025-11-04").count() == 0
