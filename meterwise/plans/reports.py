@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import day_label, format_money, parse_bound
-from meterwise.operators.footer import when_nonempty, with_footer
 from meterwise.plans import params
-from meterwise.plans.receivables import _defaulters, defaulter_order
+from meterwise.plans.receivables import _defaulters
 from meterwise.plans.revenue import bill_utility
 from meterwise.plans.usage import usage_in_range
 from meterwise.sources.tables import Tables
@@ -55,16 +54,31 @@ def report_revenue(t: Tables, start, end) -> DataFrame:
 
 
 def report_defaulters(t: Tables, start, end) -> DataFrame:
-    """Defaulters in range without customer type, then 'Total Amount Due:'."""
-    bills = t.bills_between(start, end)
-    detail = _defaulters(t, bills)
-    shown = detail.withColumn("_due", F.col("total_due")).withColumn(
-        "total_due", format_money("total_due"))
-    footer = when_nonempty(detail, F.coalesce(F.sum("total_due"), F.lit(0))).select(
-        F.lit("Total Amount Due:").alias("customer_id"), format_money("total").alias("total_due"))
-    order = [F.col("_due").desc_nulls_last(), F.col("customer_id")]
-    return with_footer(shown, footer, order,
-                       ["customer_id", "customer_name", "phone", "unpaid_bills", "total_due"])
+    """Defaulters in range without customer type, then 'Total Amount Due:'.
+
+    One ``rollup`` over the per-customer defaulter rows gives the detail rows
+    and the grand total together; a rollup of no rows is empty, so there is no
+    total row without detail rows.
+    """
+    detail = _defaulters(t, t.bills_between(start, end))
+    keys = ["customer_id", "customer_name", "phone", "customer_type"]
+    rolled = detail.rollup(*keys).agg(F.sum("unpaid_bills").alias("unpaid_bills"),
+                                      F.sum("total_due").alias("total_due"),
+                                      F.grouping_id().alias("_level"))
+    full = (1 << len(keys)) - 1
+    kept = rolled.where((F.col("_level") == 0) | (F.col("_level") == full))
+    is_total = F.col("_level") == full
+    out = kept.select(
+        F.when(is_total, F.lit("Total Amount Due:")).otherwise(F.col("customer_id"))
+        .alias("customer_id"),
+        F.when(is_total, F.lit(None)).otherwise(F.col("customer_name")).alias("customer_name"),
+        F.when(is_total, F.lit(None)).otherwise(F.col("phone")).alias("phone"),
+        F.when(is_total, F.lit(None).cast("bigint"))
+        .otherwise(F.col("unpaid_bills")).cast("bigint").alias("unpaid_bills"),
+        format_money("total_due").alias("total_due"),
+        is_total.alias("_footer"), F.col("total_due").alias("_due"))
+    return (out.orderBy("_footer", F.col("_due").desc_nulls_last(), "customer_id")
+            .select("customer_id", "customer_name", "phone", "unpaid_bills", "total_due"))
 
 
 def report_usage(t: Tables, start, end) -> DataFrame:
