@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -51,7 +52,7 @@ def byte_characters() -> dict[int, str]:
 class WordEncoder:
     """Encodes many texts at once; keeps the ids of up to ``max_words`` words in memory."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 3_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -64,6 +65,11 @@ class WordEncoder:
         self.max_words = max_words
         self._forget()
 
+    def encode_ended(self, texts: Texts, end_id: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`, with ``end_id`` behind every document's ids."""
+        ids, bounds = self.encode(texts)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
     def ids_of(self, text: str) -> list[int]:
         """The library's ids of one text."""
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -159,3 +165,9 @@ class WordEncoder:
                 other, add_special_tokens=False), strict=True):
             made[i] = found.ids
         return made
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; a worker process keeps it, with its words, between tasks."""
+    return WordEncoder(path)
