@@ -35,8 +35,11 @@ _IP_BYTE = byte_set(b".", _DIGITS)
 _CARD_BYTE = byte_set(b" -", _DIGITS)
 _PHONE_BYTE = byte_set(b"+ ().-", _DIGITS)
 
-_EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_RUN = re.compile(rb".+", re.DOTALL)
+_LOCAL = b"._%+-0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_DOMAIN = re.compile(rb"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: A match can only begin where a number does, so long numbers are read once.
+_IP = re.compile(rb"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = bytes(b for b in range(256) if not 0x30 <= b <= 0x39)
@@ -54,10 +57,23 @@ def luhn(digits: bytes) -> bool:
     return total % 10 == 0
 
 
+def _addresses(run: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of the e-mail addresses in ``run``, found from their @ signs outwards."""
+    free, at = 0, run.find(b"@")
+    while at >= 0:
+        start = free + len(run[free:at].rstrip(_LOCAL))
+        domain = _DOMAIN.match(run, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = run.find(b"@", free)
+
+
 def _entities(texts: Texts) -> Iterator[tuple[int, str, int, int, bytes]]:
     """Document, kind, first and last byte, and plain value of everything found."""
-    for doc, at, m in matches(texts, _EMAIL_BYTE, _EMAIL, 5, b"@"):
-        yield doc, "email", at + m.start(), at + m.end(), m[0].lower()
+    for doc, at, m in matches(texts, _EMAIL_BYTE, _RUN, 5, b"@"):
+        for start, end in _addresses(m[0]):
+            yield doc, "email", at + start, at + end, m[0][start:end].lower()
     for doc, at, m in matches(texts, _IP_BYTE, _IP, 7, b"."):
         if all(int(part[-9:]) <= 255 and len(part.lstrip(b"0")) <= 3 for part in m[0].split(b".")):
             yield doc, "ip", at + m.start(), at + m.end(), m[0]
