@@ -37,7 +37,7 @@ _STRING_BYTE = byte_set(b"+/_=-", ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A)))
 _HARMLESS = re.compile(
     rb"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|"
     rb"[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|"
-    rb"[A-Za-z]+([-_/=]?[A-Za-z]+)*[-_/=]?[0-9]+|[0-9+/_=-]+")
+    rb"[A-Za-z]+([-_/=][A-Za-z]+)*[-_/=]?[0-9]+|[0-9+/_=-]+")
 
 #: The split pattern that goes with the rank files.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -89,7 +89,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", ranks: str | None = None,
         for i, at, m in matches(texts, _HEX_DIGIT, _HEX, 16):
             spans.add(i, "hex", at + m.start(), at + m.end())
         for i, at, m in matches(texts, _STRING_BYTE, _STRING, least_length):
-            if not _HARMLESS.fullmatch(m[0]) and re.search(rb"[0-9]", m[0]) and \
+            if re.search(rb"[0-9]", m[0]) and not _HARMLESS.fullmatch(m[0]) and \
                     characters_per_token(m[0].decode(), path) <= most_characters:
                 spans.add(i, "random", at, at + len(m[0]))
         return spans.columns(KINDS[:3])
