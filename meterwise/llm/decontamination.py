@@ -154,7 +154,8 @@ def _search(items: Items, similarity: float):
         begin, end = texts.bounds[doc], texts.bounds[doc + 1]
         inside = np.clip(start, begin, end)
         keys = embed(data, inside, items.lengths[item], items.places)
-        equal = (keys == items.keys[item]).reshape(len(doc), -1, _KEY_LENGTH).all(axis=2).any(axis=1)
+        equal = (keys == items.keys[item]).reshape(
+            len(doc), items.places.size // _KEY_LENGTH, _KEY_LENGTH).all(axis=2).any(axis=1)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for d, i, at in zip(doc[equal].tolist(), item[equal].tolist(), inside[equal].tolist(),
                             strict=True):
