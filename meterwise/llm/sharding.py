@@ -28,15 +28,20 @@ def _share(*values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _requests(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node``, ``shard``, ``wish`` and ``group`` of documents that would rather be elsewhere."""
+def _requests(nodes: DataFrame, links: DataFrame, full: list[int], large: int) -> DataFrame:
+    """``node``, ``shard``, ``wish``, ``group`` and ``members`` of documents that would rather be elsewhere.
+
+    Groups of up to ``large`` members gather outside the shards that are ``full``, also those that
+    stand there in part.
+    """
     votes = (links.join(nodes, "node").groupBy("key", "shard").agg(F.count("*").alias("votes")))
     # One row per key, with a map from shard to votes; a document's own vote counts too.
     held = votes.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("shard", "votes"))).alias("held"),
                                     F.sum("votes").alias("members"))
     seen = (links.join(held, "key").select("node", "key", "members", F.explode("held").alias("shard", "votes"))
             .groupBy("node", "shard").agg(F.sum("votes").alias("votes"), F.min("key").alias("group"),
-                                          F.max("members").alias("members")))
+                                          F.max("members").alias("members"))
+            .where((F.col("members") > large) | ~F.col("shard").isin(full)))
     # Ties go to the same shard for all members of a group.
     best = seen.groupBy("node").agg(
         F.max(F.struct("votes", F.xxhash64("group", "shard").alias("tie"), "shard")).alias("best"),
@@ -52,10 +57,11 @@ def propagate(nodes: DataFrame, links: DataFrame, shards: int, quota: int, round
     ``quota`` of them.  A small group moves as a whole; one of over a tenth of a quota may be split.
     """
     for step in range(rounds):
-        asking = _requests(nodes, links).withColumn("luck", F.when(
-            F.col("members") * 10 > quota, _share("node", F.lit(step))).otherwise(
-            _share("group", F.lit(step)))).checkpoint()
         held = {r["shard"]: r["count"] for r in nodes.groupBy("shard").count().collect()}
+        full = [s for s in range(shards) if held.get(s, 0) >= quota]
+        asking = _requests(nodes, links, full, quota // 10).withColumn("luck", F.when(
+            F.col("members") > quota // 10, _share("node", F.lit(step))).otherwise(
+            _share("group", F.lit(step)))).checkpoint()
         wanted = {r["wish"]: r["count"] for r in asking.groupBy("wish").count().collect()}
         admitted = {s: max(0.0, min(1.0, (quota - held.get(s, 0)) / n)) for s, n in wanted.items()}
         if not any(admitted.values()):
