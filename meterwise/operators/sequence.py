@@ -1,53 +1,36 @@
-"""Previous row in a per-key sequence, split into time chunks.
+"""Previous row in a per-key sequence, split into time slices.
 
 A plain ``lag() OVER (PARTITION BY key ORDER BY t)`` puts every row of a key
 into one task; one meter can send a large share of the feed.  Here the window
-runs per (key, chunk), and the first row of each chunk takes its predecessor
-from the last row of the key's previous non-empty chunk, found on a table with
-one row per (key, chunk).
+runs per (key, slice), and the first row of each slice takes its predecessor
+from the last row of the key's previous non-empty slice, found on a table with
+one row per (key, slice).
 
-Chunks are consecutive time slices sized per key (:func:`time_chunks`): a key
-with few rows is one chunk, a hot key is cut into slices of about
-``target_rows`` rows each (assuming its rows spread over its time span).
+Slices are fixed stretches of the calendar, the same for every key and any amount of
+data, so a hot key is always spread over as many tasks as its rows span slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.operators.broadcast import bounded_broadcast
+#: Days in a slice.
+SLICE_DAYS = 7
 
-#: rows per chunk a single window task should hold at most (on even spread)
-DEFAULT_TARGET_ROWS = 2_000_000
 
-
-def time_chunks(df: DataFrame, key: str, order: str,
-                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Add ``_chunk``: per key, the index of the time slice holding each row.
-
-    The slice width of a key is its time span times ``target_rows`` over its
-    row count (at least one microsecond), from one partially aggregated pass
-    per key; returns the frame with the column added.
-    """
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {order})")
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
-                                F.max(micros).alias("_hi"))
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")))
-    stats = stats.select(key, "_lo", width.cast("double").alias("_width"))
-    return (df.join(bounded_broadcast(stats), key)
-            .withColumn("_chunk", F.floor((micros - F.col("_lo")) / F.col("_width")).cast("long"))
-            .drop("_lo", "_width"))
+def time_slice(order: str, days: int = SLICE_DAYS) -> Column:
+    """The number of the slice that holds the time ``order``."""
+    return F.floor(F.datediff(F.col(order), F.lit("1970-01-05").cast("date")) / F.lit(days))
 
 
 def with_previous(df: DataFrame, key: str, order: str, value: str, prev_order: str,
-                  prev_value: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                  prev_value: str, slice_days: int = SLICE_DAYS) -> DataFrame:
     """Add ``prev_order`` and ``prev_value``: the row before, in ``order``, within ``key``.
 
     ``(key, order)`` must be unique.  The first row of a key gets NULLs.
     """
-    chunked = time_chunks(df, key, order, target_rows)
+    chunked = df.withColumn("_chunk", time_slice(order, slice_days))
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(order)
     lagged = (chunked
               .withColumn("_lag_order", F.lag(order).over(in_chunk))

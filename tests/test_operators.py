@@ -41,20 +41,26 @@ def test_with_previous_equals_plain_lag_with_any_chunking(spark):
     w = Window.partitionBy("k").orderBy("t")
     want = df.withColumn("pt", F.lag("t").over(w)).withColumn("pv", F.lag("v").over(w))
     cols = ["k", "t", "v", "pt", "pv"]
-    for target in (25, 1_000_000):
-        got = with_previous(df, "k", "t", "v", "pt", "pv", target_rows=target)
+    for days in (1, 7, 1000):
+        got = with_previous(df, "k", "t", "v", "pt", "pv", slice_days=days)
         assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
-def test_time_chunks_cut_a_hot_key_finely(spark):
-    from meterwise.operators.sequence import time_chunks
+def test_rows_of_a_hot_key_spread_over_window_tasks_without_broadcasts(spark):
     start = dt.datetime(2025, 1, 1)
-    rows = [("hot", start + dt.timedelta(minutes=i)) for i in range(1000)]
-    rows += [("cold", start + dt.timedelta(days=i)) for i in range(10)]
-    df = spark.createDataFrame(rows, "k string, t timestamp_ntz")
-    chunks = {(r["k"], r["_chunk"]) for r in time_chunks(df, "k", "t", 100).collect()}
-    assert len([c for c in chunks if c[0] == "hot"]) >= 9
-    assert len([c for c in chunks if c[0] == "cold"]) == 1
+    df = spark.createDataFrame([("hot", start + dt.timedelta(hours=i), D(i)) for i in range(3000)],
+                               "k string, t timestamp_ntz, v decimal(12,2)")
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = [spark.conf.get(k) for k in keys]
+    try:
+        for k, v in zip(keys, ("-1", "false"), strict=True):
+            spark.conf.set(k, v)
+        got = with_previous(df, "k", "t", "v", "pt", "pv").withColumn("task", F.spark_partition_id())
+        tasks = {r["task"]: r["count"] for r in got.groupBy("task").count().collect()}
+    finally:
+        for k, v in zip(keys, before, strict=True):
+            spark.conf.set(k, v)
+    assert len(tasks) >= 4 and max(tasks.values()) < 1500
 
 
 def test_readings_resolution_prefers_latest_arrival_then_largest(spark):
