@@ -8,7 +8,8 @@ one approximate-percentile pass per meter.  Flags:
 
 * ``backwards``: the register runs backwards (a reset, a swap or tampering);
 * ``spike``: the rate is far above the meter's typical rate;
-* ``unknown meter``: the reading names a meter that is not registered.
+* ``unknown meter``: the reading names a meter that is not registered (also a meter's first
+  reading, which has no previous one to be compared with).
 
 Medians are approximate percentiles merged from per-partition sketches, so a
 meter that sends a large share of the feed is summarised without gathering its
@@ -28,13 +29,13 @@ MIN_HISTORY = 5
 
 
 def scored_readings(t: Tables) -> DataFrame:
-    deltas = reading_deltas(t).where(F.col("prev_date").isNotNull())
+    deltas = reading_deltas(t)
     seconds = F.expr("timestampdiff(SECOND, prev_date, reading_date)")
     rated = deltas.withColumn("rate_per_day", F.col("delta").cast("double") /
                               F.greatest(seconds, F.lit(1)) * 86400.0)
     quartiles = rated.groupBy("meter_id").agg(
         F.percentile_approx("rate_per_day", [0.25, 0.5, 0.75], 1000).alias("_q"),
-        F.count(F.lit(1)).alias("history"))
+        F.count("rate_per_day").alias("history"))
     typical = quartiles.select(
         "meter_id", "history", F.col("_q")[1].alias("typical_rate"),
         ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)).alias("_spread"))

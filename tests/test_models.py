@@ -113,7 +113,7 @@ def test_reading_anomalies_flags_spike_backwards_and_unknown(spark):
                              "meter": meter})
     flags = {(r["meter_id"], r["reading_date"].day, r["flag"])
              for r in anomalies.reading_anomalies(t).collect()}
-    assert flags == {("MA", 13, "spike"), ("MA", 16, "backwards"), ("MX", 2, "unknown meter")}
+    assert flags == {("MA", 13, "spike"), ("MA", 16, "backwards"), ("MX", 1, "unknown meter"), ("MX", 2, "unknown meter")}
 
 
 def test_heavy_meters_and_distinct_sketches_within_bounds(spark):
