@@ -37,29 +37,31 @@ def update_tariffs_batch(tariff: DataFrame, changes: DataFrame):
     return apply_changes(tariff, changes, "tariff_id", editable)
 
 
-def _publish(wh: Warehouse, table: str, snapshot: DataFrame, rejected: DataFrame,
-             batch_id: str | None) -> DataFrame:
+def _publish(wh: Warehouse, table: str, changes: DataFrame, apply, batch_id: str | None) -> DataFrame:
+    """Apply ``changes`` to the table as earlier batches left it, and make that the current one."""
     batch_id = batch_id or uuid.uuid4().hex
-    wh.quarantine(f"{table}_change", rejected, batch_id)
-    return wh.write_snapshot(table, snapshot.select(*columns(table)), batch_id)
+
+    def edited(rows: DataFrame) -> DataFrame:
+        snapshot, rejected = apply(rows, changes)
+        wh.quarantine(f"{table}_change", rejected, batch_id)
+        return snapshot.select(*columns(table))
+
+    return wh.replace(table, batch_id, edited)
 
 
 def update_customers(wh: Warehouse, changes: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Apply customer edits; returns the new account snapshot."""
-    snapshot, rejected = update_customers_batch(wh.read("account"), changes)
-    return _publish(wh, "account", snapshot, rejected, batch_id)
+    return _publish(wh, "account", changes, update_customers_batch, batch_id)
 
 
 def update_meters(wh: Warehouse, changes: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Apply meter edits; returns the new meter snapshot (owners and utilities unchecked)."""
-    snapshot, rejected = update_meters_batch(wh.read("meter"), changes)
-    return _publish(wh, "meter", snapshot, rejected, batch_id)
+    return _publish(wh, "meter", changes, update_meters_batch, batch_id)
 
 
 def update_tariffs(wh: Warehouse, changes: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Apply tariff edits (tariff_id, change_seq and any editable columns)."""
-    snapshot, rejected = update_tariffs_batch(wh.read("tariff_band"), changes)
-    return _publish(wh, "tariff_band", snapshot, rejected, batch_id)
+    return _publish(wh, "tariff_band", changes, update_tariffs_batch, batch_id)
 
 
 def add_tariffs_batch(tariff: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ METER_FIELDS = ["customer_id", "meter_id", "utility_type", "status", "location"]
 METER_REQUIRED = ["customer_id", "meter_id", "utility_type", "status"]
 PAYMENT_FIELDS = ["bill_id", "payment_amount", "payment_method"]
 #: a plain decimal numeral: optional sign, digits with an optional point, no commas or exponent
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _reject(requests: DataFrame, reason: str) -> DataFrame:

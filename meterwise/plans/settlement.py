@@ -27,13 +27,17 @@ SETTLED_COLUMNS = columns("bill") + ["overpaid"]
 
 
 def settle_bills(bill: DataFrame, payments: DataFrame) -> DataFrame:
-    """Apply ``payments`` (a batch of new payments) to the bill balances."""
+    """Apply ``payments`` (a batch of new payments) to the bill balances.
+
+    A refund that lifts a balance beyond what the column can hold leaves that one bill with
+    a NULL balance and its status.
+    """
     paid = payments.groupBy("bill_id").agg(F.sum("payment_amount").alias("_paid"))
     joined = bill.join(paid, "bill_id", "left")
     has_paid = F.col("_paid").isNotNull()
     due = F.col("amount_due")
     new_due = (F.when(has_paid & due.isNotNull(), F.greatest(F.lit(0), due - F.col("_paid")))
-               .otherwise(due).cast("decimal(10,2)"))
+               .otherwise(due).try_cast("decimal(10,2)"))
     overpaid = (F.when(~has_paid, F.lit(0))
                 .when(due.isNull(), F.lit(None))
                 .otherwise(F.greatest(F.lit(0), F.col("_paid") - due))
@@ -45,16 +49,15 @@ def settle_bills(bill: DataFrame, payments: DataFrame) -> DataFrame:
                          overpaid.alias("overpaid"))
 
 
-def post_payments(wh: Warehouse, batch: DataFrame, user_id: str, batch_id: str,
-                  parent_bills: DataFrame | None = None) -> DataFrame:
+def post_payments(wh: Warehouse, batch: DataFrame, user_id: str, batch_id: str) -> DataFrame:
     """Record a batch of payment posts and settle the bills they pay; retry-safe.
 
     1. The accepted and rejected requests are saved once under the batch id;
        a retry reuses the saved accepted set instead of re-deciding it.
     2. The accepted payments are appended as batch ``batch_id`` (a rewrite of
        the same batch replaces it).
-    3. The bill snapshot ``batch_id`` is settled from ``parent_bills`` (by
-       default the stored bills) with exactly the saved payments.
+    3. The bill snapshot ``batch_id`` is settled with exactly the saved payments, from the
+       bills as earlier batches left them, and becomes the current bill table.
     Returns the new bill snapshot with ``overpaid``.
     """
     spark = wh.spark
@@ -66,8 +69,7 @@ def post_payments(wh: Warehouse, batch: DataFrame, user_id: str, batch_id: str,
         accepted.write.mode("overwrite").parquet(f"{saved}/accepted")
     accepted = spark.read.parquet(f"{saved}/accepted")
     wh.append("payment", accepted, batch_id)
-    bills = parent_bills if parent_bills is not None else wh.read("bill")
-    snapshot = wh.write_snapshot("bill", settle_bills(bills, accepted), batch_id)
+    snapshot = wh.replace("bill", batch_id, lambda bills: settle_bills(bills, accepted))
     write_text(spark, f"{saved}/_COMMITTED", wh.snapshot_path("bill", batch_id))
     return snapshot
 

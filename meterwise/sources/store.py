@@ -10,7 +10,8 @@ A :class:`Warehouse` pairs a read-only ``base`` folder (the stored tables, one
 * a replaced table (a new snapshot) goes to a new folder
   ``target/t.snapshot/<id>``; a snapshot being read is never overwritten.
 
-Reading ``t`` gives the base rows plus every appended batch.  Appended
+Reading ``t`` gives the base rows plus every appended batch or, once a batch has replaced the
+table, the latest committed snapshot plus what was appended since.  Appended
 readings are also partitioned by reading month inside each batch, so a lookup
 that joins on the month scans only the months it needs.  Folders are created
 on shared storage: the target defaults to a new folder under the session's
@@ -19,17 +20,20 @@ on shared storage: the target defaults to a new folder under the session's
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterwise.sources.schemas import SCHEMAS, columns
+from meterwise.sources.tables import Tables, table_path
 
 #: appended tables partitioned by month: table -> (date column, month column)
 MONTHLY_APPENDS = {"meter_reading": ("reading_date", "reading_month")}
-from meterwise.sources.tables import Tables, table_path
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -120,26 +124,39 @@ class Warehouse:
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def appended(self, name: str, exclude_batch: str | None = None,
-                 keep_month: bool = False) -> DataFrame | None:
-        """Appended rows (without one batch); ``keep_month`` keeps the month partition."""
+                 keep_month: bool = False, held: list[str] | None = None) -> DataFrame | None:
+        """Appended rows (without one batch, and without those ``held`` by a snapshot);
+        ``keep_month`` keeps the month partition."""
         path = self.appended_path(name)
         if not path_exists(self.spark, path):
             return None
-        rows = self.spark.read.option("basePath", path).parquet(path)
+        fields = StructType.fromDDL(SCHEMAS[name]).add("batch", "string")
+        if name in MONTHLY_APPENDS:
+            fields = fields.add(MONTHLY_APPENDS[name][1], "date")
+        # Declared, because a batch without rows may have no file to infer them from.
+        rows = self.spark.read.schema(fields).option("basePath", path).parquet(path)
         if exclude_batch is not None:
             rows = rows.where(F.col("batch") != F.lit(exclude_batch))
+        if held:
+            rows = rows.where(~F.col("batch").isin(held))
         extra = [MONTHLY_APPENDS[name][1]] if keep_month and name in MONTHLY_APPENDS else []
         return rows.select(*columns(name), *extra)
 
     def batch_rows(self, name: str, batch_id: str) -> DataFrame:
         """The rows appended as batch ``batch_id``."""
         path = f"{self.appended_path(name)}/batch={batch_id}"
-        return self.spark.read.parquet(path).select(*columns(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
-        """Base rows plus appended batches (optionally without one batch)."""
-        parts = [p for p in (self.base_rows(name), self.appended(name, exclude_batch))
-                 if p is not None]
+    def read(self, name: str, exclude_batch: str | None = None,
+             latest: dict | None = None) -> DataFrame:
+        """The current rows: the latest committed snapshot, or else the base rows, and what was
+        appended since (optionally without one batch)."""
+        latest = latest or self._latest(name)
+        snapshot = latest["snapshot"]
+        stored = (self.base_rows(name) if snapshot is None else
+                  self.spark.read.schema(SCHEMAS[name]).parquet(self.snapshot_path(name, snapshot)))
+        parts = [p for p in (stored, self.appended(
+            name, exclude_batch, held=latest["holds"])) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], SCHEMAS[name])
         out = parts[0]
@@ -178,6 +195,38 @@ class Warehouse:
             return None
         return self.spark.read.option("basePath", path).parquet(path)
 
+    # -- replacing a table ---------------------------------------------------
+    def _latest(self, name: str) -> dict:
+        """The committed snapshot of ``name`` and the append batches that went into it."""
+        note = read_text(self.spark, f"{self.target}/{name}.snapshot/_latest")
+        return json.loads(note) if note else {"snapshot": None, "holds": []}
+
+    def _appended_batches(self, name: str) -> list[str]:
+        fs, path = _fs(self.spark, self.appended_path(name))
+        found = fs.listStatus(path) if fs.exists(path) else []
+        return sorted(f.getPath().getName().removeprefix("batch=") for f in found)
+
+    def replace(self, name: str, batch_id: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Commit ``change`` of the current rows as snapshot ``batch_id`` and read it back.
+
+        Later reads and changes start from it.  The rows that a batch starts from are
+        written down first: if it stops half-way, running it again gives the same snapshot, and
+        once it is committed, running it again changes nothing.
+        """
+        path = self.snapshot_path(name, batch_id)
+        note = f"{self.target}/{name}.snapshot/_{batch_id}"
+        begun = json.loads(read_text(self.spark, note) or "null")
+        if begun is None:
+            begun = {"from": self._latest(name), "done": False}
+            write_text(self.spark, note, json.dumps(begun))
+        if not begun["done"]:
+            holds = self._appended_batches(name)
+            change(self.read(name, latest=begun["from"])).write.mode("overwrite").parquet(path)
+            write_text(self.spark, f"{self.target}/{name}.snapshot/_latest",
+                       json.dumps({"snapshot": batch_id, "holds": holds}))
+            write_text(self.spark, note, json.dumps(begun | {"done": True}))
+        return self.spark.read.parquet(path)
+
     def write_snapshot(self, name: str, rows: DataFrame, snapshot_id: str) -> DataFrame:
         """Write a new snapshot of ``name`` to its own folder and read it back."""
         path = self.snapshot_path(name, snapshot_id)

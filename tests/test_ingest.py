@@ -149,3 +149,59 @@ def test_submit_readings_conflicts_and_replay(spark):
     assert rejected.count() == 3
     again, _ = ingest.submit_readings_batch(accepted, batch)
     assert again.count() == 0
+
+
+def payment_posts(spark, *posts):
+    """Made-up payment posts: (request_id, bill_id, amount text)."""
+    return spark.createDataFrame([(i, b, a, "Cash", T("2025-11-01 00:00:00")) for i, b, a in posts],
+                                 SCHEMAS["payment_request"])
+
+
+def test_later_payment_batches_keep_earlier_ones(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    one, two = [r for r in wh.read("bill").where("amount_due > 10").orderBy("bill_id").limit(2).collect()]
+    first = payment_posts(spark, (-1, one["bill_id"], str(one["amount_due"])))
+    second = payment_posts(spark, (-2, two["bill_id"], "1.00"))
+    settlement.post_payments(wh, first, "U-1", "a")
+    settlement.post_payments(wh, second, "U-1", "b")
+    for again, batch_id in ((first, "c"), (first, "a"), (second, "b")):
+        settlement.post_payments(wh, again, "U-1", batch_id)
+        now = {r["bill_id"]: r for r in wh.read("bill").collect()}
+        assert now[one["bill_id"]]["status"] == "Paid" and now[one["bill_id"]]["amount_due"] == 0
+        assert now[two["bill_id"]]["amount_due"] == two["amount_due"] - 1
+    assert wh.appended("payment").count() == 2
+
+
+def test_second_edit_batch_keeps_the_first(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    who = wh.read("account").first()["customer_id"]
+    for n, (name, phone) in enumerate((("New name", None), (None, "555"))):
+        edits.update_customers(wh, spark.createDataFrame(
+            [(n, who, n, name, None, None, phone, None, None, T("2025-01-01 00:00:00"))],
+            SCHEMAS["account_change"]))
+    row = wh.read("account").where(f"customer_id = '{who}'").first()
+    assert (row["customer_name"], row["phone"]) == ("New name", "555")
+
+
+def test_replayed_and_rejected_readings_add_no_rows(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    new = spark.createDataFrame([("MTR-made-up", T("2026-01-01 00:00:00"), D("5"), T("2026-01-02 00:00:00"))],
+                                SCHEMAS["meter_reading"])
+    assert ingest.submit_readings(wh, new, "one").count() == 1
+    assert ingest.submit_readings(wh, new, "two").count() == 0
+    assert wh.appended("meter_reading").count() == 1
+
+
+def test_amounts_with_a_line_break_and_balances_that_overflow(spark):
+    posts = payment_posts(spark, (1, "B1", "12.5\n"), (2, "B1", " 12.5 "))
+    none = spark.createDataFrame([], SCHEMAS["payment"])
+    accepted, rejected = settlement.record_payments_batch(none, posts, "U-1")
+    assert [r["request_id"] for r in rejected.collect()] == [1] and accepted.count() == 1
+    bills = spark.createDataFrame([("B1", "C", "M", T("2025-01-01 00:00:00"), D("1"), D("99999999.00"), "Unpaid"),
+                                   ("B2", "C", "M", T("2025-01-01 00:00:00"), D("1"), D("5.00"), "Unpaid")],
+                                  SCHEMAS["bill"])
+    refund = spark.createDataFrame([("P1", "B1", T("2025-01-01 00:00:00"), D("-5.00"), "Cash", "U"),
+                                    ("P2", "B2", T("2025-01-01 00:00:00"), D("5.00"), "Cash", "U")],
+                                   SCHEMAS["payment"])
+    got = {r["bill_id"]: (r["amount_due"], r["status"]) for r in settlement.settle_bills(bills, refund).collect()}
+    assert got == {"B1": (None, "Unpaid"), "B2": (D("0.00"), "Paid")}
