@@ -8,7 +8,8 @@ Sampling a few places of the output gives a key that similar texts share with fa
 probability; repeating this with other places and walks reaches the wanted recall.
 
 The windows that are embedded are as long as an item and stand where a document holds
-one of the item's longest words at the matching distance, so they need no guessing of offsets.
+an anchor of the item (one long word, or two or three words in a row) at the matching distance,
+so they need no guessing of offsets.
 Every window that shares a key with its item is verified by exact edit distance.
 """
 
@@ -21,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.textbatch import ALNUM, Texts, add_columns, read_table, slices
+from meterwise.llm.textbatch import ALNUM, Runs, Texts, add_columns, read_table, shingles, slices
 
 #: Text of benchmark items that tasks receive at a time; larger benchmarks take several passes.
 BLOCK_BYTES = 16 << 20
@@ -31,6 +32,10 @@ _FOLD[0x41:0x5B] += 0x20
 _WALKS = 4
 _KEY_LENGTH = 3
 _CELLS = 20_000_000
+#: Anchors by their number of words: the fewest letters of each word.  Fewer words must be longer,
+#: so that an anchor seldom stands in a text that has nothing to do with the item.
+_ANCHORS = {1: 13, 2: 6, 3: 1}
+_FILTER_SHIFT = np.uint64(44)
 
 
 def repetitions(recall: float, agreement: float = 0.5) -> int:
@@ -108,12 +113,27 @@ class Items:
     lengths: np.ndarray
     keys: np.ndarray
     places: np.ndarray
-    #: For each anchor, sorted by word: the word's hash, its item, and its distance from the start.
+    #: For each anchor, sorted by hash: its hash, its item, and its distance from the start.
     anchors: tuple[np.ndarray, np.ndarray, np.ndarray]
+    #: Which leading bits anchors' hashes have; rules out nearly all words of a text.
+    wanted: np.ndarray
 
 
-def prepare(names: list[str], texts: list[str], recall: float = 0.99, anchor_words: int = 12) -> Items:
-    """Embed items and choose their anchors, the longest words, which are rare in any text."""
+def _anchors(words: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of everything in some texts that has the form of an anchor."""
+    hashes, size = words.hashes(fold=True), words.ends - words.starts
+    found = []
+    for width, least in _ANCHORS.items():
+        keys, first = shingles(hashes, words.bounds, width)
+        fits = np.ones(len(first), dtype=bool)
+        for k in range(width):
+            fits &= size[first + k] >= least
+        found.append((keys[fits], first[fits]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def prepare(names: list[str], texts: list[str], recall: float = 0.99) -> Items:
+    """Embed items and list their anchors."""
     folded = [t.encode().translate(_FOLD.tobytes()) for t in texts]
     lengths = np.array([len(t) for t in folded], dtype=np.int64)
     bounds = np.concatenate(([0], np.cumsum(lengths)))
@@ -121,28 +141,30 @@ def prepare(names: list[str], texts: list[str], recall: float = 0.99, anchor_wor
     samples = math.ceil(repetitions(recall) / _WALKS) * _KEY_LENGTH
     places = np.random.default_rng(11).random((_WALKS, samples))
     words = Texts(data, bounds).runs(ALNUM)
-    hashes, owner = words.hashes(fold=True), words.owner()
-    # The longest word of each item first; words of equal length in an arbitrary fixed order.
-    order = np.lexsort((hashes, words.starts - words.ends, owner))
-    rank = np.arange(len(order)) - words.bounds[owner[order]]
-    chosen = order[rank < anchor_words]
-    chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-    anchors = hashes[chosen], owner[chosen], words.starts[chosen] - bounds[owner[chosen]]
+    hashes, first = _anchors(words)
+    order = np.argsort(hashes, kind="stable")
+    hashes, first = hashes[order], first[order]
+    owner = words.owner()[first]
+    anchors = hashes, owner, words.starts[first] - bounds[owner]
+    wanted = np.zeros(1 << 20, dtype=bool)
+    wanted[hashes >> _FILTER_SHIFT] = True
     return Items(names, [t.decode() for t in folded], lengths,
-                 embed(data, bounds[:-1], lengths, places), places, anchors)
+                 embed(data, bounds[:-1], lengths, places), places, anchors, wanted)
 
 
 def _windows(texts: Texts, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, item and start of every window to compare; starts may lie before the document."""
     words = texts.runs(ALNUM)
-    hashes = words.hashes(fold=True)
+    hashes, at = _anchors(words)
+    likely = items.wanted[hashes >> _FILTER_SHIFT]
+    hashes, at = hashes[likely], at[likely]
     known, item, offset = items.anchors
     first = np.searchsorted(known, hashes)
     hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes) if len(known) else first[:0]
     many = np.searchsorted(known, hashes[hit], side="right") - first[hit]
     anchor = np.repeat(first[hit] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    found = np.stack((np.repeat(words.owner()[hit], many), item[anchor],
-                      np.repeat(words.starts[hit], many) - offset[anchor]))
+    found = np.stack((np.repeat(words.owner()[at[hit]], many), item[anchor],
+                      np.repeat(words.starts[at[hit]], many) - offset[anchor]))
     return tuple(np.unique(found, axis=1))
 
 
