@@ -145,7 +145,7 @@ class Warehouse:
     def batch_rows(self, name: str, batch_id: str) -> DataFrame:
         """The rows appended as batch ``batch_id``."""
         path = f"{self.appended_path(name)}/batch={batch_id}"
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*columns(name))
 
     def read(self, name: str, exclude_batch: str | None = None,
              latest: dict | None = None) -> DataFrame:
