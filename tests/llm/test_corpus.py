@@ -171,7 +171,7 @@ def test_leaks_found_whole_and_changed(spark, folder, make_docs):
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = {(r["doc_id"], r["item_id"]) for r in find_leaks(make_docs(texts), benchmark).collect()}
     assert sum((i, str(r["item_id"])) in found for i, r in enumerate(items)) >= 0.95 * len(items)
-    left = without_leaks(make_docs([*texts, *ODD_ROWS]) if False else make_docs(ODD_ROWS), benchmark)
+    left = without_leaks(make_docs(ODD_ROWS), benchmark)
     assert left.count() == len(ODD_ROWS) and left.columns == make_docs([]).columns
     assert find_leaks(make_docs(ODD_ROWS), benchmark.where("false")).count() == 0
 
