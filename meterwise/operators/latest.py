@@ -1,10 +1,8 @@
-"""Latest value per key, as a single partially aggregated pass.
+"""Latest value per key in a feed that re-sends rows.
 
-The maximum of a struct compares its fields in order, so
-``max(struct(reading_date, received_at, reading_value))`` per meter picks the
-latest reading, among re-sends of it the latest received, and among ties the
-largest value.  Partial aggregation runs before the shuffle, so a meter that
-sends a large share of all rows does not overload one task.
+:func:`dedupe_readings` settles re-sends for the whole feed, which shuffles all of it.
+:func:`readings_as_of` needs only one row per meter, so it filters by the latest cutoff at the scan
+and keeps one candidate per meter in each task before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -35,17 +33,20 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 def readings_as_of(readings: DataFrame, cutoffs: dict[str, Column]) -> DataFrame:
     """Per meter, the latest reading at or before each cutoff.
 
-    ``cutoffs`` maps an output prefix to a timestamp column.  The result has
+    ``cutoffs`` maps an output prefix to a constant timestamp column.  The result has
     ``meter_id`` and, per prefix ``p``, ``p_date`` and ``p_value`` (NULL when
-    the meter has no reading at or before that cutoff).  NULL values are
-    ignored; re-sent rows of one (meter, time) resolve as in
-    :func:`dedupe_readings`.  Both steps are hash aggregations; ``max_by``
-    skips rows whose ordering is NULL, which applies the cutoff.
+    the meter has no reading at or before that cutoff); meters without a reading at
+    or before the latest cutoff have no row.  NULL values are ignored; re-sent rows of
+    one (meter, time) resolve as in :func:`dedupe_readings`, because a maximum of
+    (date, arrival, value) compares its fields in that order.
     """
-    resolved = dedupe_readings(readings)
-    aggs = []
-    for p, cut in cutoffs.items():
-        within = F.when(F.col("reading_date") <= cut, F.col("reading_date"))
-        aggs += [F.max(within).alias(f"{p}_date"),
-                 F.max_by("reading_value", within).alias(f"{p}_value")]
-    return resolved.groupBy("meter_id").agg(*aggs)
+    bounds = list(cutoffs.values())
+    last = F.greatest(*bounds) if len(bounds) > 1 else bounds[0]
+    known = readings.where(F.col("reading_value").isNotNull() & (F.col("reading_date") <= last))
+    candidate = F.struct("reading_date", "received_at", "reading_value")
+    latest = known.groupBy("meter_id").agg(
+        *[F.max(F.when(F.col("reading_date") <= cut, candidate)).alias(f"_{p}")
+          for p, cut in cutoffs.items()])
+    fields = [F.col(f"_{p}.{field}").alias(f"{p}_{name}") for p in cutoffs
+              for field, name in (("reading_date", "date"), ("reading_value", "value"))]
+    return latest.select("meter_id", *fields)

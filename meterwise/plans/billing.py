@@ -2,8 +2,8 @@
 
 For a period (start, end), a meter's consumption is its closing register
 reading (the latest at or before ``end``) minus its opening reading (the
-latest at or before ``start``).  Both come from one partially aggregated pass
-over the readings.  The amount is the sum over the utility's bands of
+latest at or before ``start``).  Both come from one pass that keeps one
+candidate per meter in each task before the shuffle.  The amount is the sum over the utility's bands of
 rate x units in the band, rounded half up to cents once.
 
 Meters are not billed, and are listed with a reason, when a reading is

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import month_start, parse_bound
+from meterwise.functions.columns import month_start, parse_bound, ts
 from meterwise.operators.latest import dedupe_readings
 from meterwise.plans import params
 from meterwise.sources.tables import Tables
@@ -67,7 +67,11 @@ def forecast_consumption(t: Tables, as_of, window: int = WINDOW) -> DataFrame:
     first = last_complete
     for _ in range(window - 1):
         first = (first - dt.timedelta(days=1)).replace(day=1)
-    from_register = weighted_recent(monthly_register_usage(t.reading), first, last_complete,
+    # The first month's usage starts from the last reading of the month before it.
+    before = (first - dt.timedelta(days=1)).replace(day=1)
+    recent = t.reading.where((F.col("reading_date") >= ts(before)) &
+                             (F.col("reading_date") < ts(current)))
+    from_register = weighted_recent(monthly_register_usage(recent), first, last_complete,
                                     window).withColumn("source", F.lit("readings"))
     billed = (t.bill.where((F.col("bill_date") >= F.lit(first)) &
                            (F.col("bill_date") < F.lit(current)) &

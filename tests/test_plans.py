@@ -1,8 +1,11 @@
 """Physical plans: built-in expressions only, no pair explosion, filters at the scan."""
 
+import re
+
 import pytest
 
-from meterwise.plans import audit, collections, directory, readings, receivables, revenue, usage
+from meterwise.plans import (audit, collections, directory, forecast, readings, receivables, revenue,
+                             usage)
 
 READ_JOBS = [directory.meter_directory_job, receivables.defaulters_in_range_job,
              receivables.customer_summary_job, revenue.revenue_monthly_job,
@@ -36,6 +39,23 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<payment_date:timestamp_ntz,payment_amount:decimal(10,2)>" in text
 
 
+def test_latest_readings_filter_at_the_scan_and_shuffle_once_per_meter(spark, data_dir):
+    for job in (readings.meter_reads_as_of_job, readings.meter_period_usage_job):
+        text = plan(job(spark, f"{data_dir}/sf0.001"))
+        assert "LessThanOrEqual(reading_date" in text
+        # The only shuffle carries partial maxima by meter, never readings by time.
+        assert text.count("Exchange") == 1 and "hashpartitioning(meter_id" in text
+        assert "partial_max" in text[text.index("Exchange"):]
+
+
+def test_forecast_reads_only_the_months_it_uses(spark, data_dir):
+    df = forecast.consumption_forecast_job(spark, f"{data_dir}/sf0.001")
+    # The physical plan text truncates long filter lists; the logical plan does not.
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"reading_date#\d+ >= 2025-07-01", text)
+    assert re.search(r"reading_date#\d+ < 2025-11-01", text)
+
+
 def test_usage_ranking_has_no_rank_window(spark, data_dir):
     text = plan(usage.usage_recent_job(spark, f"{data_dir}/sf0.001"))
     assert "rank(" not in text
