@@ -15,7 +15,7 @@ from meterwise.session import build_session
 
 PLAN_MODULES = ["directory", "receivables", "reports", "revenue", "collections", "usage",
                 "audit", "readings", "identity", "risk", "forecast", "anomalies", "loading",
-                "ingest", "settlement", "edits", "billing"]
+                "ingest", "settlement", "allocation", "edits", "meter_history", "billing"]
 
 
 def jobs() -> dict:

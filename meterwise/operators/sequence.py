@@ -49,3 +49,22 @@ def with_previous(df: DataFrame, key: str, order: str, value: str, prev_order: s
             .withColumn(prev_value, F.when(first, F.col(f"_carry.{value}"))
                         .otherwise(F.col("_lag_value")))
             .drop("_chunk", "_lag_order", "_lag_value", "_carry"))
+
+
+def with_running_total(df: DataFrame, key: str, time: str, tie: str, value: str,
+                       total: str, slice_days: int = SLICE_DAYS) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over ``key``'s rows up to this one, by ``time``, then ``tie``.
+
+    Each slice is summed by itself; the sum of a key's earlier slices comes from a table with one
+    row per (key, slice).  ``(key, time, tie)`` must be unique and ``key`` not NULL.
+    """
+    money = F.col(value).cast("decimal(28,2)")
+    sliced = df.withColumn("_chunk", time_slice(time, slice_days))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(time, tie).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sliced.groupBy(key, "_chunk").agg(F.sum(money).alias("_sum"))
+               .select(key, "_chunk", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before")))
+    return (sliced.withColumn("_within", F.sum(money).over(in_chunk)).join(offsets, [key, "_chunk"])
+            .withColumn(total, (F.col("_within") + F.col("_before")).cast("decimal(28,2)"))
+            .drop("_chunk", "_within", "_before"))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from meterwise.plans import (audit, billing, collections, directory, edits, ingest, loading,
-                             readings, receivables, reports, revenue, settlement, usage)
+from meterwise.plans import (allocation, audit, billing, collections, directory, edits, ingest,
+                             loading, meter_history, readings, receivables, reports, revenue,
+                             settlement, usage)
 from tests.oracle import compare, duck
 
 # (job, reference SQL, whether row order is part of the result)
@@ -65,6 +66,10 @@ CASES = {
     "submit_readings": (ingest.submit_readings_job, ingest.SUBMIT_READINGS_SQL, False),
     "settle_bills": (settlement.settle_bills_job, settlement.SETTLE_BILLS_SQL, False),
     "post_payments": (settlement.post_payments_job, settlement.POST_PAYMENTS_SQL, False),
+    "payment_allocation": (allocation.payment_allocation_job, allocation.PAYMENT_ALLOCATION_SQL,
+                           False),
+    "meter_status_history": (meter_history.meter_status_history_job,
+                             meter_history.METER_STATUS_HISTORY_SQL, False),
     "update_customers": (edits.update_customers_job, edits.UPDATE_CUSTOMERS_SQL, False),
     "update_meters": (edits.update_meters_job, edits.UPDATE_METERS_SQL, False),
     "generate_bills": (billing.generate_bills_job, billing.GENERATE_BILLS_SQL, False),
