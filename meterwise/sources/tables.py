@@ -140,22 +140,29 @@ class JdbcTables(Tables):
 
     ``names`` maps each table to its database name (for example
     ``{"account": "dbo.Customer"}``); column names are matched in snake case
-    and cast to the declared schema.  ``options`` go to the JDBC reader
-    (driver, user, password, fetchsize, partitionColumn and bounds for
-    parallel reads of large tables).
+    and cast to the declared schema.  ``options`` go to the JDBC reader for
+    every table (driver, user, password, fetchsize); ``table_options`` add to
+    them per table, such as the partitionColumn, bounds and numPartitions that
+    let a large table be read in parallel.
     """
 
     def __init__(self, spark: SparkSession, url: str, names: dict[str, str] | None = None,
-                 options: dict[str, str] | None = None):
+                 options: dict[str, str] | None = None,
+                 table_options: dict[str, dict[str, str]] | None = None):
         super().__init__(spark, root=url)
         self.url = url
         self.names = names or {}
         self.options = options or {}
+        self.table_options = table_options or {}
+
+    def reader_options(self, name: str) -> dict[str, str]:
+        """The JDBC reader's options for table ``name``."""
+        return {"url": self.url, "dbtable": self.names.get(name, name), **self.options,
+                **self.table_options.get(name, {})}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            raw = (self.spark.read.format("jdbc").option("url", self.url)
-                   .option("dbtable", self.names.get(name, name)).options(**self.options).load())
+            raw = self.spark.read.format("jdbc").options(**self.reader_options(name)).load()
             renamed = raw.toDF(*[snake_case(c) for c in raw.columns])
             typed = self.spark.createDataFrame([], SCHEMAS[name])
             self._cache[name] = renamed.select(

@@ -58,17 +58,33 @@ def test_duplicate_customers_equals_brute_force(spark):
     assert ("C04", "C01", 4) in got and ("C10", "C08", 2) in got
 
 
-def test_default_risk_beats_chance_on_held_out_bills(spark, data_dir):
+def test_default_risk_scores_every_customer_with_open_bills(spark, data_dir):
     t = Tables(spark, f"{data_dir}/sf0.01")
-    features = risk.bill_features(t, AS_OF).persist()
-    model, auc = risk.train_risk_model(features)
-    assert auc > 0.8
-    scores = risk.score_customers(model, features)
-    rows = scores.collect()
-    assert rows and all(0.0 <= r["risk"] <= 1.0 for r in rows)
+    rows = risk.default_risk(t).collect()
+    open_bills = t.bill_canonical.where("status IN ('Unpaid', 'Overdue')")
+    assert len(rows) == open_bills.select("customer_id").distinct().count()
+    assert all(0.0 <= r["risk"] <= 1.0 for r in rows)
     assert all(r["risk"] == 1.0 for r in rows if r["overdue_bills"] > 0)
 
 
+def test_risk_features_ignore_what_happened_later(spark):
+    def features(last_status, balance, payments):
+        bills = [("B1", "C1", "M1", T("2025-01-05 00:00:00"), D(9), D("0.00"), "Overdue"),
+                 ("B2", "C1", "M1", T("2025-03-05 00:00:00"), D(9), balance, last_status),
+                 ("B3", "C1", "M1", T("2025-04-05 00:00:00"), D(9), D("0.00"), last_status)]
+        paid = [(f"P{i}", "B2", T(when), D("10.00"), "Cash", "U-1") for i, when in enumerate(payments)]
+        t = frame_tables(spark, {"bill": spark.createDataFrame(bills, SCHEMAS["bill"]),
+                                 "payment": spark.createDataFrame(paid, SCHEMAS["payment"]),
+                                 "account": spark.createDataFrame(account_rows(), SCHEMAS["account"])})
+        row = risk.bill_features(t).where("bill_id = 'B2'").first()
+        return [row[c] for c in risk.NUMERIC]
+
+    early = "2025-03-19 00:00:00"
+    seen = features("Unpaid", D("90.00"), [early])
+    assert seen == features("Paid", D("0.00"), [early, "2025-03-19 00:00:01", "2025-06-01 00:00:00"])
+    assert seen[1] == 1.0 and seen[3:] == [(1 + 1) / (1 + 4), 1.0]
+
+
 def linear_feed(spark):
     rows, value = [], D("100.00")
     day = dt.datetime(2025, 5, 1)

@@ -95,3 +95,15 @@ def test_load_billing_tables_quarantines_bad_keys_and_normalises_status(spark, t
     quarantined = spark.read.parquet(f"{target}/bill.quarantine")
     assert sorted((r["bill_id"] or "", r["reason"]) for r in quarantined.collect()) == [
         ("", "missing key"), ("B01", "repeated key"), ("B01", "repeated key")]
+
+
+def test_jdbc_options_apply_per_table(spark):
+    from meterwise.sources.tables import JdbcTables
+
+    # A made-up address; nothing connects to it.
+    split = {"partitionColumn": "PaymentDate", "numPartitions": "64"}
+    t = JdbcTables(spark, "jdbc:example:billing", {"payment": "dbo.Payment"}, {"fetchsize": "1000"},
+                   {"payment": split})
+    assert t.reader_options("payment") == {"url": "jdbc:example:billing", "dbtable": "dbo.Payment",
+                                           "fetchsize": "1000", **split}
+    assert "partitionColumn" not in t.reader_options("utility_type")
