@@ -4,8 +4,9 @@ Removing an e-mail address is not enough if a rare name beside it appears in the
 together with that address.  How strongly a term reveals a protected entity follows from how
 often the two occur together: with ``p(e)`` the share of texts that hold the entity and
 ``p(e|t)`` its share among texts that hold the term, the term discloses
-``log p(e|t) / p(e)`` of the ``log 1 / p(e)`` bits that identify the entity.  Terms near an
-entity that disclose more than a set part of it are reported, and removed when texts are cleaned.
+``log p(e|t) / p(e)`` of the ``log 1 / p(e)`` bits that identify the entity.  Terms that disclose
+more than a set part of an entity are reported wherever they stand, also in texts without the
+entity, and removed when texts are cleaned.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.ordering import stored
 from meterwise.llm.spans import SpanLists, matches
-from meterwise.llm.textbatch import (ALNUM, SLICE_BYTES, Texts, add_columns, byte_set, read_table,
-                                     slices)
+from meterwise.llm.textbatch import (ALNUM, CONTINUATION, SLICE_BYTES, Texts, add_columns, byte_set,
+                                     read_table, slices)
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: What stands in a cleaned text for each kind.
@@ -44,8 +46,13 @@ _CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = bytes(b for b in range(256) if not 0x30 <= b <= 0x39)
 
-#: Counters of the filter that keeps most other words out of the corpus count.
+#: Leading bits of a hash that choose its place in the small tables that tasks receive.
 _FILTER_BITS = 20
+_FILTER_SHIFT = np.uint64(64 - _FILTER_BITS)
+#: Pairs of entity and term that a task holds at a time.
+_PAIRS = 2_000_000
+#: Revealing terms that tasks receive at a time; more of them take several passes.
+_TERMS = 4_000_000
 
 
 def luhn(digits: bytes) -> bool:
@@ -85,45 +92,23 @@ def _entities(texts: Texts) -> Iterator[tuple[int, str, int, int, bytes]]:
                 yield doc, kind, at + m.start(), at + m.end(), digits
 
 
-def find_entities(docs: DataFrame, text: str = "text", reach: int = 5) -> DataFrame:
+def find_entities(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the e-mail addresses, IP addresses, card and phone numbers of each text.
 
     New columns: ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (SHA-256 of their
-    spans) and ``spans`` (``kind:start:end`` in code points, by start, then kind); and, for
-    up to ``reach`` words on either side of each entity, ``near`` with the entity's hash, the
-    word's hash, and the word's start and end, one after another.
+    spans), ``spans`` (``kind:start:end`` in code points, by start, then kind) and ``entities``, the
+    hashes of the different ones.
     """
     def find(texts: Texts) -> dict[str, object]:
         spans = SpanLists(texts, KINDS)
-        near: list[list[int]] = [[] for _ in range(texts.count)]
-        found = list(_entities(texts))
-        if found:
-            words = texts.runs(ALNUM)
-            hashes = words.hashes(fold=True).view(np.int64)
-        covered: dict[int, list[tuple[int, int]]] = {}
-        for doc, _, start, end, _ in found:
-            covered.setdefault(doc, []).append((start, end))
-        for doc, kind, start, end, value in found:
+        held: list[set[int]] = [set() for _ in range(texts.count)]
+        for doc, kind, start, end, value in _entities(texts):
             spans.add(doc, kind, start, end)
-            first = int(texts.bounds[doc])
-            entity = int.from_bytes(_digest(kind, value), "little", signed=True)
-            left = int(np.searchsorted(words.ends, first + start, side="right"))
-            right = int(np.searchsorted(words.starts, first + end))
-            for k in (*range(max(int(words.bounds[doc]), left - reach), left),
-                      *range(right, min(int(words.bounds[doc + 1]), right + reach))):
-                a, b = int(words.starts[k]) - first, int(words.ends[k]) - first
-                if not any(a < y and x < b for x, y in covered[doc]):
-                    near[doc] += [entity, int(hashes[k]), a, b]
-        for doc in {doc for doc, *_ in found}:
-            values = np.array(near[doc], dtype=np.int64).reshape(-1, 4)
-            data = texts.data[texts.bounds[doc]:texts.bounds[doc + 1]]
-            extra = np.concatenate(([0], np.cumsum((data & 0xC0) == 0x80)))
-            values[:, 2:] -= extra[values[:, 2:]]
-            near[doc] = values.ravel().tolist()
-        return spans.columns(KINDS[:4]) | {"near": near}
+            held[doc].add(int.from_bytes(_digest(kind, value), "little", signed=True))
+        return spans.columns(KINDS[:4]) | {"entities": [sorted(h) for h in held]}
 
     return add_columns(docs, "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
-                             "base_sha256 string, spans string, near array<bigint>", find, text)
+                             "base_sha256 string, spans string, entities array<bigint>", find, text)
 
 
 def _digest(kind: str, value: bytes) -> bytes:
@@ -132,74 +117,139 @@ def _digest(kind: str, value: bytes) -> bytes:
     return blake2b(kind.encode() + b":" + value, digest_size=8).digest()
 
 
-def _count_terms(wanted: np.ndarray):
-    """In how many texts a word stands, for words that pass the filter ``wanted``."""
-    shift = np.uint64(64 - _FILTER_BITS)
+def _place(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.uint64) >> _FILTER_SHIFT
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _different_words(texts: Texts) -> pd.DataFrame:
+    """``doc`` and ``term`` for the different words of each text."""
+    words = texts.runs(ALNUM)
+    return pd.DataFrame({"doc": words.owner(), "term": words.hashes(fold=True).view(np.int64)}).drop_duplicates()
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands."""
+    for batch in batches:
+        for _, texts in slices(batch, size=4 * SLICE_BYTES):
+            counts = _different_words(texts)["term"].value_counts()
+            yield pa.RecordBatch.from_arrays([pa.array(counts.index.to_numpy(np.int64)),
+                                              pa.array(counts.to_numpy(np.int64))], names=["term", "texts"])
+
+
+def _pair_up(most: np.ndarray, common: pd.Series):
+    """Entities with the words of their texts, without pairs that are sure to disclose too little.
+
+    ``most`` has the number of texts that a term may stand in to give an entity away, by the entity's
+    place; ``common`` has the number of texts of frequent terms.
+    """
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch, size=4 * SLICE_BYTES):
-                words = texts.runs(ALNUM)
-                hashes = words.hashes(fold=True)
-                hit = wanted[hashes >> shift]
-                once = pd.DataFrame({"doc": words.owner()[hit],
-                                     "term": hashes[hit].view(np.int64)}).drop_duplicates()
-                counts = once["term"].value_counts()
-                yield pa.RecordBatch.from_arrays([pa.array(counts.index.to_numpy()),
-                                                  pa.array(counts.to_numpy())], names=["term", "texts"])
-    return count
-
-
-def disclosures(docs: DataFrame, found: DataFrame, least_part: float = 0.9,
-                least_texts: int = 3) -> DataFrame:
+            for part, texts in slices(batch, size=4 * SLICE_BYTES):
+                column = part.column(part.schema.names.index("entities"))
+                held = pd.DataFrame({"doc": pc.list_parent_indices(column).to_numpy(),
+                                     "entity": pc.list_flatten(column).to_numpy(zero_copy_only=False)})
+                held["most"] = most[_place(held["entity"].to_numpy(np.int64))]
+                held = held[held["most"] > 0]
+                if held.empty:
+                    continue
+                words = _different_words(texts)
+                words = words[words["doc"].isin(held["doc"])]
+                words["texts"] = common.reindex(words["term"]).fillna(0).to_numpy()
+                size = np.bincount(words["doc"], minlength=texts.count)[held["doc"]]
+                for _, some in held.groupby(np.cumsum(size) // _PAIRS):
+                    pairs = some.merge(words, on="doc")
+                    pairs = pairs[pairs["texts"] <= pairs["most"]]
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs["entity"].to_numpy(np.int64)),
+                                                      pa.array(pairs["term"].to_numpy(np.int64))],
+                                                     names=["entity", "term"])
+    return pair
+
+
+def disclosures(found: DataFrame, least_part: float = 0.9, least_texts: int = 3) -> DataFrame:
     """Pairs of entity and term where the term discloses at least ``least_part`` of the entity.
 
-    ``found`` is the stored result of :func:`find_entities` with a row number ``_row``.  Only terms
-    that stand near an entity in at least ``least_texts`` documents are judged, by their frequency in ``docs``.
+    ``found`` is the stored result of :func:`find_entities`, with texts.  Terms and entities count as
+    together wherever they stand in a text; pairs that share fewer than ``least_texts`` texts are not judged.
     """
-    near = (found.where(F.size("near") > 0)
-            .select("_row", F.explode(_quadruples()).alias("q")).select("_row", "q.entity", "q.term"))
-    together = (near.distinct().groupBy("entity", "term").agg(F.count("*").alias("both"))
-                .where(F.col("both") >= least_texts).checkpoint())
-    holding = near.select("_row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("holding"))
-    # At most 2**_FILTER_BITS rows whatever the corpus.
-    bins = together.select(F.shiftrightunsigned("term", 64 - _FILTER_BITS).alias("bin")).distinct()
-    wanted = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    wanted[bins.toPandas()["bin"].to_numpy(np.int64)] = True
-    terms = (docs.select("text").mapInArrow(_count_terms(wanted), "term bigint, texts bigint")
-             .groupBy("term").agg(F.sum("texts").alias("texts")))
     every = max(2, found.count())
+    holding = (found.select(F.explode("entities").alias("entity")).groupBy("entity")
+               .agg(F.count("*").alias("holding")).where(F.col("holding") >= least_texts).checkpoint())
+    terms = (found.select("text").mapInArrow(_count_terms, "term bigint, texts bigint")
+             .groupBy("term").agg(F.sum("texts").alias("texts"))
+             .where(F.col("texts") >= least_texts).checkpoint())
+    # Entities that share a place count as one that is more frequent, which rules out fewer terms.
+    places = (holding.groupBy(F.shiftrightunsigned("entity", 64 - _FILTER_BITS).alias("place"))
+              .agg(F.sum("holding").alias("holding")).toPandas())
+    most = np.zeros(1 << _FILTER_BITS)
+    most[places["place"].to_numpy(np.int64)] = (
+        places["holding"].to_numpy(float) ** least_part * every ** (1 - least_part) * (1 + 1e-9))
+    # A text has a limited number of different words, so few words stand in a thousandth of all texts.
+    common = terms.where(F.col("texts") > every / 1000).toPandas().set_index("term")["texts"]
+    together = (found.where(F.size("entities") > 0).select("text", "entities")
+                .mapInArrow(_pair_up(most, common), "entity bigint, term bigint")
+                .groupBy("entity", "term").agg(F.count("*").alias("both"))
+                .where(F.col("both") >= least_texts))
     rarity = F.log(F.lit(float(every)) / F.col("holding"))
     told = F.log(F.col("both") * F.lit(float(every)) / (F.col("texts") * F.col("holding")))
     return (together.join(terms, "term").join(holding, "entity")
             .where((rarity > 0) & (told >= least_part * rarity)).select("entity", "term"))
 
 
-def _quadruples() -> Column:
-    """``near`` as an array of structs."""
-    return F.expr("transform(sequence(0, size(near) - 4, 4), i -> named_struct("
-                  "'entity', near[i], 'term', near[i + 1], 'start', near[i + 2], 'end', near[i + 3]))")
+def _mark(revealing: np.ndarray):
+    """Add every place of the terms ``revealing``, in order, to ``spans``, except inside other spans."""
+    likely = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    likely[_place(revealing)] = True
+
+    def places(texts: Texts, spans: list[str]) -> list[str]:
+        words = texts.runs(ALNUM)
+        hashes = words.hashes(fold=True).view(np.int64)
+        hit = np.flatnonzero(likely[_place(hashes)])
+        hit = hit[np.isin(hashes[hit], revealing)]
+        owner = words.owner()[hit]
+        for doc in np.unique(owner).tolist():
+            first, last = texts.bounds[doc], texts.bounds[doc + 1]
+            extra = np.concatenate(([0], np.cumsum(CONTINUATION[texts.data[first:last]])))
+            mine = hit[slice(*np.searchsorted(owner, (doc, doc + 1)))]
+            start, end = words.starts[mine] - first, words.ends[mine] - first
+            start, end = start - extra[start], end - extra[end]
+            known = [(int(a), KINDS.index(kind), int(b)) for kind, a, b in
+                     (span.split(":") for span in spans[doc].split(",") if span)]
+            depth = np.zeros(last - first + 2, dtype=np.int64)
+            for a, _, b in known:
+                depth[a + 1] += 1
+                depth[b + 1] -= 1
+            taken = np.cumsum(np.cumsum(depth) > 0)
+            free = taken[start] == taken[end]
+            known += [(a, KINDS.index("term"), b) for a, b in zip(start[free].tolist(), end[free].tolist(),
+                                                                 strict=True)]
+            spans[doc] = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(known))
+        return spans
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.names.index("spans")
+            for part, texts in slices(batch):
+                columns = part.columns
+                columns[at] = pa.array(places(texts, columns[at].to_pylist()), type=pa.string())
+                yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+    return mark
 
 
 def scan_personal_data(docs: DataFrame, least_part: float = 0.9, least_texts: int = 3,
                        with_text: bool = True) -> DataFrame:
     """``docs`` with the columns of :func:`find_entities`, and revealing terms among the ``spans``.
 
-    The result stands in a table on shared storage, with ``text`` only if asked for.  Missing and empty texts have no spans;
+    The result has ``text`` only if asked for.  Missing and empty texts have no spans;
     columns of ``docs`` with one of the new names are replaced.
     """
-    found = find_entities(docs).withColumn("_row", F.monotonically_increasing_id())
-    found = stored(found if with_text else found.drop("text"), "entities")
-    revealing = disclosures(docs, found, least_part, least_texts)
-    terms = (found.where(F.size("near") > 0).select("_row", F.explode(_quadruples()).alias("q"))
-             .select("_row", "q.*").join(revealing, ["entity", "term"]).groupBy("_row")
-             .agg(F.collect_set(F.concat_ws(":", F.lit("term"), "start", "end")).alias("terms")))
-    plain = found.where(F.size("near") == 0)
-    close = found.where(F.size("near") > 0).join(terms, "_row", "left")
-    merged = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(_in_order(
-        F.concat(F.filter(F.split("spans", ","), lambda s: s != ""), F.col("terms"))))
-    return (plain.unionByName(close.withColumn("spans", merged).drop("terms"))
-            .drop("_row", "near"))
+    found = stored(find_entities(docs), "entities")
+    revealing = disclosures(found, least_part, least_texts).select("term").distinct().checkpoint()
+    marked = found.drop("entities")
+    passes = -(-revealing.count() // _TERMS)
+    for k in range(passes):
+        some = revealing.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k).toPandas()["term"]
+        marked = marked.mapInArrow(_mark(np.sort(some.to_numpy(np.int64))), marked.schema)
+    return marked if with_text else marked.drop("text")
 
 
 def _parts(span: Column) -> Column:
@@ -210,12 +260,6 @@ def _parts(span: Column) -> Column:
                     part[2].cast("int").alias("end"))
 
 
-def _in_order(spans: Column) -> Column:
-    kinds = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(F.array_sort(F.transform(spans, _parts)), lambda s: F.concat_ws(
-        ":", F.element_at(kinds, s["kind"].cast("int")), s["start"], s["end"])), ",")
-
-
 def clean_text(text: Column, spans: Column) -> Column:
     """``text`` with a stand-in for every span; overlapping spans give one, that of the first."""
     labels = F.array(*map(F.lit, STAND_INS))
