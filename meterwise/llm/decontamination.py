@@ -1,80 +1,59 @@
-"""Find passages of benchmark items in documents, also when a few characters were changed.
-
-Edit distance is hard to index, Hamming distance is not.  The CGK embedding (Chakraborty,
-Goldenberg, Koucky) turns one into the other: a walk copies the current character of a text and
-then moves on or stays, as a random bit for that step and character says.  Two texts
-a few edits apart soon fall into step again and give the same output almost everywhere.
-Sampling a few places of the output gives a key that similar texts share with fair
-probability; repeating this with other places and walks reaches the wanted recall.
-
-The windows that are embedded are as long as an item and stand where a document holds
-an anchor of the item (one long word, or two or three words in a row) at the matching distance,
-so they need no guessing of offsets.
-Every window that shares a key with its item is verified by exact edit distance.
+"""Find passages of benchmark items in documents, also when many characters were changed.
+
+An edit spoils only the few character sequences that run over it, so a changed passage still has many
+sequences of its item, close together.  How many stay when edits are scattered at random up to the
+allowed distance is simulated for each length of item; the wanted recall gives the least number to ask for.
+The sequences are as long as that number allows, so that other texts seldom share enough of them.
+
+Every place of a text counts, whatever its words, and each stretch with enough sequences of an
+item is verified by exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.textbatch import ALNUM, Runs, Texts, add_columns, read_table, shingles, slices
+from meterwise.llm.textbatch import ALNUM, CONTINUATION, Texts, add_columns, mix, read_table, shingles, slices
 
 #: Text of benchmark items that tasks receive at a time; larger benchmarks take several passes.
 BLOCK_BYTES = 16 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 0x20
-_WALKS = 4
-_KEY_LENGTH = 3
-_CELLS = 20_000_000
-#: Anchors by their number of words: the fewest letters of each word.  Fewer words must be longer,
-#: so that an anchor seldom stands in a text that has nothing to do with the item.
-_ANCHORS = {1: 13, 2: 6, 3: 1}
+_LONGEST = 8
+#: A stretch must share at least this many sequences, or shorter ones are taken.
+_LEAST_SHARED = 4
+#: Shared sequences that a task holds at a time.
+_HITS = 4_000_000
 _FILTER_SHIFT = np.uint64(44)
 
 
-def repetitions(recall: float, agreement: float = 0.5) -> int:
-    """Keys needed so that texts whose embeddings agree in a share of places meet with ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agreement ** _KEY_LENGTH))
-
+@cache
+def shared_sequences(size: int, edits: int, recall: float) -> tuple[int, int]:
+    """Length of the sequences to compare, and how many of them a passage keeps with ``recall``.
 
-def embed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray,
-          seed: int = 7) -> np.ndarray:
-    """Sampled places of the embeddings of windows of ``data``.
-
-    ``places`` has, for each walk and sample, a share of the walk's length (0 to 1).  The result
-    has one row per window, and in it the characters at those places; 0 stands behind the end.
+    ``size`` is the number of characters of an item, of which ``edits`` at random places are changed.
     """
-    walks, samples = places.shape
-    out = np.zeros((len(starts), walks, samples), dtype=np.uint8)
-    if not len(starts) or not len(data):
-        return out
-    order = np.argsort(lengths, kind="stable")
-    at = 0
-    while at < len(order):
-        # Windows of similar length together, as many as fit in bounded memory.
-        step = max(1, int(_CELLS // (2 * walks * max(1, lengths[order[min(len(order) - 1, at + 4096)]]))))
-        rows = order[at:at + min(step, 4096)]
-        at += len(rows)
-        steps = 2 * int(lengths[rows].max()) + 1
-        end = np.repeat(np.minimum(starts[rows] + lengths[rows], len(data)), walks)
-        place = np.repeat(starts[rows], walks)
-        shift = np.tile(np.arange(walks, dtype=np.uint8), len(rows))
-        bits = np.random.default_rng(seed).integers(0, 256, (steps, 256), dtype=np.uint8)
-        copied = np.empty((steps, len(place)), dtype=np.uint8)
-        for j in range(steps):
-            symbol = data[np.minimum(place, len(data) - 1)]
-            symbol[place >= end] = 0
-            copied[j] = symbol
-            place += (bits[j][symbol] >> shift) & 1
-        wanted = (places[None] * (2 * lengths[rows])[:, None, None]).astype(np.int64)
-        out[rows] = copied[wanted, np.arange(len(place)).reshape(len(rows), walks, 1)]
-    return out
+    trials = max(200, min(4000, 4_000_000 // size))
+    rng = np.random.default_rng(size)
+    # How many of the characters before each place were changed, in each trial.
+    changed = np.zeros((trials, size + 1), dtype=np.int32)
+    for row in changed:
+        row[1 + rng.choice(size, edits, replace=False)] = 1
+    np.cumsum(changed, axis=1, out=changed)
+    for width in range(min(_LONGEST, size), 0, -1):
+        whole = (changed[:, width:] == changed[:, :-width]).sum(axis=1)
+        least = int(np.quantile(whole, 1 - recall, method="lower"))
+        if least >= _LEAST_SHARED:
+            return width, least
+    return 1, max(1, least)
 
 
 def nearest(pattern: str, text: str) -> tuple[int, int]:
@@ -110,91 +89,121 @@ class Items:
 
     names: list[str]
     texts: list[str]
-    lengths: np.ndarray
-    keys: np.ndarray
-    places: np.ndarray
-    #: For each anchor, sorted by hash: its hash, its item, and its distance from the start.
-    anchors: tuple[np.ndarray, np.ndarray, np.ndarray]
-    #: Which leading bits anchors' hashes have; rules out nearly all words of a text.
-    wanted: np.ndarray
-
-
-def _anchors(words: Runs) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of everything in some texts that has the form of an anchor."""
-    hashes, size = words.hashes(fold=True), words.ends - words.starts
-    found = []
-    for width, least in _ANCHORS.items():
-        keys, first = shingles(hashes, words.bounds, width)
-        fits = np.ones(len(first), dtype=bool)
-        for k in range(width):
-            fits &= size[first + k] >= least
-        found.append((keys[fits], first[fits]))
-    return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-
-def prepare(names: list[str], texts: list[str], recall: float = 0.99) -> Items:
-    """Embed items and list their anchors."""
+    #: The largest edit distance of each item, and how many sequences a passage must share.
+    most: np.ndarray
+    least: np.ndarray
+    #: For each length of sequences: their hashes in order, the item of each, and which
+    #: leading bits they have, which rules out most of a text.
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each character, its first byte, and the first character of each text."""
+    data = texts.data
+    first = np.flatnonzero(~CONTINUATION[data])
+    values = data[first].astype(np.uint64)
+    wide = np.flatnonzero(values >= 0xC0)
+    for k in range(1, 4):
+        wide = wide[first[wide] + k < len(data)]
+        wide = wide[CONTINUATION[data[first[wide] + k]]]
+        values[wide] = (values[wide] << np.uint64(8)) + data[first[wide] + k]
+    return mix(values + np.uint64(1)), first, np.searchsorted(first, texts.bounds)
+
+
+def prepare(names: list[str], texts: list[str], similarity: float = 0.8, recall: float = 0.99) -> Items:
+    """List the character sequences of items."""
     folded = [t.encode().translate(_FOLD.tobytes()) for t in texts]
-    lengths = np.array([len(t) for t in folded], dtype=np.int64)
-    bounds = np.concatenate(([0], np.cumsum(lengths)))
-    data = np.frombuffer(b"".join(folded), dtype=np.uint8)
-    samples = math.ceil(repetitions(recall) / _WALKS) * _KEY_LENGTH
-    places = np.random.default_rng(11).random((_WALKS, samples))
-    words = Texts(data, bounds).runs(ALNUM)
-    hashes, first = _anchors(words)
-    order = np.argsort(hashes, kind="stable")
-    hashes, first = hashes[order], first[order]
-    owner = words.owner()[first]
-    anchors = hashes, owner, words.starts[first] - bounds[owner]
-    wanted = np.zeros(1 << 20, dtype=bool)
-    wanted[hashes >> _FILTER_SHIFT] = True
-    return Items(names, [t.decode() for t in folded], lengths,
-                 embed(data, bounds[:-1], lengths, places), places, anchors, wanted)
-
-
-def _windows(texts: Texts, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, item and start of every window to compare; starts may lie before the document."""
-    words = texts.runs(ALNUM)
-    hashes, at = _anchors(words)
-    likely = items.wanted[hashes >> _FILTER_SHIFT]
-    hashes, at = hashes[likely], at[likely]
-    known, item, offset = items.anchors
-    first = np.searchsorted(known, hashes)
-    hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == hashes) if len(known) else first[:0]
-    many = np.searchsorted(known, hashes[hit], side="right") - first[hit]
-    anchor = np.repeat(first[hit] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    found = np.stack((np.repeat(words.owner()[at[hit]], many), item[anchor],
-                      np.repeat(words.starts[at[hit]], many) - offset[anchor]))
-    return tuple(np.unique(found, axis=1))
-
-
-def _search(items: Items, similarity: float):
+    plain = [t.decode() for t in folded]
+    most = np.array([int((1 - similarity) * len(t) + 1e-9) for t in plain], dtype=np.int64)
+    width, least = np.array([shared_sequences(len(t), int(k), recall) for t, k in
+                             zip(plain, most, strict=True)], dtype=np.int64).T
+    bounds = np.concatenate(([0], np.cumsum([len(t) for t in folded])))
+    hashes, _, starts = _characters(Texts(np.frombuffer(b"".join(folded), dtype=np.uint8), bounds))
+    tables = {}
+    for w in np.unique(width).tolist():
+        known, at = shingles(hashes, starts, w)
+        item = np.searchsorted(starts, at, side="right") - 1
+        own = width[item] == w
+        known, item = known[own], item[own]
+        order = np.lexsort((item, known))
+        known, item = known[order], item[order]
+        new = np.ones(len(known), dtype=bool)
+        new[1:] = (known[1:] != known[:-1]) | (item[1:] != item[:-1])
+        wanted = np.zeros(1 << 20, dtype=bool)
+        wanted[known >> _FILTER_SHIFT] = True
+        tables[w] = known[new], item[new], wanted
+    return Items(names, plain, most, least, tables)
+
+
+def _stretches(hashes: np.ndarray, starts: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
+    """Item, first and last character of stretches that share enough sequences with the item.
+
+    A stretch has room for every passage with those sequences, and may reach over the text's ends.
+    """
+    room = np.array([len(t) for t in items.texts]) + items.most
+    for width, (known, owner, wanted) in items.tables.items():
+        found, at = shingles(hashes, starts, width)
+        likely = wanted[found >> _FILTER_SHIFT]
+        found, at = found[likely], at[likely]
+        first = np.searchsorted(known, found)
+        many = np.searchsorted(known, found, side="right") - first
+        first, at, many = first[many > 0], at[many > 0], many[many > 0]
+        total = np.concatenate(([0], np.cumsum(many)))
+        begin = 0
+        while begin < len(at):
+            # Parts overlap by the longest passage, so none is cut in all of them.
+            reach = int(room.max())
+            end = max(int(np.searchsorted(total, total[begin] + _HITS)),
+                      int(np.searchsorted(at, at[begin] + 2 * reach, side="right")))
+            end = min(end, len(at))
+            n = many[begin:end]
+            item = owner[np.repeat(first[begin:end] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            place = np.repeat(at[begin:end], n)
+            order = np.argsort(item, kind="stable")
+            item, place = item[order], place[order]
+            last = np.arange(len(item)) + items.least[item] - 1
+            inside = np.flatnonzero(last < len(item))
+            last = last[inside]
+            close = (item[last] == item[inside]) & (place[last] + width - place[inside] <= room[item[inside]])
+            inside, last = inside[close], last[close]
+            chosen = item[inside]
+            yield chosen, place[last] + width - room[chosen], place[inside] + room[chosen], place[inside]
+            if end == len(at):
+                break
+            begin = int(np.searchsorted(at, at[end] - reach))
+
+
+def _search(items: Items):
     def search(texts: Texts) -> dict[str, object]:
         leaks: list[list[str]] = [[] for _ in range(texts.count)]
-        data = _FOLD[texts.data]
-        doc, item, start = _windows(texts, items)
-        begin, end = texts.bounds[doc], texts.bounds[doc + 1]
-        inside = np.clip(start, begin, end)
-        keys = embed(data, inside, items.lengths[item], items.places)
-        equal = (keys == items.keys[item]).reshape(
-            len(doc), items.places.size // _KEY_LENGTH, _KEY_LENGTH).all(axis=2).any(axis=1)
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for d, i, at in zip(doc[equal].tolist(), item[equal].tolist(), inside[equal].tolist(),
-                            strict=True):
-            pattern, size = items.texts[i], int(items.lengths[i])
-            most = int((1 - similarity) * len(pattern) + 1e-9)
-            if best.get((d, i), (most + 1,))[0] == 0:
-                continue
-            first, last = int(texts.bounds[d]), int(texts.bounds[d + 1])
-            low, high = max(first, at - size // 4 - 4), min(last, at + size + size // 4 + 4)
-            around = data[low:high].tobytes().decode("utf-8", "ignore")
-            distance, stop = nearest(pattern, around)
-            if distance <= most and distance < best.get((d, i), (most + 1,))[0]:
-                _, back = nearest(pattern[::-1], around[:stop][::-1])
-                before = len(data[first:low].tobytes().decode("utf-8", "ignore"))
-                best[d, i] = distance, before + stop - back, before + stop
-        for (d, i), (distance, a, b) in sorted(best.items()):
-            leaks[d].append(f"{a}:{b}:{distance}:{items.names[i]}")
+        texts = Texts(_FOLD[texts.data], texts.bounds)
+        hashes, first, starts = _characters(texts)
+        byte = np.append(first, len(texts.data))
+        merged: dict[tuple[int, int], list[list[int]]] = {}
+        for item, low, high, place in _stretches(hashes, starts, items):
+            doc = np.searchsorted(starts, place, side="right") - 1
+            low, high = np.maximum(low, starts[doc]), np.minimum(high, starts[doc + 1])
+            for d, i, a, b in zip(doc.tolist(), item.tolist(), low.tolist(), high.tolist(), strict=True):
+                parts = merged.setdefault((d, i), [])
+                if parts and parts[-1][0] <= a <= parts[-1][1]:
+                    parts[-1][1] = max(parts[-1][1], b)
+                else:
+                    parts.append([a, b])
+        for (d, i), parts in sorted(merged.items()):
+            pattern, most = items.texts[i], int(items.most[i])
+            best = most + 1, 0, 0
+            for a, b in parts:
+                around = texts.data[byte[a]:byte[b]].tobytes().decode("utf-8", "ignore")
+                same = around.find(pattern)
+                distance, stop = (0, same + len(pattern)) if same >= 0 else nearest(pattern, around)
+                if distance < best[0]:
+                    before = around[max(0, stop - len(pattern) - most):stop]
+                    back = nearest(pattern[::-1], before[::-1])[1] if distance else len(pattern)
+                    best = distance, a - int(starts[d]) + stop - back, a - int(starts[d]) + stop
+                if not best[0]:
+                    break
+            if best[0] <= most:
+                leaks[d].append(f"{best[1]}:{best[2]}:{best[0]}:{items.names[i]}")
         return {"leaks": leaks}
     return search
 
@@ -228,7 +237,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     found = None
     for names, texts in _blocks(benchmark, least_words):
         leaks = add_columns(docs.select("doc_id", "text"), "leaks array<string>",
-                            _search(prepare(names, texts, recall), similarity)).drop("text")
+                            _search(prepare(names, texts, similarity, recall))).drop("text")
         found = leaks if found is None else found.unionByName(leaks)
     if found is None:
         found = docs.select("doc_id", F.array().cast("array<string>").alias("leaks")).where("false")
@@ -245,7 +254,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
     kept = docs.withColumnsRenamed(named)
     for names, texts in _blocks(benchmark, least_words):
         kept = (add_columns(kept, "leaks array<string>",
-                            _search(prepare(names, texts, recall), similarity))
+                            _search(prepare(names, texts, similarity, recall)))
                 .where(F.size("leaks") == 0).drop("leaks"))
     return kept.select(*[F.col(named.get(c, c)).alias(c) for c in docs.columns])
 

@@ -176,6 +176,21 @@ def test_leaks_found_whole_and_changed(spark, folder, make_docs):
     assert find_leaks(make_docs(ODD_ROWS), benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.12, 0.19])
+def test_leaks_with_many_small_changes(spark, folder, make_docs, share):
+    # Items with characters dropped, doubled or exchanged all over, made up for the test.
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    rng, texts, want = random.Random(11), [], []
+    for r in benchmark.collect() * 5:
+        chars = list(r["text"].strip())
+        for at in rng.sample(range(len(chars)), int(share * len(chars))):
+            chars[at] = rng.choice(["", "x", chars[at] * 2])
+        want.append((len(texts), str(r["item_id"])))
+        texts.append("É something before. " + "".join(chars) + " and after.")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(make_docs(texts), benchmark).collect()}
+    assert len(found & set(want)) >= 0.98 * len(want)
+
+
 def plain_groups(docs, least=0.8):
     sets = {}
     for doc, text in docs:
