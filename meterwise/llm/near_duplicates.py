@@ -1,6 +1,6 @@
 """Group documents that are nearly the same, with min-max hashing and exact confirmation.
 
-A document is the set of its four-word shingles.  Under each random permutation the sketch keeps
+A document is the set of its shingles, by default of four words.  Under each random permutation the sketch keeps
 both the smallest and the largest shingle; two sets agree in either with a probability equal to
 their Jaccard similarity, so half as many permutations give the same precision.  Documents
 that agree in all values of a band share a bucket, and buckets that overlap form a family.
@@ -14,6 +14,8 @@ too large for one task is cut into blocks, and every pair of blocks is compared
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -33,20 +35,20 @@ _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 31, BANDS * ROWS // 2, dtype=np.uint32) * 2 + 1
 
 
-def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: Texts, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each document end to end, and the document of each, in order.
 
-    The case of A-Z does not count.  A document of fewer than four words has one shingle, all
+    The case of A-Z does not count.  A document of fewer than ``width`` words has one shingle, all
     its words; one without words has none.
     """
     words = texts.runs(VISIBLE)
     hashes = words.hashes(fold=True)
-    found, first = shingles(hashes, words.bounds, WIDTH)
+    found, first = shingles(hashes, words.bounds, width)
     owner = words.owner()[first]
-    short = np.flatnonzero((words.per_text > 0) & (words.per_text < WIDTH))
+    short = np.flatnonzero((words.per_text > 0) & (words.per_text < width))
     if len(short):
         whole = np.zeros(len(short), dtype=np.uint64)
-        for k in range(WIDTH - 1):
+        for k in range(width - 1):
             has = words.per_text[short] > k
             whole[has] = whole[has] * _STEP + hashes[words.bounds[short[has]] + k] + np.uint64(1)
         place = np.searchsorted(owner, short)
@@ -56,8 +58,8 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return found[new], owner[new]
 
 
-def _sketch(texts: Texts) -> dict[str, object]:
-    found, owner = shingle_sets(texts)
+def _sketch(texts: Texts, width: int) -> dict[str, object]:
+    found, owner = shingle_sets(texts, width)
     size = np.bincount(owner, minlength=texts.count)
     filled = np.flatnonzero(size)
     starts = (np.cumsum(size) - size)[filled]
@@ -124,11 +126,11 @@ def linked_groups(codes: np.ndarray, owner: np.ndarray, count: int, similarity:
     return group
 
 
-def _linker(similarity: float):
+def _linker(similarity: float, width: int):
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("rep").combine_chunks()
         reps = table.column("rep").combine_chunks()
-        found, owner = shingle_sets(column_texts(table.column("text").combine_chunks()))
+        found, owner = shingle_sets(column_texts(table.column("text").combine_chunks()), width)
         group = linked_groups(pd.factorize(found)[0], owner, len(reps), similarity)
         return pa.table({"rep": reps, "root": reps.take(pa.array(group)), "blocks": table.column("blocks")})
     return link
@@ -147,7 +149,7 @@ def _comparisons(docs: DataFrame, families: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("rep"), "text").join(placed, "rep")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a document is linked with, directly or through
@@ -157,7 +159,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(add_columns(docs, "n_shingles bigint, set_a bigint, set_b bigint, "
-                                        "bands array<bigint>", _sketch).drop("text"), "sketches")
+                                        "bands array<bigint>", partial(_sketch, width=width)).drop("text"), "sketches")
     same = ["set_a", "set_b", "n_shingles"]
     sets = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same)
                   .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands")), "sets")
@@ -167,7 +169,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 .withColumnRenamed("component", "family")
                 .join(sets.select("rep", "n_shingles"), "rep"))
     links = stored(_comparisons(docs, families).groupBy("family", "low", "high").applyInArrow(
-        _linker(similarity), "rep bigint, root bigint, blocks bigint"), "links")
+        _linker(similarity, width), "rep bigint, root bigint, blocks bigint"), "links")
     found = links.where("blocks = 1").select("rep", F.col("root").alias("component_id"))
     split = links.where("blocks > 1")
     if not split.isEmpty():
@@ -181,12 +183,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def one_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def one_of_each(docs: DataFrame, similarity: float = 0.8, width: int = WIDTH) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
     Of rows that repeat an id one stays; rows without an id all stay.
     """
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicates(docs, similarity, width).where(~F.col("kept")).select("doc_id").distinct()
     left = docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
     return (left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
             .unionByName(left.where("doc_id IS NULL")))

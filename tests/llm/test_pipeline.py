@@ -18,3 +18,10 @@ def test_run_returns_every_piece(spark, odd):
     packed = pipeline.run(spark, odd)
     assert {"doc_id", "sequence_id", "offset", "length"} <= set(packed.columns)
     assert packed.where("length > 2048 OR length < 1").count() == 0 and packed.count() > 0
+
+
+def test_near_duplicates_are_compared_by_five_words(spark, make_docs):
+    words = [f"w{i}" for i in range(45)]
+    changed = [*words[:22], "other", *words[23:]]
+    docs = make_docs([" ".join(words), " ".join(changed)])
+    assert pipeline.distinct_documents(spark, docs, "").count() == 2
