@@ -38,8 +38,8 @@ def anonymous_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens stand in training sequences."""
-    return pack(docs)
+    """The token ids of each document, and where they stand in training sequences."""
+    return pack(docs, with_ids=True)
 
 
 STAGES = [

@@ -16,7 +16,7 @@ def test_stages_keep_clean_documents(spark, folder):
 
 def test_run_returns_every_piece(spark, odd):
     packed = pipeline.run(spark, odd)
-    assert {"doc_id", "sequence_id", "offset", "length"} <= set(packed.columns)
+    assert {"doc_id", "sequence_id", "offset", "length", "ids"} <= set(packed.columns)
     assert packed.where("length > 2048 OR length < 1").count() == 0 and packed.count() > 0
 
 
