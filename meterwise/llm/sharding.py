@@ -1,19 +1,18 @@
 """Deal documents into equally large shards that keep linked documents together.
 
-Balanced label propagation: every document starts in a random shard.  In each round, a document looks at
-where the documents that it is linked with stand, and asks to move to the shard that holds
-most of them.  Each shard has a quota for linked documents, its fair share of all rows, and takes requests
-only up to that.  Unlinked documents do not care where they stand; at the end they make
-up the difference, so that shards differ by one row at most.
-
-Links run through shared keys (by default, equal texts), so a group of any size takes
-one row per document, and its votes are sums per key and shard, never pairs.
+Links run through a shared key (by default, equal texts), so each document belongs to one group.  The largest
+groups are placed first, each in the shard with the most room, and single documents last.  Only a group
+that fits into no shard is split, over as few shards as have room for it.
+
+Groups of one size are alike, so the plan needs only the number of groups of each size.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,54 +22,58 @@ from meterwise.llm.textbatch import read_table
 SHARDS = 8
 
 
-def _share(*values: Column | str) -> Column:
-    """A fixed pseudo-random number from 0 to 1 for the given values."""
-    return F.pmod(F.xxhash64(*values), F.lit(1 << 30)) / float(1 << 30)
-
+def plan_shards(sizes: dict[int, int], shards: int) -> list[tuple[int, int, int]]:
+    """First row, shard and first slot of consecutive stretches of rows, ordered by falling size of group.
 
-def _requests(nodes: DataFrame, links: DataFrame, full: list[int], large: int) -> DataFrame:
-    """``node``, ``shard``, ``wish``, ``group`` and ``members`` of documents that would rather be elsewhere.
-
-    Groups of up to ``large`` members gather outside the shards that are ``full``, also those that
-    stand there in part.
-    """
-    votes = (links.join(nodes, "node").groupBy("key", "shard").agg(F.count("*").alias("votes")))
-    # One row per key, with a map from shard to votes; a document's own vote counts too.
-    held = votes.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("shard", "votes"))).alias("held"),
-                                    F.sum("votes").alias("members"))
-    seen = (links.join(held, "key").select("node", "key", "members", F.explode("held").alias("shard", "votes"))
-            .groupBy("node", "shard").agg(F.sum("votes").alias("votes"), F.min("key").alias("group"),
-                                          F.max("members").alias("members"))
-            .where((F.col("members") > large) | ~F.col("shard").isin(full)))
-    # Ties go to the same shard for all members of a group.
-    best = seen.groupBy("node").agg(
-        F.max(F.struct("votes", F.xxhash64("group", "shard").alias("tie"), "shard")).alias("best"),
-        F.min("group").alias("group"), F.max("members").alias("members"))
-    return (nodes.join(best.select("node", "group", "members", F.col("best.shard").alias("wish")), "node")
-            .where(F.col("wish") != F.col("shard")))
-
-
-def propagate(nodes: DataFrame, links: DataFrame, shards: int, quota: int, rounds: int = 6) -> DataFrame:
-    """Move linked documents towards their neighbours until nobody may move any more.
-
-    ``nodes`` has ``node`` and ``shard``, ``links`` has ``node`` and ``key``; no shard takes more than
-    ``quota`` of them.  A small group moves as a whole; one of over a tenth of a quota may be split.
+    ``sizes`` has the number of groups of each size.
     """
-    for step in range(rounds):
-        held = {r["shard"]: r["count"] for r in nodes.groupBy("shard").count().collect()}
-        full = [s for s in range(shards) if held.get(s, 0) >= quota]
-        asking = _requests(nodes, links, full, quota // 10).withColumn("luck", F.when(
-            F.col("members") > quota // 10, _share("node", F.lit(step))).otherwise(
-            _share("group", F.lit(step)))).checkpoint()
-        wanted = {r["wish"]: r["count"] for r in asking.groupBy("wish").count().collect()}
-        admitted = {s: max(0.0, min(1.0, (quota - held.get(s, 0)) / n)) for s, n in wanted.items()}
-        if not any(admitted.values()):
-            break
-        chance = F.create_map(*(F.lit(x) for s in admitted.items() for x in s))
-        moves = asking.where(F.col("luck") < chance[F.col("wish")]).select("node", "wish")
-        nodes = (nodes.join(moves, "node", "left")
-                 .select("node", F.coalesce("wish", "shard").alias("shard")).checkpoint())
-    return nodes
+    every = sum(size * n for size, n in sizes.items())
+    due = [every // shards + (s < every % shards) for s in range(shards)]
+    room, plan, row = list(due), [], 0
+
+    def put(shard: int, rows: int) -> None:
+        nonlocal row
+        if rows:
+            plan.append((row, shard, due[shard] - room[shard]))
+            room[shard] -= rows
+            row += rows
+
+    for size, n in sorted(sizes.items(), reverse=True):
+        # The room that is left everywhere when these groups have gone where there was most.
+        low, high = 0, max(room)
+        while low < high:
+            level = (low + high) // 2
+            if sum(max(0, r - level) // size for r in room) <= n:
+                high = level
+            else:
+                low = level + 1
+        for shard in range(shards):
+            groups = max(0, room[shard] - low) // size
+            put(shard, groups * size)
+            n -= groups
+        for _ in range(n):
+            rest = size
+            while rest:
+                shard = max(range(shards), key=room.__getitem__)
+                rows = min(rest, room[shard])
+                put(shard, rows)
+                rest -= rows
+    return plan
+
+
+def _placed(plan: list[tuple[int, int, int]]):
+    first, shard, slot = np.array(plan, dtype=np.int64).reshape(-1, 3).T
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column(batch.schema.names.index("row")).to_numpy()
+            at = np.searchsorted(first, row, side="right") - 1
+            kept = ["doc_id", "size", "text_crc32"]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(batch.schema.names.index(c)) for c in kept),
+                 pa.array(shard[at].astype(np.int32)), pa.array(slot[at] + row - first[at])],
+                names=[*kept, "shard", "slot"])
+    return place
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, link: Column | None = None) -> DataFrame:
@@ -85,44 +88,15 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, link: Column | None =
     rows = stored(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text if link is None else link).alias("key"),
-        F.monotonically_increasing_id().alias("node")), "shard-rows")
-    every = rows.count()
-    shared = rows.groupBy("key").count().where("count > 1").select("key")
-    links = rows.select("node", "key").join(shared, "key", "left_semi").checkpoint()
-    begin = F.floor(_share("node") * shards).cast("int")
-    placed = propagate(links.select("node", begin.alias("shard")), links.select("node", "key"),
-                       shards, every // shards)
-
-    ranked = numbered(rows.join(placed.withColumn("linked", F.lit(1)), "node", "left").select(
-        "doc_id", "size", "text_crc32", "key", "node", F.coalesce("linked", F.lit(0)).alias("linked"),
-        F.coalesce("shard", begin).alias("shard")), ["shard", "linked", "key", "node"], "row")
-    held = {r["shard"]: r["count"] for r in ranked.groupBy("shard").count().collect()}
-    return _even_out(ranked, [held.get(s, 0) for s in range(shards)]).select(
-        "doc_id", "size", "text_crc32", "shard", "slot")
-
-
-def _even_out(ranked: DataFrame, held: list[int]) -> DataFrame:
-    """Move the first rows of overfull shards, numbered by ``row``, to shards with room."""
-    every, shards = sum(held), len(held)
-    order = sorted(range(shards), key=lambda s: -held[s])
-    due = {s: every // shards + (place < every % shards) for place, s in enumerate(order)}
-    first = [0, *accumulate(held)]
-    surplus = [max(0, held[s] - due[s]) for s in range(shards)]
-    before = [0, *accumulate(surplus)]
-    room = [(s, due[s] - held[s]) for s in range(shards) if due[s] > held[s]]
-    numbers = lambda values: F.array(*(F.lit(v).cast("long") for v in values))
-    rank = F.col("row") - numbers(first)[F.col("shard")]
-    moved = rank < numbers(surplus)[F.col("shard")]
-    turn = rank + numbers(before)[F.col("shard")]
-    shard, slot = F.col("shard"), rank - numbers(surplus)[F.col("shard")]
-    taken = sum(n for _, n in room)
-    for s, n in reversed(room):
-        taken -= n
-        here = moved & (turn >= taken) & (turn < taken + n)
-        shard, slot = F.when(here, s).otherwise(shard), F.when(here, turn - taken + held[s]).otherwise(slot)
-    return ranked.select("*", shard.cast("int").alias("_shard"), slot.cast("long").alias("slot")).drop(
-        "shard").withColumnRenamed("_shard", "shard")
+        F.xxhash64(text if link is None else link).alias("key")), "shard-rows")
+    groups = rows.groupBy("key").agg(F.count("*").alias("members")).checkpoint()
+    sizes = {r["members"]: r["count"] for r in groups.groupBy("members").count().collect()}
+    shared = groups.where("members > 1").select("key", (-F.col("members")).alias("rank"))
+    ranked = numbered(rows.join(shared, "key", "left").withColumn("rank", F.coalesce("rank", F.lit(-1))),
+                      ["rank", "key"], "row")
+    return ranked.select("doc_id", "size", "text_crc32", "row").mapInArrow(
+        _placed(plan_shards(sizes, shards)),
+        "doc_id bigint, size bigint, text_crc32 bigint, shard int, slot bigint")
 
 
 def document_shards(spark, folder: str) -> DataFrame:

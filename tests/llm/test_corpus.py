@@ -137,6 +137,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, folder, make_docs)
     assert shard_documents(make_docs(ODD_ROWS)).count() == len(ODD_ROWS)
 
 
+def test_copies_stay_together_when_every_row_has_some(make_docs):
+    rows = shard_documents(make_docs([f"copied {i % 200}" for i in range(4000)])).collect()
+    where = defaultdict(set)
+    for r in rows:
+        where[r["text_crc32"]].add(r["shard"])
+    assert len(where) == 200 and all(len(s) == 1 for s in where.values())
+    assert set(Counter(r["shard"] for r in rows).values()) == {500}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
