@@ -90,6 +90,13 @@ class Texts:
     def text(self, i: int) -> bytes:
         return self.data[self.bounds[i]:self.bounds[i + 1]].tobytes()
 
+    def window_hasher(self) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+        """A function from places in ``data`` and lengths to the hashes of the bytes there."""
+        power, inverse = _power_tables(len(self.data) + 1)
+        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
+        np.cumsum(_EXACT[self.data] * power[:len(self.data)], out=sums[1:])
+        return lambda starts, size: mix((sums[starts + size] - sums[starts]) * inverse[starts])
+
     def totals(self, flags: np.ndarray) -> np.ndarray:
         """Sum of a per-byte flag or number in each document."""
         return sums_between(flags, self.bounds)
