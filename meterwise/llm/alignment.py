@@ -115,28 +115,34 @@ def merge(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> tuple[n
             np.sort(np.concatenate(cuts_a)), np.sort(np.concatenate(cuts_b)))
 
 
+@cache
+def _decimals() -> tuple[np.ndarray, np.ndarray]:
+    """Every id below 65,536 as five characters and room for a mark, and its number of digits."""
+    ids = np.arange(1 << 16)
+    digits = sum((ids >= 10**k).astype(np.int64) for k in range(1, 5)) + 1
+    shown = [ids // 10**np.maximum(digits - 1 - k, 0) % 10 + ord("0") for k in range(5)]
+    return np.stack([*shown, ids], axis=1).astype(np.uint8), digits
+
+
+def _group(count: int, cuts: np.ndarray) -> np.ndarray:
+    """The group of each of ``count`` tokens, from the last token of each group."""
+    new = np.zeros(count + 1, dtype=np.int64)
+    new[cuts + 1] = 1
+    return np.cumsum(new)[:count]
+
+
 def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, cuts_a: np.ndarray,
                    cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All groups as the bytes of ``a1,a2|b1;a3|b2,b3;``, and where the text of each group ends."""
-    group_a = np.searchsorted(cuts_a, np.arange(len(ids_a)))
-    group_b = np.searchsorted(cuts_b, np.arange(len(ids_b)))
-    before_b = np.concatenate(([0], cuts_b + 1))
     values = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
-    marks = np.full(len(values), ord(","), dtype=np.uint8)
-    place_a = np.arange(len(ids_a)) + before_b[group_a]
-    place_b = np.arange(len(ids_b)) + cuts_a[group_b] + 1
+    place_a = np.arange(len(ids_a)) + np.concatenate(([0], cuts_b + 1))[_group(len(ids_a), cuts_a)]
+    place_b = np.arange(len(ids_b)) + cuts_a[_group(len(ids_b), cuts_b)] + 1
     values[place_a], values[place_b] = ids_a, ids_b
+    marks = np.full(len(values), ord(","), dtype=np.uint8)
     marks[place_a[cuts_a]], marks[place_b[cuts_b]] = ord("|"), ord(";")
-    digits = np.ones(len(values), dtype=np.int64)
-    for k in range(1, 10):
-        digits += values >= 10**k
-    ends = np.cumsum(digits + 1)
-    out = np.empty(int(ends[-1]) if len(ends) else 0, dtype=np.uint8)
-    out[ends - 1] = marks
-    for k in range(int(digits.max(initial=0))):
-        has = digits > k
-        out[ends[has] - 2 - k] = values[has] // 10**k % 10 + ord("0")
-    return out, ends[place_b[cuts_b]]
+    characters, digits = (table[values] for table in _decimals())
+    characters[np.arange(len(values)), digits] = marks
+    return characters[np.arange(6) <= digits[:, None]], np.cumsum(digits + 1)[place_b[cuts_b]]
 
 
 def _align(first: str, second: str):
@@ -161,7 +167,7 @@ def _align(first: str, second: str):
         bounds_a = np.concatenate(([0], np.cumsum(n[0])))
         begin = np.unique(np.concatenate((bounds_a[:-1][n[0] > 0], np.arange(0, len(ids_a), STRETCH))))
         link_a, link_b, cuts_a, cuts_b = merge(ends_a, ends_b, begin)
-        link_doc = np.searchsorted(bounds_a, link_a, side="right") - 1
+        link_doc = np.repeat(np.arange(texts.count), n[0])[link_a]
         pair, times = np.unique(link_doc << 32 | ids_a[link_a] << 16 | ids_b[link_b], return_counts=True)
         cut = np.searchsorted(pair, np.arange(1, texts.count) << 32)
         groups = np.searchsorted(cuts_a, bounds_a)
@@ -178,9 +184,9 @@ def _align(first: str, second: str):
 def align_tokens(docs: DataFrame, first: str | None = None, second: str | None = None) -> DataFrame:
     """Per row of ``docs``: its tokens of both tokenizers, groups and links, and how usual its links are.
 
-    ``first`` is a byte-level ``tokenizers`` file, ``second`` a ``sentencepiece`` file of at most 65,536 pieces; by
-    default the files of the TOKENIZER_DIR folder.  Both read the text behind one added space; special tokens in it are
-    plain text.  ``count_sum`` adds up, over a text's links, how many texts link the same two ids; ``n_best`` counts the
+    ``first`` is a byte-level ``tokenizers`` file, ``second`` a ``sentencepiece`` file, each of at most 65,536 tokens;
+    by default the files of the TOKENIZER_DIR folder.  Both read the text behind one added space; special tokens in it
+    are plain text.  ``count_sum`` adds up, over a text's links, how many texts link the same two ids; ``n_best`` counts the
     links that are the most usual one of their first id.  ``groups_sha256`` is the digest of all groups, written as
     ``a1,a2|b1;a3|b2,b3``.  Missing and empty texts, and those that a tokenizer does not give back byte by byte,
     have no tokens: zeros and an empty digest.  Repeated rows count as texts of their own.  Other columns are ignored.
