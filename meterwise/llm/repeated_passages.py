@@ -7,8 +7,8 @@ hash.  Equal passages have equal anchors, and the passages around one anchor for
 stands nowhere else repeats nothing; a piece that is the same wherever its anchor stands repeats as a whole.
 
 Only pieces that share an anchor and differ are left.  Sampled splitters deal their suffixes out in ranges, and every range is
-sorted by itself, a few leading bytes first and deeper ones only among ties.  What a range cannot settle, because its first
-or last anchor may go on in the next one, is compared across the borders.
+sorted by itself, a few leading bytes first and deeper ones only among ties.  A very frequent anchor is spread over several
+ranges; what it has in each is then compared across their borders.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from meterwise.llm.textbatch import Texts, column_texts, read_table, slices, sum
 WIDTH, ANCHOR = 200, 64
 #: Bytes of text whose suffixes one task sorts, about.
 RANGE_BYTES = 8 << 20
+#: An anchor with more different pieces than this may be spread over ranges.
+SPREAD_PIECES = 8192
 #: Lengths of the digits by which suffixes are sorted, leading bytes first.
 DIGITS = (8, 64, WIDTH - 72)
 
@@ -126,7 +128,7 @@ def _spans(part: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, np.ndarray,
     return owner, start + texts.bounds[owner], passages
 
 
-_CUT = "anchor bigint, row bigint, start bigint, text binary"
+_CUT = "anchor bigint, row bigint, start bigint, text binary, pieces bigint"
 
 
 def _cut_out(part: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
@@ -137,6 +139,7 @@ def _cut_out(part: pa.RecordBatch, texts: Texts) -> pa.RecordBatch:
         part.column("spans").flatten().field(2), pa.array(part.column("row").to_numpy()[owner]),
         pa.array(start - texts.bounds[owner]),
         pa.array([data[a:b] for a, b in zip(start.tolist(), (start + passages + WIDTH - 1).tolist(), strict=True)], pa.binary()),
+        part.column("spans").flatten().field(3),
     ], names=[f.split()[0] for f in _CUT.split(", ")])
 
 
@@ -166,7 +169,7 @@ _FOUND = "row bigint, start bigint, passages bigint, head bigint, whole bigint"
 
 
 def _sort_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated passages of one range, and those that the neighbouring ranges may have too (with ``head`` and ``whole``)."""
+    """Repeated passages of one range, and all kinds of passages (with ``head`` and ``whole``) of anchors that other ranges share."""
     table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if table is None or not len(table):
         return
@@ -182,7 +185,8 @@ def _sort_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     begins[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
     run = hit[begins]
     passages = np.diff(np.append(np.flatnonzero(begins), len(hit)))
-    edge = np.flatnonzero(np.isin(anchor, (anchor.min(), anchor.max()))[owner])
+    _, code, here = np.unique(anchor, return_inverse=True, return_counts=True)
+    edge = np.flatnonzero((here[code] < table.column("pieces").to_numpy())[owner])
     shown = np.where(group[edge] >= 0, group[edge], -1 - edge)
     edge = edge[~pd.Series(shown).duplicated().to_numpy()]
     hashed = texts.window_hasher()
@@ -238,12 +242,13 @@ def _repeats(texts: DataFrame) -> DataFrame:
     mixed = shared.where("NOT alike")
     kinds = stored(mixed.groupBy("anchor", "content").agg(
         F.sum("copies").alias("n"), F.min(F.struct("row", "start", "passages")).alias("one")), "kinds")
-    listed = kinds.groupBy(F.col("one.row").alias("row")).agg(
-        F.collect_list(F.struct("one.start", "one.passages", "anchor")).alias("spans"))
+    listed = kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("pieces")), "anchor").groupBy(F.col("one.row").alias("row")).agg(
+        F.collect_list(F.struct("one.start", "one.passages", "anchor", "pieces")).alias("spans"))
     open_ = stored(_by_text(texts.select("row", "text").join(listed, "row"), _CUT, _cut_out), "open-pieces")
     size = open_.agg(F.sum(F.length("text"))).first()[0] or 0
     ranges = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    found = stored(open_.repartitionByRange(ranges, "anchor", "row", "start").mapInArrow(_sort_range, _FOUND), "repeats")
+    spread = [F.when(F.col("pieces") > SPREAD_PIECES, F.col(c)).alias(c) for c in ("row", "start")]
+    found = stored(open_.repartitionByRange(ranges, "anchor", *spread).mapInArrow(_sort_range, _FOUND), "repeats")
     across = (found.where("head IS NOT NULL").groupBy("head", "whole").agg(F.collect_list(F.struct("row", "start")).alias("all"))
               .where(F.size("all") > 1).select(F.explode("all").alias("one")).select("one.*", F.lit(1).cast("long").alias("passages")))
     span = ["row", "start", "passages"]

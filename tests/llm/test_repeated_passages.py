@@ -29,9 +29,10 @@ def compare(docs, df):
     assert got == sorted((d is None, d or 0, *row) for (d, _), row in zip(docs, plain([t for _, t in docs]), strict=True))
 
 
-@pytest.mark.parametrize("range_bytes", [8 << 20, 2000])
-def test_shared_passages_in_own_surroundings(spark, make_docs, monkeypatch, range_bytes):
+@pytest.mark.parametrize(("range_bytes", "spread"), [(8 << 20, 8192), (2000, 8)])
+def test_shared_passages_in_own_surroundings(spark, make_docs, monkeypatch, range_bytes, spread):
     monkeypatch.setattr(repeats, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(repeats, "SPREAD_PIECES", spread)
     rng = random.Random(8)
     own = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     common, rare = own(320), own(230)
