@@ -25,12 +25,13 @@ def time_slice(order: str, days: int = SLICE_DAYS) -> Column:
 
 
 def with_previous(df: DataFrame, key: str, order: str, value: str, prev_order: str,
-                  prev_value: str, slice_days: int = SLICE_DAYS) -> DataFrame:
+                  prev_value: str, slice_days: int = SLICE_DAYS, chunk: Column | None = None) -> DataFrame:
     """Add ``prev_order`` and ``prev_value``: the row before, in ``order``, within ``key``.
 
-    ``(key, order)`` must be unique.  The first row of a key gets NULLs.
+    ``(key, order)`` must be unique.  The first row of a key gets NULLs.  ``chunk`` numbers the slices
+    where ``order`` is not a time; it must never fall as ``order`` rises.
     """
-    chunked = df.withColumn("_chunk", time_slice(order, slice_days))
+    chunked = df.withColumn("_chunk", time_slice(order, slice_days) if chunk is None else chunk)
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(order)
     lagged = (chunked
               .withColumn("_lag_order", F.lag(order).over(in_chunk))

@@ -125,13 +125,13 @@ resolved AS (
          arg_max(reading_value, (received_at, reading_value)) AS reading_value
   FROM meter_reading WHERE reading_value IS NOT NULL GROUP BY meter_id, reading_date)"""
 
-_STORED_READINGS_SQL = """
+STORED_READINGS_SQL = """
 resolved AS (
   SELECT meter_id, reading_date, min(reading_value) AS reading_value
   FROM meter_reading WHERE reading_value IS NOT NULL GROUP BY meter_id, reading_date
   HAVING min(reading_value) = max(reading_value))"""
 
-_PRICING_SQL = """,
+PRICING_SQL = """,
 ends AS (
   SELECT meter_id,
     arg_max(reading_value, reading_date) FILTER (WHERE reading_date <= TIMESTAMP '{period_start}')
@@ -159,8 +159,8 @@ new_bills AS (
          CASE WHEN amount_due = 0 THEN 'Paid' ELSE 'Unpaid' END AS status
   FROM priced WHERE amount_due < 100000000)"""
 
-GENERATE_BILLS_SQL = ("WITH " + _LATEST_READINGS_SQL + _PRICING_SQL +
+GENERATE_BILLS_SQL = ("WITH " + _LATEST_READINGS_SQL + PRICING_SQL +
                       "\nSELECT * FROM new_bills\n")
 
-BILLING_RUN_SQL = ("WITH " + _STORED_READINGS_SQL + _PRICING_SQL +
+BILLING_RUN_SQL = ("WITH " + STORED_READINGS_SQL + PRICING_SQL +
                    "\nSELECT * FROM bill UNION ALL SELECT * FROM new_bills\n")

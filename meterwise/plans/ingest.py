@@ -62,7 +62,9 @@ def register_meters_batch(meter: DataFrame, batch: DataFrame,
     customer_id, meter_id, utility_type (the utility ID) and status must be
     neither NULL nor ''; a single space counts as present and nothing is
     trimmed.  A meter_id already stored, or carried by two or more distinct
-    requests of the batch, is rejected in all of them.  References to
+    requests of the batch, is rejected in all of them.  A request without a required
+    field does not count there, so its corrected new post is accepted; one with
+    disagreeing copies does, with every meter_id in them.  References to
     customers and utilities are not checked.
     """
     requests, conflicts = resolve(batch, METER_FIELDS)
@@ -74,7 +76,9 @@ def register_meters_batch(meter: DataFrame, batch: DataFrame,
     incomplete = checked.where(F.col("_missing").isNotNull()).select(
         "request_id", F.col("_missing").alias("reason"))
     complete = checked.where(F.col("_missing").isNull()).drop("_missing")
-    shared = (batch.where(~blank("meter_id")).select("meter_id", "request_id").distinct()
+    disputed = batch.where(~blank("meter_id")).join(conflicts, "request_id", "left_semi")
+    shared = (complete.select("meter_id", "request_id")
+              .unionByName(disputed.select("meter_id", "request_id").distinct())
               .groupBy("meter_id").agg(F.count(F.lit(1)).alias("_requests"))
               .where(F.col("_requests") > 1).select("meter_id"))
     stored = stored_matches(meter, complete, ["meter_id"])
@@ -247,8 +251,10 @@ complete AS (
     AND coalesce(customer_id, '') <> '' AND coalesce(meter_id, '') <> ''
     AND coalesce(utility_type, '') <> '' AND coalesce(status, '') <> ''),
 shared AS (
-  SELECT meter_id FROM (SELECT DISTINCT meter_id, request_id FROM meter_request
-                        WHERE coalesce(meter_id, '') <> '')
+  SELECT meter_id FROM (SELECT meter_id, request_id FROM complete UNION
+                        SELECT r.meter_id, r.request_id FROM meter_request r
+                        JOIN g ON r.request_id = g.request_id AND g.variants > 1
+                        WHERE coalesce(r.meter_id, '') <> '')
   GROUP BY meter_id HAVING count(*) > 1)
 SELECT meter_id, customer_id, utility_type AS utility_id, status, location,
        received_at AS install_date

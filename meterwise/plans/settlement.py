@@ -8,8 +8,8 @@ per bill before the join, so the bill table meets one row per paid bill.
 Posting payments touches two tables, and Parquet has no transaction across
 them.  :func:`post_payments` therefore saves the accepted batch first and
 derives both the payment append and the new bill snapshot from that saved
-batch and the snapshot it started from; a retry after a stop at any point
-repeats the same writes to the same places and ends in the same state.
+batch; a retry after a stop at any point records the same payments and
+subtracts them once, from the bills as other batches have left them by then.
 """
 
 from __future__ import annotations
@@ -29,15 +29,16 @@ SETTLED_COLUMNS = columns("bill") + ["overpaid"]
 def settle_bills(bill: DataFrame, payments: DataFrame) -> DataFrame:
     """Apply ``payments`` (a batch of new payments) to the bill balances.
 
-    A refund that lifts a balance beyond what the column can hold leaves that one bill with
-    a NULL balance and its status.
+    A bill that refunds would lift beyond what the column can hold stays as it was.
     """
     paid = payments.groupBy("bill_id").agg(F.sum("payment_amount").alias("_paid"))
     joined = bill.join(paid, "bill_id", "left")
-    has_paid = F.col("_paid").isNotNull()
     due = F.col("amount_due")
+    fits = F.coalesce((due - F.col("_paid")).try_cast("decimal(10,2)").isNotNull() | (due < F.col("_paid")),
+                      F.lit(True))
+    has_paid = F.col("_paid").isNotNull() & fits
     new_due = (F.when(has_paid & due.isNotNull(), F.greatest(F.lit(0), due - F.col("_paid")))
-               .otherwise(due).try_cast("decimal(10,2)"))
+               .otherwise(due).cast("decimal(10,2)"))
     overpaid = (F.when(~has_paid, F.lit(0))
                 .when(due.isNull(), F.lit(None))
                 .otherwise(F.greatest(F.lit(0), F.col("_paid") - due))
@@ -52,7 +53,7 @@ def settle_bills(bill: DataFrame, payments: DataFrame) -> DataFrame:
 def post_payments(wh: Warehouse, batch: DataFrame, user_id: str, batch_id: str) -> DataFrame:
     """Record a batch of payment posts and settle the bills they pay; retry-safe.
 
-    1. The accepted and rejected requests are saved once under the batch id;
+    1. The accepted requests are saved once under the batch id, and the rejected ones are listed;
        a retry reuses the saved accepted set instead of re-deciding it.
     2. The accepted payments are appended as batch ``batch_id`` (a rewrite of
        the same batch replaces it).
@@ -65,7 +66,7 @@ def post_payments(wh: Warehouse, batch: DataFrame, user_id: str, batch_id: str)
     if not path_exists(spark, f"{saved}/accepted/_SUCCESS"):
         accepted, rejected = record_payments_batch(
             wh.read("payment", exclude_batch=batch_id), batch, user_id)
-        rejected.write.mode("overwrite").parquet(f"{saved}/rejected")
+        wh.quarantine("payment", rejected, batch_id)
         accepted.write.mode("overwrite").parquet(f"{saved}/accepted")
     accepted = spark.read.parquet(f"{saved}/accepted")
     wh.append("payment", accepted, batch_id)

@@ -35,6 +35,8 @@ ACCOUNT_CHANGE = ("change_id bigint, customer_id string, change_seq bigint, "
                   "service_address string, billing_address string, changed_at timestamp_ntz")
 METER_CHANGE = ("change_id bigint, meter_id string, change_seq bigint, customer_id string, "
                 "utility_id string, status string, location string, changed_at timestamp_ntz")
+BILL_CHARGE = "bill_id string, billed_amount decimal(12,2)"
+CHANGE_AUTHOR = "record_id string, change_seq bigint, source string, user_id string"
 
 #: table name -> declared schema (DDL)
 SCHEMAS: dict[str, str] = {
@@ -50,6 +52,8 @@ SCHEMAS: dict[str, str] = {
     "payment_request": PAYMENT_REQUEST,
     "account_change": ACCOUNT_CHANGE,
     "meter_change": METER_CHANGE,
+    "bill_charge": BILL_CHARGE,
+    "change_author": CHANGE_AUTHOR,
 }
 
 #: key columns of the stored tables

@@ -124,9 +124,10 @@ class Warehouse:
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def appended(self, name: str, exclude_batch: str | None = None,
-                 keep_month: bool = False, held: list[str] | None = None) -> DataFrame | None:
-        """Appended rows (without one batch, and without those ``held`` by a snapshot);
-        ``keep_month`` keeps the month partition."""
+                 keep_month: bool = False, held: list[str] | None = None,
+                 prefix: str = "") -> DataFrame | None:
+        """Appended rows (without one batch, and without those ``held`` by a snapshot), of
+        batches whose ids start with ``prefix``; ``keep_month`` keeps the month partition."""
         path = self.appended_path(name)
         if not path_exists(self.spark, path):
             return None
@@ -139,6 +140,8 @@ class Warehouse:
             rows = rows.where(F.col("batch") != F.lit(exclude_batch))
         if held:
             rows = rows.where(~F.col("batch").isin(held))
+        if prefix:
+            rows = rows.where(F.col("batch").startswith(prefix))
         extra = [MONTHLY_APPENDS[name][1]] if keep_month and name in MONTHLY_APPENDS else []
         return rows.select(*columns(name), *extra)
 
@@ -196,10 +199,28 @@ class Warehouse:
         return self.spark.read.option("basePath", path).parquet(path)
 
     # -- replacing a table ---------------------------------------------------
+    def _commits(self, name: str) -> list[str]:
+        """The commit notes of ``name``, oldest first."""
+        fs, path = _fs(self.spark, f"{self.target}/{name}.snapshot")
+        found = fs.listStatus(path) if fs.exists(path) else []
+        return sorted(n for f in found if (n := f.getPath().getName()).startswith("_commit-"))
+
     def _latest(self, name: str) -> dict:
-        """The committed snapshot of ``name`` and the append batches that went into it."""
-        note = read_text(self.spark, f"{self.target}/{name}.snapshot/_latest")
-        return json.loads(note) if note else {"snapshot": None, "holds": []}
+        """The newest commit of ``name``: its snapshot, the append batches that went into it, and
+        all batches applied so far."""
+        commits = self._commits(name)
+        if not commits:
+            return {"snapshot": None, "holds": [], "applied": []}
+        return json.loads(read_text(self.spark, f"{self.target}/{name}.snapshot/{commits[-1]}"))
+
+    def _commit(self, name: str, number: int, note: dict) -> None:
+        """Make ``note`` commit ``number``: written aside, then renamed, so it is never seen half."""
+        folder = f"{self.target}/{name}.snapshot"
+        aside = f"{folder}/_new-{uuid.uuid4().hex}"
+        write_text(self.spark, aside, json.dumps(note))
+        fs, path = _fs(self.spark, f"{folder}/_commit-{number:09d}")
+        if fs.exists(path) or not fs.rename(_fs(self.spark, aside)[1], path):
+            raise RuntimeError(f"another batch has changed {name} meanwhile; run this one again")
 
     def _appended_batches(self, name: str) -> list[str]:
         fs, path = _fs(self.spark, self.appended_path(name))
@@ -209,22 +230,17 @@ class Warehouse:
     def replace(self, name: str, batch_id: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit ``change`` of the current rows as snapshot ``batch_id`` and read it back.
 
-        Later reads and changes start from it.  The rows that a batch starts from are
-        written down first: if it stops half-way, running it again gives the same snapshot, and
-        once it is committed, running it again changes nothing.
+        Later reads and changes start from it.  A batch that stopped half-way starts over from the
+        rows as they are by then, so it undoes no batch that was committed in between; once it is
+        committed, running it again changes nothing.
         """
         path = self.snapshot_path(name, batch_id)
-        note = f"{self.target}/{name}.snapshot/_{batch_id}"
-        begun = json.loads(read_text(self.spark, note) or "null")
-        if begun is None:
-            begun = {"from": self._latest(name), "done": False}
-            write_text(self.spark, note, json.dumps(begun))
-        if not begun["done"]:
+        latest, number = self._latest(name), len(self._commits(name))
+        if batch_id not in latest["applied"]:
             holds = self._appended_batches(name)
-            change(self.read(name, latest=begun["from"])).write.mode("overwrite").parquet(path)
-            write_text(self.spark, f"{self.target}/{name}.snapshot/_latest",
-                       json.dumps({"snapshot": batch_id, "holds": holds}))
-            write_text(self.spark, note, json.dumps(begun | {"done": True}))
+            change(self.read(name, latest=latest)).write.mode("overwrite").parquet(path)
+            self._commit(name, number, {"snapshot": batch_id, "holds": holds,
+                                        "applied": [*latest["applied"], batch_id]})
         return self.spark.read.parquet(path)
 
     def write_snapshot(self, name: str, rows: DataFrame, snapshot_id: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Post payment form submissions continuously and keep bill balances settled.
 
 Each epoch records its new requests as the batch job does (the earliest copy
-of a request_id decides; requests decided by an earlier epoch are dropped).
-Bill balances are kept as a log of updates: an epoch writes, for the bills it
-touched only, the balance settled from the stored bill with every payment
-accepted so far for that bill.  The current bill table is the stored bills
-overlaid with each bill's latest update, so no epoch rewrites the whole table.
+of a request_id decides; requests decided by an earlier epoch are dropped, and
+payments stored before the stream began are rejected with a reason).  No epoch
+touches the bill table: current balances are the stored bills, as batch jobs have
+left them, less what the stream has accepted for each bill.
 """
 
 from __future__ import annotations
@@ -15,51 +14,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise.functions.columns import sha256_id
-from meterwise.operators.broadcast import bounded_broadcast
-from meterwise.operators.keys import stored_matches
 from meterwise.operators.requests import resolve_earliest
 from meterwise.plans.ingest import record_payments_batch
 from meterwise.plans.settlement import SETTLED_COLUMNS, settle_bills
-from meterwise.sources.store import Warehouse, path_exists
-from meterwise.streaming.registrations import decided_requests
-
-
-def updates_path(wh: Warehouse) -> str:
-    return f"{wh.target}/bill.updates"
+from meterwise.sources.store import Warehouse
+from meterwise.streaming.registrations import EPOCH, undecided
 
 
 def current_bills(wh: Warehouse) -> DataFrame:
-    """Stored bills overlaid with each bill's latest settled update."""
-    base = wh.read("bill").withColumn("overpaid", F.lit(0).cast("decimal(20,2)"))
-    path = updates_path(wh)
-    if not path_exists(wh.spark, path):
-        return base.select(*SETTLED_COLUMNS)
-    updates = wh.spark.read.option("basePath", path).parquet(path)
-    newest = updates.groupBy("bill_id").agg(F.max("batch").alias("batch"))
-    latest = updates.join(newest, ["bill_id", "batch"], "left_semi").select(*SETTLED_COLUMNS)
-    return base.join(latest.select("bill_id"), "bill_id", "left_anti").select(
-        *SETTLED_COLUMNS).unionByName(latest)
+    """Stored bills settled with every payment that the stream has accepted."""
+    streamed = wh.appended("payment", prefix=EPOCH)
+    if streamed is None:
+        return wh.read("bill").withColumn("overpaid", F.lit(0).cast("decimal(20,2)"))
+    return settle_bills(wh.read("bill"), streamed).select(*SETTLED_COLUMNS)
 
 
 def post_batch(wh: Warehouse, batch: DataFrame, epoch: int, user_id: str) -> None:
-    batch_id = f"epoch-{epoch:012d}"
-    payments = wh.read("payment", exclude_batch=batch_id)
+    batch_id = f"{EPOCH}{epoch:012d}"
     posts = batch.withColumn("payment_id", sha256_id("PAY-", "request_id"))
-    fresh = (posts.join(decided_requests(wh, "payment", batch_id), "request_id", "left_anti")
-             .join(stored_matches(payments, posts, ["payment_id"]), "payment_id", "left_anti")
-             .drop("payment_id"))
+    fresh = undecided(wh, "payment", "payment_id", posts, batch_id).drop("payment_id")
     accepted, rejected = record_payments_batch(
-        payments, fresh, user_id, resolve=lambda b, f: resolve_earliest(b, f))
+        wh.read("payment", exclude_batch=batch_id), fresh, user_id,
+        resolve=lambda b, f: resolve_earliest(b, f))
     wh.quarantine("payment", rejected, batch_id)
     wh.append("payment", accepted, batch_id)
-    new = wh.batch_rows("payment", batch_id)
-    touched = new.select("bill_id").distinct()
-    touched = bounded_broadcast(touched)
-    bills = wh.read("bill").join(touched, "bill_id", "left_semi")
-    # Every payment this stream has accepted so far for the touched bills.
-    so_far = wh.appended("payment").join(touched, "bill_id", "left_semi")
-    settled = settle_bills(bills, so_far)
-    settled.write.mode("overwrite").parquet(f"{updates_path(wh)}/batch={batch_id}")
 
 
 def start_payment_stream(wh: Warehouse, posts: DataFrame, checkpoint: str, user_id: str,

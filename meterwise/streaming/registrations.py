@@ -18,23 +18,28 @@ from meterwise.plans.ingest import ACCOUNT_FIELDS, register_customers_batch
 from meterwise.sources.store import Warehouse
 
 
-def decided_requests(wh: Warehouse, table: str, exclude_batch: str) -> DataFrame:
-    """request_ids rejected by earlier epochs of ``table``'s intake."""
+#: Append and reject batches of streams are named after their epoch.
+EPOCH = "epoch-"
+
+
+def undecided(wh: Warehouse, table: str, key: str, posts: DataFrame, batch_id: str) -> DataFrame:
+    """``posts`` without the requests that earlier epochs of the stream accepted or rejected."""
+    accepted = wh.appended(table, exclude_batch=batch_id, prefix=EPOCH)
+    if accepted is not None:
+        posts = posts.join(stored_matches(accepted, posts, [key]), key, "left_anti")
     rejected = wh.rejected(table)
-    if rejected is None:
-        return wh.spark.createDataFrame([], "request_id bigint")
-    return rejected.where(F.col("batch") != exclude_batch).select("request_id")
+    if rejected is not None:
+        earlier = F.col("batch").startswith(EPOCH) & (F.col("batch") != batch_id)
+        posts = posts.join(rejected.where(earlier).select("request_id"), "request_id", "left_anti")
+    return posts
 
 
 def register_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
-    batch_id = f"epoch-{epoch:012d}"
-    account = wh.read("account", exclude_batch=batch_id)
+    batch_id = f"{EPOCH}{epoch:012d}"
     posts = batch.withColumn("customer_id", sha256_id("CUST-", "request_id"))
-    fresh = (posts.join(decided_requests(wh, "account", batch_id), "request_id", "left_anti")
-             .join(stored_matches(account, posts, ["customer_id"]), "customer_id", "left_anti")
-             .drop("customer_id"))
+    fresh = undecided(wh, "account", "customer_id", posts, batch_id).drop("customer_id")
     accepted, rejected = register_customers_batch(
-        account, fresh, resolve=lambda b, f: resolve_earliest(b, f))
+        wh.read("account", exclude_batch=batch_id), fresh, resolve=lambda b, f: resolve_earliest(b, f))
     wh.quarantine("account", rejected, batch_id)
     wh.append("account", accepted, batch_id)
 

@@ -2,9 +2,10 @@
 
 import pytest
 
-from meterwise.plans import (allocation, audit, billing, collections, directory, edits, ingest,
-                             loading, meter_history, readings, receivables, reports, revenue,
-                             settlement, usage)
+from meterwise.plans import (allocation, audit, billing, closing, collections, directory,
+                             edit_history, edits, identity, ingest, loading, meter_history,
+                             readings, receivables, reconciliation, reports, revenue, settlement,
+                             statements, usage)
 from tests.oracle import compare, duck
 
 # (job, reference SQL, whether row order is part of the result)
@@ -73,6 +74,13 @@ CASES = {
     "update_customers": (edits.update_customers_job, edits.UPDATE_CUSTOMERS_SQL, False),
     "update_meters": (edits.update_meters_job, edits.UPDATE_METERS_SQL, False),
     "generate_bills": (billing.generate_bills_job, billing.GENERATE_BILLS_SQL, False),
+    "period_close": (closing.period_close_job, closing.PERIOD_CLOSE_SQL, True),
+    "edit_audit": (edit_history.edit_audit_job, edit_history.EDIT_AUDIT_SQL, False),
+    "billed_vs_metered": (reconciliation.billed_vs_metered_job,
+                          reconciliation.BILLED_VS_METERED_SQL, False),
+    "account_statement": (statements.account_statement_job, statements.ACCOUNT_STATEMENT_SQL, True),
+    "duplicate_customers": (identity.duplicate_customers_job, identity.DUPLICATE_CUSTOMERS_SQL, False),
+    "merge_customers": (identity.merge_customers_job, identity.MERGE_CUSTOMERS_SQL, False),
     "billing_run": (billing.billing_run_job, billing.BILLING_RUN_SQL, False),
 }
 

@@ -66,6 +66,19 @@ def test_register_meters_required_fields(spark):
                        6: "meter_id in several requests", 7: "meter exists"}
 
 
+def test_register_meters_accepts_a_corrected_post(spark):
+    # Made-up meter form posts: 1 lacks a status and 2 corrects it; 3 names two meters in its copies.
+    t = T("2025-01-01 00:00:00")
+    rows = [(1, "C1", "N1", "U01", "", None, t), (2, "C1", "N1", "U01", "Active", None, t),
+            (3, "C1", "N2", "U01", "Active", None, t), (3, "C1", "N3", "U01", "Active", None, t),
+            (4, "C1", "N2", "U01", "Active", None, t), (5, "C1", "N3", "U01", "Active", None, t)]
+    accepted, rejected = ingest.register_meters_batch(
+        spark.createDataFrame([], SCHEMAS["meter"]), spark.createDataFrame(rows, SCHEMAS["meter_request"]))
+    assert [r["meter_id"] for r in accepted.collect()] == ["N1"]
+    assert {r["request_id"]: r["reason"] for r in rejected.collect()} == {
+        1: "missing status", 3: "conflicting copies", 4: "meter_id in several requests", 5: "meter_id in several requests"}
+
+
 def test_record_payments_amounts(spark):
     amounts = ["abc", "100000000", "1.005", " 12.5 ", "1,250.00", "", None, "-3", "0", "+.5", "1e5"]
     rows = [(i, "B1", a, "Cash", T("2025-01-01 00:00:00")) for i, a in enumerate(amounts)]
@@ -172,6 +185,54 @@ def test_later_payment_batches_keep_earlier_ones(spark, data_dir):
     assert wh.appended("payment").count() == 2
 
 
+class Stopped(Exception):
+    pass
+
+
+def stop_before_commit(monkeypatch, table):
+    """Let the next snapshot of ``table`` stop after it was written and before it counts."""
+    commit = Warehouse._commit
+
+    def stopping(self, name, number, note):
+        if name == table:
+            monkeypatch.setattr(Warehouse, "_commit", commit)
+            raise Stopped
+        commit(self, name, number, note)
+    monkeypatch.setattr(Warehouse, "_commit", stopping)
+
+
+def test_a_retried_payment_batch_keeps_what_another_posted_meanwhile(spark, data_dir, monkeypatch):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    bill = wh.read("bill").where("amount_due > 100").orderBy("bill_id").first()
+    a, b = (payment_posts(spark, (-i, bill["bill_id"], amount)) for i, amount in ((1, "10.00"), (2, "20.00")))
+    stop_before_commit(monkeypatch, "bill")
+    with pytest.raises(Stopped):
+        settlement.post_payments(wh, a, "U-1", "a")
+    settlement.post_payments(wh, b, "U-1", "b")
+    for _ in range(2):
+        settlement.post_payments(wh, a, "U-1", "a")
+        now = wh.read("bill").where(f"bill_id = '{bill['bill_id']}'").first()
+        assert now["amount_due"] == bill["amount_due"] - 30
+    assert wh.appended("payment").count() == 2
+
+
+def test_a_retried_edit_keeps_what_another_changed_meanwhile(spark, data_dir, monkeypatch):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    who = wh.read("account").first()["customer_id"]
+
+    def edit(batch_id, name, phone):
+        edits.update_customers(wh, spark.createDataFrame(
+            [(1, who, 1, name, None, None, phone, None, None, T("2025-01-01 00:00:00"))],
+            SCHEMAS["account_change"]), batch_id)
+    stop_before_commit(monkeypatch, "account")
+    with pytest.raises(Stopped):
+        edit("a", "New name", None)
+    edit("b", None, "555")
+    edit("a", "New name", None)
+    row = wh.read("account").where(f"customer_id = '{who}'").first()
+    assert (row["customer_name"], row["phone"]) == ("New name", "555")
+
+
 def test_second_edit_batch_keeps_the_first(spark, data_dir):
     wh = Warehouse(spark, f"{data_dir}/sf0.001")
     who = wh.read("account").first()["customer_id"]
@@ -204,4 +265,4 @@ def test_amounts_with_a_line_break_and_balances_that_overflow(spark):
                                     ("P2", "B2", T("2025-01-01 00:00:00"), D("5.00"), "Cash", "U")],
                                    SCHEMAS["payment"])
     got = {r["bill_id"]: (r["amount_due"], r["status"]) for r in settlement.settle_bills(bills, refund).collect()}
-    assert got == {"B1": (None, "Unpaid"), "B2": (D("0.00"), "Paid")}
+    assert got == {"B1": (D("99999999.00"), "Unpaid"), "B2": (D("0.00"), "Paid")}

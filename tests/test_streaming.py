@@ -10,6 +10,8 @@ from meterwise.sources.schemas import SCHEMAS
 from meterwise.sources.store import Warehouse, new_folder
 from meterwise.sources.tables import frame_tables
 from meterwise.plans.revenue import revenue_daily
+from meterwise.plans.settlement import post_payments
+from meterwise.streaming.payments import current_bills, start_payment_stream
 from meterwise.streaming.readings import start_reading_stream
 from meterwise.streaming.revenue import latest_revenue, start_revenue_stream
 from tests.golden import golden_frames
@@ -59,6 +61,20 @@ def test_reading_stream_keeps_earliest_and_rejects_conflicts(spark):
         ("M1", D("5.00")), ("M4", D("3.00"))]
 
 
+def test_streamed_payments_are_subtracted_once_and_stored_ones_get_a_reason(spark, data_dir):
+    wh = Warehouse(spark, f"{data_dir}/sf0.001")
+    bill = wh.read("bill").where("amount_due > 100").orderBy("bill_id").first()
+
+    def post(i, amount):  # made-up payment posts
+        return (-i, bill["bill_id"], amount, "Cash", T("2025-11-01 00:00:00"))
+    post_payments(wh, spark.createDataFrame([post(1, "40.00")], SCHEMAS["payment_request"]), "U-1", "desk")
+    run_in_two_parts(spark, "payment_request", [[post(2, "10.00"), post(1, "40.00")], [post(2, "10.00")]],
+                     lambda feed, ckpt: start_payment_stream(wh, feed, ckpt, "U-1"))
+    now = current_bills(wh).where(f"bill_id = '{bill['bill_id']}'").first()
+    assert now["amount_due"] == bill["amount_due"] - 50
+    assert [(r["request_id"], r["reason"]) for r in wh.rejected("payment").collect()] == [(-1, "payment exists")]
+
+
 def test_revenue_stream_matches_batch_over_all_days(spark):
     frames = golden_frames(spark)
     t = frame_tables(spark, frames)
