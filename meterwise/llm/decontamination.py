@@ -6,7 +6,7 @@ allowed distance is simulated for each length of item; the wanted recall gives t
 The sequences are as long as that number allows, so that other texts seldom share enough of them.
 
 Every place of a text counts, whatever its words, and each stretch with enough sequences of an
-item is verified by exact edit distance.
+item is verified by exact edit distance.  Very short items say too little for that: they are found only as they are.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ _FOLD[0x41:0x5B] += 0x20
 _LONGEST = 8
 #: A stretch must share at least this many sequences, or shorter ones are taken.
 _LEAST_SHARED = 4
+#: Items of fewer words and fewer characters than this are short: changed ones can't be told from other text.
+SHORT_WORDS, SHORT_CHARACTERS = 5, 25
 #: Shared sequences that a task holds at a time.
 _HITS = 4_000_000
 _FILTER_SHIFT = np.uint64(44)
@@ -111,10 +113,12 @@ def _characters(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def prepare(names: list[str], texts: list[str], similarity: float = 0.8, recall: float = 0.99) -> Items:
-    """List the character sequences of items."""
+    """List the character sequences of items.  No edits are allowed in short ones."""
     folded = [t.encode().translate(_FOLD.tobytes()) for t in texts]
     plain = [t.decode() for t in folded]
-    most = np.array([int((1 - similarity) * len(t) + 1e-9) for t in plain], dtype=np.int64)
+    words = [len(t.split()) for t in plain]
+    most = np.array([0 if n < SHORT_WORDS and len(t) < SHORT_CHARACTERS else int((1 - similarity) * len(t) + 1e-9)
+                     for n, t in zip(words, plain, strict=True)], dtype=np.int64)
     width, least = np.array([shared_sequences(len(t), int(k), recall) for t, k in
                              zip(plain, most, strict=True)], dtype=np.int64).T
     bounds = np.concatenate(([0], np.cumsum([len(t) for t in folded])))
@@ -173,6 +177,22 @@ def _stretches(hashes: np.ndarray, starts: np.ndarray, items: Items) -> Iterator
             begin = int(np.searchsorted(at, at[end] - reach))
 
 
+def _joins(a: str, b: str) -> bool:
+    """Whether two neighbouring characters belong to one word, in scripts that put spaces between words."""
+    return all(c.isalnum() and c < "\u0e00" for c in (a, b))
+
+
+def whole_words(pattern: str, text: str) -> int:
+    """Where ``pattern`` stands in ``text`` without cutting a word, or -1."""
+    at = text.find(pattern)
+    while at >= 0:
+        end = at + len(pattern)
+        if not (at and _joins(text[at - 1], text[at]) or end < len(text) and _joins(text[end - 1], text[end])):
+            return at
+        at = text.find(pattern, at + 1)
+    return -1
+
+
 def _search(items: Items):
     def search(texts: Texts) -> dict[str, object]:
         leaks: list[list[str]] = [[] for _ in range(texts.count)]
@@ -193,8 +213,12 @@ def _search(items: Items):
             pattern, most = items.texts[i], int(items.most[i])
             best = most + 1, 0, 0
             for a, b in parts:
+                if not most:
+                    a, b = max(a - 1, int(starts[d])), min(b + 1, int(starts[d + 1]))
                 around = texts.data[byte[a]:byte[b]].tobytes().decode("utf-8", "ignore")
-                same = around.find(pattern)
+                same = around.find(pattern) if most else whole_words(pattern, around)
+                if same < 0 and not most:
+                    continue
                 distance, stop = (0, same + len(pattern)) if same >= 0 else nearest(pattern, around)
                 if distance < best[0]:
                     before = around[max(0, stop - len(pattern) - most):stop]
@@ -208,8 +232,8 @@ def _search(items: Items):
     return search
 
 
-def _blocks(benchmark: DataFrame, least_words: int):
-    """Benchmark items in blocks of bounded size; items of fewer words are passed over."""
+def _blocks(benchmark: DataFrame):
+    """Benchmark items with a letter or digit, in blocks of bounded size."""
     rows = benchmark.where(F.col("text").isNotNull()).select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -218,24 +242,25 @@ def _blocks(benchmark: DataFrame, least_words: int):
         part = rows.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         for batch in part.combine_chunks().to_batches():
             for some, texts in slices(batch, size=2 * BLOCK_BYTES):
-                long_enough = texts.runs(ALNUM).per_text >= least_words
+                filled = texts.runs(ALNUM).per_text > 0
                 pairs = [(r["item_id"], r["text"].strip()) for r, ok in
-                         zip(some.to_pylist(), long_enough, strict=True) if ok]
+                         zip(some.to_pylist(), filled, strict=True) if ok]
                 if pairs:
                     yield tuple(map(list, zip(*pairs, strict=True)))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.99,
-               least_words: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
+               recall: float = 0.99) -> DataFrame:
     """``doc_id``, ``item_id``, ``start``, ``end`` and ``distance`` of each benchmark item in ``docs``.
 
     One row per document and item: the closest passage, in code points, if it is within an edit
-    distance of ``1 - similarity`` of the item's length (the case of A-Z does not count).  Items
-    of fewer than ``least_words`` words say too little and are not looked for.  Documents without
-    text, and an empty benchmark, give no rows.
+    distance of ``1 - similarity`` of the item's length (the case of A-Z does not count).  Items of
+    fewer than five words and 25 characters must stand there unchanged, as whole words.  Items without
+    letters and digits, documents without text, and an empty benchmark give no rows.  Repeated rows of
+    ``docs`` are each reported.
     """
     found = None
-    for names, texts in _blocks(benchmark, least_words):
+    for names, texts in _blocks(benchmark):
         leaks = add_columns(docs.select("doc_id", "text"), "leaks array<string>",
                             _search(prepare(names, texts, similarity, recall))).drop("text")
         found = leaks if found is None else found.unionByName(leaks)
@@ -248,11 +273,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
-                  recall: float = 0.99, least_words: int = 5) -> DataFrame:
+                  recall: float = 0.99) -> DataFrame:
     """The rows of ``docs`` that hold no passage of the benchmark, with their own columns only."""
     named = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c != "text"}
     kept = docs.withColumnsRenamed(named)
-    for names, texts in _blocks(benchmark, least_words):
+    for names, texts in _blocks(benchmark):
         kept = (add_columns(kept, "leaks array<string>",
                             _search(prepare(names, texts, similarity, recall)))
                 .where(F.size("leaks") == 0).drop("leaks"))

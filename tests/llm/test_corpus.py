@@ -185,6 +185,16 @@ def test_leaks_found_whole_and_changed(spark, folder, make_docs):
     assert find_leaks(make_docs(ODD_ROWS), benchmark.where("false")).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark, make_docs):
+    items = [("zh", "今天天气很好"), ("two", "Boiling point"), ("one", "Quito"), ("dots", "..."), ("long", "这是一个用来测试的很长的句子我们在这里把它写得足够长")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    texts = ["他说今天天气很好,我们走吧", "the boiling point of water", "Which city? quito", "mosquitoes ... boiling pointers", "今天天气不好",
+             "他说这是一个用来测验的很长的句子我们在这里把它写得足够长了", None, "Quitoquito, Quito."]
+    found = {(r["doc_id"], r["item_id"], r["start"], r["end"]) for r in find_leaks(make_docs(texts), benchmark).collect()}
+    assert found == {(0, "zh", 2, 8), (1, "two", 4, 17), (2, "one", 12, 17), (5, "long", 2, 28), (7, "one", 12, 17)}
+    assert {r["doc_id"] for r in without_leaks(make_docs(texts), benchmark).collect()} == {3, 4, 6}
+
+
 @pytest.mark.parametrize("share", [0.12, 0.19])
 def test_leaks_with_many_small_changes(spark, folder, make_docs, share):
     # Items with characters dropped, doubled or exchanged all over, made up for the test.
