@@ -7,6 +7,7 @@ from decimal import Decimal as D
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from meterwise.operators import components
 from meterwise.operators.components import connected_components
 from meterwise.operators.latest import dedupe_readings, readings_as_of
 from meterwise.operators.ranking import desc_rank
@@ -108,3 +109,15 @@ def test_connected_components_with_a_hot_key_and_a_long_chain(spark):
     df = spark.createDataFrame(edges, "node string, key string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == union_find(edges)
+
+
+def test_components_of_a_chain_take_few_rounds(spark, monkeypatch):
+    rounds, step = [], components._small_star
+    monkeypatch.setattr(components, "_small_star", lambda links: rounds.append(1) or step(links))
+    names = [f"n{i:04d}" for i in range(1001)]
+    random.Random(5).shuffle(names)
+    edges = [(name, f"k{i + side}") for i, name in enumerate(names) for side in (0, 1)]
+    df = spark.createDataFrame([*edges, (None, "k1"), ("alone", "own")], "node string, key string")
+    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    assert got == {"alone": "alone"} | dict.fromkeys(names, "n0000")
+    assert len(rounds) <= 12
