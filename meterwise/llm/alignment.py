@@ -76,7 +76,7 @@ class TokenBytes:
 
 @cache
 def _first_tokenizer(path: str) -> tuple[WordEncoder, TokenBytes]:
-    encoder = word_encoder(path)
+    encoder = word_encoder(path, literal=True)
     byte = {c: b for b, c in encoder.letters.items()}
     names = [encoder.tokenizer.id_to_token(i) for i in range(encoder.tokenizer.get_vocab_size())]
     return encoder, TokenBytes([bytes(byte[c] for c in name) for name in names])

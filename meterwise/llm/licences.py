@@ -49,11 +49,13 @@ TAG = "spdx license identifier"
 
 #: Obligations of licence families by the start of their identifier: 1 permissive,
 #: 2 changes to the licensed files stay open, 3 the whole work stays open.
-OBLIGATIONS = {"agpl": 3, "gpl": 3, "lgpl": 2, "mpl": 2, "epl": 2, "cddl": 2, "cc-by-sa": 3}
+OBLIGATIONS = {"agpl": 3, "gpl": 3, "cc-by-sa": 3, "lgpl": 2, "mpl": 2, "epl": 2, "cddl": 2,
+               "mit": 1, "apache": 1, "bsd": 1, "0bsd": 1, "isc": 1, "bsl": 1, "zlib": 1, "unlicense": 1, "cc0": 1,
+               "cc-by-1": 1, "cc-by-2": 1, "cc-by-3": 1, "cc-by-4": 1}
 
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b if ALNUM[b] else 0x20 for b in range(256))
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(rb"\s*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
+_TOKEN = re.compile(rb"[ \t\r\f\v]*([()]|[A-Za-z0-9][A-Za-z0-9.+:-]*)")
 
 
 def to_postfix(tokens: list[str]) -> list[str] | None:
@@ -93,37 +95,43 @@ def to_postfix(tokens: list[str]) -> list[str] | None:
     return out + waiting[::-1]
 
 
-def evaluate(postfix: list[str]) -> tuple[set[str], int]:
-    """The licences that an expression names, and its obligations (1 to 3, see above)."""
-    stack: list[tuple[set[str], int]] = []
+def evaluate(postfix: list[str]) -> tuple[set[str], int | None]:
+    """The licences that an expression names, and its obligations (1 to 3, see above).
+
+    The obligations are None if those of a licence are not known.
+    """
+    stack: list[tuple[set[str], int | None]] = []
     for token in postfix:
         if token in _PRECEDENCE:
             (right, hard), (left, soft) = stack.pop(), stack.pop()
             if token == "with":
-                stack.append((left, min(soft, 2)))
+                stack.append((left, soft and min(soft, 2)))
             else:
-                stack.append((left | right, (max if token == "and" else min)(soft, hard)))
+                left |= right
+                stack.append((left, soft and hard and (max if token == "and" else min)(soft, hard)))
         else:
             name = token.lower().rstrip("+")
-            family = next((f for f in OBLIGATIONS if name.startswith(f)), "")
-            stack.append(({name}, OBLIGATIONS.get(family, 1)))
+            stack.append(({name}, next((n for family, n in OBLIGATIONS.items() if name.startswith(family)), None)))
     return stack[-1]
 
 
 def read_expression(text: bytes, start: int) -> list[str] | None:
     """The longest well-formed licence expression on the line at ``start``, in postfix order."""
-    line = text[start:text.find(b"\n", start) if b"\n" in text[start:] else len(text)]
     tokens: list[str] = []
-    best, at = None, 0
-    while found := _TOKEN.match(line, at):
-        tokens.append(found[1].decode().rstrip(".:"))
-        at = found.end()
-        best = to_postfix(tokens) or best
-        last = tokens[-2].lower() if len(tokens) > 1 else "("
-        if tokens[-1] not in "()" and tokens[-1].lower() not in _PRECEDENCE and \
-                last not in (*_PRECEDENCE, "("):
-            break  # two names in a row: prose goes on after the expression
-    return best
+    whole, depth, operand_next = 0, 0, True
+    while found := _TOKEN.match(text, start):
+        token, start = found[1].decode().rstrip(".:"), found.end()
+        opens = token == "(" or not (token == ")" or token.lower() in _PRECEDENCE)
+        if opens != operand_next:
+            break  # such as two names in a row: prose goes on after the expression
+        tokens.append(token)
+        depth += (token == "(") - (token == ")")
+        operand_next = token == "(" or token.lower() in _PRECEDENCE
+        if depth < 0:
+            break
+        if not (operand_next or depth):
+            whole = len(tokens)
+    return to_postfix(tokens[:whole])
 
 
 @cache
@@ -150,7 +158,9 @@ def _scan(texts: Texts) -> dict[str, object]:
         hits = [(end, phrase) for end, phrase in automaton.iter(words.decode("latin-1"))]
         if not hits:
             continue
-        base = [(words.count(b" ", 0, end - len(p) - 1), NOTICES[p]) for end, p in hits if p in NOTICES]
+        gaps = np.flatnonzero(np.frombuffer(words, dtype=np.uint8) == 0x20)
+        starts = np.searchsorted(gaps, [end - len(p) - 1 for end, p in hits]).tolist()
+        base = [(at, NOTICES[p]) for at, (_, p) in zip(starts, hits, strict=True) if p in NOTICES]
         labels = {NOTICES.get(p) or FURTHER[p] for _, p in hits if p != TAG}
         expressions, obligations = [], []
         if any(p == TAG for _, p in hits):
@@ -165,7 +175,7 @@ def _scan(texts: Texts) -> dict[str, object]:
             out["first_word"][i], out["last_word"][i] = min(base)[0], max(base)[0]
         out["base_labels"][i] = ",".join(sorted({label for _, label in base}))
         out["labels"][i] = ",".join(sorted(labels))
-        out["obligations"][i] = max(obligations, default=None)
+        out["obligations"][i] = None if None in obligations else max(obligations, default=None)
         out["expressions"][i] = expressions
         # A tag that parses settles it; every separate notice halves the remaining doubt.
         out["score"][i] = 1.0 if expressions else 1.0 - 0.5 ** len(hits)
@@ -180,7 +190,7 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     one begins, else NULL); ``base_labels`` and ``labels`` (distinct, sorted, joined by commas;
     the latter also from :data:`FURTHER` phrases and tags); ``score`` (0: no sign of a licence,
     1: a valid tag); ``expressions`` (of valid tags, in postfix order) and ``obligations``
-    (the strictest of them, NULL without one).  A missing or empty text has no words and no
+    (the strictest of them; NULL without one, or if it names a licence whose obligations are not known).  A missing or empty text has no words and no
     labels; columns of ``docs`` with one of these names are replaced.
     """
     return add_columns(docs, "n_words bigint, n_base bigint, first_word bigint, last_word bigint, "

@@ -204,7 +204,7 @@ def _mark(revealing: np.ndarray):
         words = texts.runs(ALNUM)
         hashes = words.hashes(fold=True).view(np.int64)
         hit = np.flatnonzero(likely[_place(hashes)])
-        hit = hit[np.isin(hashes[hit], revealing)]
+        hit = hit[revealing[np.minimum(np.searchsorted(revealing, hashes[hit]), len(revealing) - 1)] == hashes[hit]]
         owner = words.owner()[hit]
         for doc in np.unique(owner).tolist():
             first, last = texts.bounds[doc], texts.bounds[doc + 1]
@@ -252,35 +252,36 @@ def scan_personal_data(docs: DataFrame, least_part: float = 0.9, least_texts: in
     return marked if with_text else marked.drop("text")
 
 
-def _parts(span: Column) -> Column:
-    """A span's text as a struct that sorts by start, then kind."""
-    part = F.split(span, ":")
-    kinds = F.array(*map(F.lit, KINDS))
-    return F.struct(part[1].cast("int").alias("start"), F.array_position(kinds, part[0]).alias("kind"),
-                    part[2].cast("int").alias("end"))
-
-
-def clean_text(text: Column, spans: Column) -> Column:
+def clean_text(text: str, spans: str) -> str:
     """``text`` with a stand-in for every span; overlapping spans give one, that of the first."""
-    labels = F.array(*map(F.lit, STAND_INS))
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    out, at = [], 0
+    for span in spans.split(","):
+        kind, start, end = span.split(":")
+        if int(start) >= at:
+            out += text[at:int(start)], STAND_INS[KINDS.index(kind)]
+        at = max(at, int(end))
+    return "".join([*out, text[at:]])
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]),
-                         F.element_at(labels, span["kind"].cast("int")))
-        return F.struct(F.when(span["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"),
-                        F.greatest(done["at"], span["end"]).alias("at"))
 
-    rest = F.aggregate(F.transform(F.split(spans, ","), _parts), begin, step, lambda end: F.concat(
-        end["out"], F.substring(text, end["at"] + 1, F.length(text))))
-    return F.when(spans == "", text).otherwise(rest)
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = batch.schema.names
+        for part, _ in slices(batch):
+            columns = part.columns
+            spans = columns[names.index("spans")]
+            hit = pc.greater(pc.binary_length(spans), 0)
+            cleaned = [clean_text(t, s) for t, s in zip(*(c.filter(hit).to_pylist() for c in (
+                columns[names.index("text")], spans)), strict=True)]
+            columns[names.index("text")] = pc.replace_with_mask(
+                columns[names.index("text")], hit, pa.array(cleaned, type=columns[names.index("text")].type))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and revealing terms in ``text`` replaced; other columns as they are."""
     named = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c != "text"}
     found = scan_personal_data(docs.withColumnsRenamed(named))
-    return found.withColumn("text", clean_text(F.col("text"), F.col("spans"))).select(
+    return found.mapInArrow(_clean, found.schema).select(
         *[F.col(named.get(c, c)).alias(c) for c in docs.columns])
 
 

@@ -50,14 +50,23 @@ def byte_characters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Encodes many texts at once; keeps the ids of up to ``max_words`` words in memory."""
+    """Encodes many texts at once; keeps the ids of up to ``max_words`` words in memory.
 
-    def __init__(self, path: str, max_words: int = 3_000_000):
+    The strings of special tokens in a text get their own ids, as the library gives them by default, unless
+    ``literal`` makes them plain text.
+    """
+
+    #: Strings that are looked for in whole texts before these are cut into words.
+    special: tuple[bytes, ...] = ()
+
+    def __init__(self, path: str, max_words: int = 3_000_000, literal: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        if not literal:
+            self.special = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values())
         #: Whether case and a word's leading space make no difference to the tokenizer.
         self.folds = self.ids_of("Word") == self.ids_of("word")
         self.drops_space = self.ids_of(" word") == self.ids_of("word")
@@ -108,6 +117,20 @@ class WordEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each document's ids begin and end."""
+        ids, bounds = self._encode_by_word(texts)
+        data = texts.data.tobytes() if self.special else b""
+        if not any(s in data for s in self.special):
+            return ids, bounds
+        parts = np.split(ids, bounds[1:-1])
+        for doc in range(texts.count):
+            text = texts.text(doc)
+            if any(s in text for s in self.special):
+                self.tokenizer.encode_special_tokens = False
+                parts[doc] = np.array(self.ids_of(text.decode()), dtype=np.uint32)
+                self.tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+
+    def _encode_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         runs = self.pieces(texts)
         code, words = pd.factorize(runs.hashes(fold=self.folds))
         at = self._look_up(texts, runs, code, words)
@@ -168,6 +191,6 @@ class WordEncoder:
 
 
 @cache
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, literal: bool = False) -> WordEncoder:
     """The encoder of a tokenizer file; a worker process keeps it, with its words, between tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, literal=literal)

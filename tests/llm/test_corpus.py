@@ -16,14 +16,14 @@ from meterwise.llm.sharding import document_shards, shard_documents
 from meterwise.llm.toxicity import document_toxicity, score_toxicity, segments
 from tests.llm.conftest import read
 
-ODD_ROWS = [(1, None), (2, ""), (3, " \n "), (4, "a"), (None, "lost"), (5, "same"), (5, "same"), (6, "é" * 5000)]
+ODD_ROWS = [(1, None), (2, ""), (3, " \n "), (4, "a"), (None, "lost"), (5, "same"), (5, "same"), (6, "é" * 5000),
+            (7, "the end<|endoftext|> Next")]
 
 
 def library_ids(tokenizers, name, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(f"{tokenizers}/{name}")
-    tokenizer.encode_special_tokens = True
     return [[*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -250,7 +250,7 @@ def test_chains_and_odd_rows(make_docs):
     assert got == plain_groups([(i, t or "") for i, t in enumerate(texts)])
     kept = near.one_of_each(make_docs([*ODD_ROWS, (9, "same"), (None, "same")]))
     assert kept.columns == make_docs([]).columns
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 0, 1, 2, 3, 4, 5, 6]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 0, 1, 2, 3, 4, 5, 6, 7]
     assert near.near_duplicates(make_docs([])).count() == 0
 
 
