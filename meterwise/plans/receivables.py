@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions.columns import is_open, parse_bound
+from meterwise.functions.columns import canonical_status, is_open, parse_bound
+from meterwise.operators.broadcast import bounded_broadcast
 from meterwise.plans import params
 from meterwise.sources.tables import Tables
 
@@ -56,6 +57,24 @@ def defaulters_total(t: Tables, start, end) -> DataFrame:
                     .alias("total"))
 
 
+def outstanding_bills(t: Tables) -> DataFrame:
+    """Every open bill with its customer, utility and remaining balance, for cashiers to take payments from.
+
+    Columns that an unknown customer, meter or utility would fill are NULL.
+    """
+    utility = bounded_broadcast(t.utility.select("utility_id", F.col("utility_name").alias("utility")))
+    meters = t.meter.select("meter_id", "utility_id").join(utility, "utility_id", "left")
+    return (t.bill.where(is_open(canonical_status("status")))
+            .join(t.account.select("customer_id", "customer_name", "phone"), "customer_id", "left")
+            .join(meters, "meter_id", "left")
+            .select("bill_id", "customer_id", "customer_name", "phone", "meter_id", "utility", "bill_date",
+                    "amount_due", "status"))
+
+
+def outstanding_bills_job(spark: SparkSession, root: str) -> DataFrame:
+    return outstanding_bills(Tables(spark, root))
+
+
 def customer_summary(t: Tables) -> DataFrame:
     """One line per customer: meters owned, open bills, amount due, last payment.
 
@@ -194,3 +213,10 @@ FROM aged g JOIN account a ON a.customer_id = g.customer_id
 GROUP BY a.customer_id, a.customer_name, a.customer_type
 ORDER BY total_due DESC, a.customer_id
 """
+
+OUTSTANDING_BILLS_SQL = "WITH " + OPEN_BILLS_SQL + """
+SELECT b.bill_id, b.customer_id, a.customer_name, a.phone, b.meter_id, u.utility_name AS utility, b.bill_date,
+       b.amount_due, b.status
+FROM open_bill b LEFT JOIN account a ON b.customer_id = a.customer_id
+LEFT JOIN meter m ON b.meter_id = m.meter_id LEFT JOIN utility_type u ON m.utility_id = u.utility_id
+"""

@@ -81,6 +81,9 @@ CASES = {
     "account_statement": (statements.account_statement_job, statements.ACCOUNT_STATEMENT_SQL, True),
     "duplicate_customers": (identity.duplicate_customers_job, identity.DUPLICATE_CUSTOMERS_SQL, False),
     "merge_customers": (identity.merge_customers_job, identity.MERGE_CUSTOMERS_SQL, False),
+    "collection_rate": (collections.collection_rate_job, collections.COLLECTION_RATE_SQL, False),
+    "reconcile_balances": (collections.reconcile_balances_job, collections.RECONCILE_BALANCES_SQL, False),
+    "outstanding_bills": (receivables.outstanding_bills_job, receivables.OUTSTANDING_BILLS_SQL, False),
     "billing_run": (billing.billing_run_job, billing.BILLING_RUN_SQL, False),
 }
 

@@ -7,7 +7,9 @@ import pytest
 
 from meterwise.operators.sequence import SLICE_DAYS
 from meterwise.plans import closing, edit_history, edits, identity, statements
+from meterwise.plans.collections import collection_rate, reconcile_balances
 from meterwise.plans.reconciliation import billed_vs_metered
+from meterwise.plans.tariff_preview import tariff_impact
 from meterwise.sources.schemas import SCHEMAS
 from meterwise.sources.store import Warehouse, new_folder
 from meterwise.sources.tables import frame_tables
@@ -105,3 +107,33 @@ def test_statement_balances_across_slices(spark):
     got = [(r["entry_id"], r["amount"], r["balance"]) for r in statements.account_statement(Warehouse(spark, base)).collect()]
     assert got == [("B1", D(100), D(100)), ("A2", D(-80), D(20)), ("B2", D(50), D(70)), ("B4", None, D(70)),
                    ("A1", D(-30), D(40)), ("B3", None, D(40))]
+
+
+def test_bills_are_priced_one_by_one_under_both_tariffs(spark):
+    band = [("T1", "U01", "a", D("8.50"), D(0), D(30)), ("T2", "U01", "b", D("10.00"), D(30), D(0)), ("T3", "U02", "c", D(1), D(0), None)]
+    new = [(i, u, n, r + 1, lo, hi) for i, u, n, r, lo, hi in band]
+    day = T("2025-01-01 00:00:00")
+    bills = [("C", "M1", D(40)), ("C", "M1", D(0)), ("C", "M1", None), ("C", "M1", D(-1)), ("C", "M2", D("0.5")),
+             ("C", "M2", D("0.25")), ("D", "M3", D(1)), ("D", "MX", D(1))]
+    frames = {"meter": [(f"M{i}", "C", f"U0{i}", "Active", None, day) for i in (1, 2, 3)], "tariff_band": band,
+              "bill": [(f"B{i}", c, m, day, q, D(0), "Paid") for i, (c, m, q) in enumerate(bills)]}
+    t = frame_tables(spark, {k: spark.createDataFrame(v, SCHEMAS[k]) for k, v in frames.items()})
+    got = sorted(rows(tariff_impact(t, spark.createDataFrame(new, SCHEMAS["tariff_band"]))))
+    assert got == [("C", "U01", 2, D(355), D(395), D(40)), ("C", "U02", 2, D("0.75"), D("1.50"), D("0.75"))]
+
+
+def test_collected_share_and_wrong_balances(spark):
+    day, later = T("2025-01-31 23:00:00"), T("2025-03-01 00:00:00")
+    # Billed, stored balance, payments.
+    cases = [(D(100), D(20), [30, 80]), (D(50), D(50), []), (D(0), D(0), []), (None, D(7), [7]), (D(10), None, [4])]
+    frames = {"utility_type": [("U01", "Water", "m3")], "meter": [("M", "C", "U01", "Active", None, day)],
+              "bill": [(f"B{i}", "C", "M", day, D(1), due, "Paid") for i, (_, due, _) in enumerate(cases)]
+              + [("B9", "C", "M", later, D(1), D(0), "Paid"), ("BX", "C", "MX", day, D(1), D(5), "Paid")],
+              "bill_charge": [(f"B{i}", billed) for i, (billed, _, _) in enumerate(cases)] + [("B9", D(0)), ("BX", D(5))],
+              "payment": [(f"P{i}{k}", f"B{i}", later, D(a), None, "U") for i, c in enumerate(cases) for k, a in enumerate(c[2])]}
+    t = frame_tables(spark, {k: spark.createDataFrame(v, SCHEMAS[k]) for k, v in frames.items()})
+    got = sorted(rows(collection_rate(t)))
+    assert got == [("Water", dt.date(2025, 1, 1), 4, D(160), D(114), pytest.approx(114 / 160)),
+                   ("Water", dt.date(2025, 3, 1), 1, D(0), D(0), None)]
+    assert sorted((r["bill_id"], r["expected"], r["difference"]) for r in reconcile_balances(t).collect()) == [
+        ("B0", D(0), D(20)), ("B4", D(6), None)]
