@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.ordering import stored
@@ -236,10 +237,10 @@ def _mark(revealing: np.ndarray):
 
 
 def scan_personal_data(docs: DataFrame, least_part: float = 0.9, least_texts: int = 3,
-                       with_text: bool = True) -> DataFrame:
+                       with_text: bool = True, replaced: bool = False) -> DataFrame:
     """``docs`` with the columns of :func:`find_entities`, and revealing terms among the ``spans``.
 
-    The result has ``text`` only if asked for.  Missing and empty texts have no spans;
+    The result has ``text`` only if asked for, with stand-ins for the spans if ``replaced``.  Missing and empty texts have no spans;
     columns of ``docs`` with one of the new names are replaced.
     """
     found = stored(find_entities(docs), "entities")
@@ -248,7 +249,12 @@ def scan_personal_data(docs: DataFrame, least_part: float = 0.9, least_texts: in
     passes = -(-revealing.count() // _TERMS)
     for k in range(passes):
         some = revealing.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == k).toPandas()["term"]
-        marked = marked.mapInArrow(_mark(np.sort(some.to_numpy(np.int64))), marked.schema)
+        mark = _mark(np.sort(some.to_numpy(np.int64)))
+        # The last pass also cleans the text: one Python process per task instead of two.
+        last = replaced and k == passes - 1
+        marked = marked.mapInArrow(partial(_mark_and_clean, mark) if last else mark, marked.schema)
+    if replaced and not passes:
+        marked = marked.mapInArrow(_clean, marked.schema)
     return marked if with_text else marked.drop("text")
 
 
@@ -277,11 +283,14 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
+def _mark_and_clean(mark, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _clean(mark(batches))
+
+
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and revealing terms in ``text`` replaced; other columns as they are."""
     named = {c: f"_own_{i}" for i, c in enumerate(docs.columns) if c != "text"}
-    found = scan_personal_data(docs.withColumnsRenamed(named))
-    return found.mapInArrow(_clean, found.schema).select(
+    return scan_personal_data(docs.withColumnsRenamed(named), replaced=True).select(
         *[F.col(named.get(c, c)).alias(c) for c in docs.columns])
 
 
