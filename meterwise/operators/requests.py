@@ -28,15 +28,3 @@ def resolve_copies(batch: DataFrame, fields: list[str], key: str = "request_id",
     conflicts = (grouped.where(~F.col("_lo").eqNullSafe(F.col("_hi")))
                  .select(key, F.lit("conflicting copies").alias("reason")))
     return requests, conflicts
-
-
-def resolve_earliest(batch: DataFrame, fields: list[str], key: str = "request_id",
-                     time: str = "received_at") -> tuple[DataFrame, DataFrame]:
-    """Like :func:`resolve_copies`, but only copies at the earliest arrival decide.
-
-    Later copies are dropped; copies disagreeing at the earliest time conflict.
-    The earliest time per request is a partially aggregated minimum joined
-    back on (key, time), so many copies of one request never meet in one task.
-    """
-    first = batch.groupBy(key).agg(F.min(time).alias(time))
-    return resolve_copies(batch.join(first, [key, time], "left_semi"), fields, key, time)

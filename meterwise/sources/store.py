@@ -7,6 +7,8 @@ A :class:`Warehouse` pairs a read-only ``base`` folder (the stored tables, one
   written with overwrite of its own partition only, so retrying a batch after
   a stop replaces its partial output instead of adding it twice;
 * rejected rows go to ``target/t.rejected/batch=<id>`` with a reason;
+* rows that a stream takes back are listed by key in ``target/t.withdrawn/batch=<id>``;
+  reads leave them out;
 * a replaced table (a new snapshot) goes to a new folder
   ``target/t.snapshot/<id>``; a snapshot being read is never overwritten.
 
@@ -35,6 +37,13 @@ from meterwise.sources.tables import Tables, table_path
 #: appended tables partitioned by month: table -> (date column, month column)
 MONTHLY_APPENDS = {"meter_reading": ("reading_date", "reading_month")}
 
+#: Append and reject batches of streams are named after their epoch.
+EPOCH = "epoch-"
+
+#: the keys of the tables that streams append to
+TABLE_KEYS = {"payment": ["payment_id"], "account": ["customer_id"],
+              "meter_reading": ["meter_id", "reading_date"]}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
@@ -124,10 +133,10 @@ class Warehouse:
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def appended(self, name: str, exclude_batch: str | None = None,
-                 keep_month: bool = False, held: list[str] | None = None,
+                 keep_partitions: bool = False, held: list[str] | None = None,
                  prefix: str = "") -> DataFrame | None:
         """Appended rows (without one batch, and without those ``held`` by a snapshot), of
-        batches whose ids start with ``prefix``; ``keep_month`` keeps the month partition."""
+        batches whose ids start with ``prefix``; ``keep_partitions`` keeps ``batch`` and the month."""
         path = self.appended_path(name)
         if not path_exists(self.spark, path):
             return None
@@ -142,7 +151,8 @@ class Warehouse:
             rows = rows.where(~F.col("batch").isin(held))
         if prefix:
             rows = rows.where(F.col("batch").startswith(prefix))
-        extra = [MONTHLY_APPENDS[name][1]] if keep_month and name in MONTHLY_APPENDS else []
+        rows = self._without_withdrawn(name, rows, exclude_batch)
+        extra = ["batch", MONTHLY_APPENDS[name][1]] if keep_partitions else []
         return rows.select(*columns(name), *extra)
 
     def batch_rows(self, name: str, batch_id: str) -> DataFrame:
@@ -192,6 +202,43 @@ class Warehouse:
         """Store rejected rows of ``name`` (with their ``reason``) for batch ``batch_id``."""
         rows.write.mode("overwrite").parquet(f"{self.rejected_path(name)}/batch={batch_id}")
 
+    def withdraw(self, name: str, rows: DataFrame, batch_id: str) -> None:
+        """Take back the rows with the keys of ``rows`` that earlier epochs of a stream appended."""
+        keys = rows.select(*TABLE_KEYS[name]).distinct()
+        if not keys.isEmpty():
+            keys.write.mode("overwrite").parquet(f"{self.target}/{name}.withdrawn/batch={batch_id}")
+
+    def _without_withdrawn(self, name: str, rows: DataFrame, exclude_batch: str | None) -> DataFrame:
+        path = f"{self.target}/{name}.withdrawn"
+        if not path_exists(self.spark, path):
+            return rows
+        keys = TABLE_KEYS[name]
+        gone = (self.spark.read.option("basePath", path).parquet(path)
+                .select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("batch").alias("_batch")))
+        if exclude_batch is not None:
+            gone = gone.where(F.col("_batch") != F.lit(exclude_batch))
+        taken_back = F.col("batch").startswith(EPOCH) & (F.col("batch") < F.col("_batch"))
+        for k in keys:
+            taken_back = taken_back & (F.col(k) == F.col(f"_{k}"))
+        return rows.join(gone, taken_back, "left_anti")
+
+    def list_keys(self, name: str) -> str:
+        """A folder with the keys of all rows of ``name`` that no stream has appended.
+
+        Each stored table and batch is listed once; a later call adds only newer batches.
+        """
+        folder = f"{self.target}/{name}.keys"
+        parts = {"stored": self.base_rows(name)}
+        for batch in self._appended_batches(name):
+            if not batch.startswith(EPOCH):
+                parts[f"batch={batch}"] = self.batch_rows(name, batch)
+        for part, rows in parts.items():
+            if not path_exists(self.spark, f"{folder}/{part}/_SUCCESS"):
+                rows = self.spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows
+                keys = rows.select(*TABLE_KEYS[name]).dropna()
+                keys.write.mode("overwrite").parquet(f"{folder}/{part}")
+        return folder
+
     def rejected(self, name: str) -> DataFrame | None:
         path = self.rejected_path(name)
         if not path_exists(self.spark, path):

@@ -4,6 +4,6 @@ Every writer here runs inside ``foreachBatch`` and writes the micro-batch as
 its own partition, named after the epoch, with overwrite of that partition
 only.  When a query restarts, Spark replays the last unfinished epoch with the
 same id and the same rows, so the rewrite replaces a partial write instead of
-adding it twice.  State that decides later rows (stored keys, rejected
-requests) is the stored tables themselves, read without the current epoch.
+adding it twice.  What decides later rows is kept in Spark's stream state for
+form posts, and for readings in the stored months that a micro-batch touches.
 """

@@ -1,10 +1,9 @@
 """Post payment form submissions continuously and keep bill balances settled.
 
-Each epoch records its new requests as the batch job does (the earliest copy
-of a request_id decides; requests decided by an earlier epoch are dropped, and
-payments stored before the stream began are rejected with a reason).  No epoch
-touches the bill table: current balances are the stored bills, as batch jobs have
-left them, less what the stream has accepted for each bill.
+Requests are decided as the batch job does, except that the earliest copy of a
+request_id decides; payments stored by other jobs are rejected with a reason.
+No micro-batch touches the bill table: current balances are the stored bills,
+as batch jobs have left them, less what the stream has accepted for each bill.
 """
 
 from __future__ import annotations
@@ -13,12 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterwise.functions.columns import sha256_id
-from meterwise.operators.requests import resolve_earliest
-from meterwise.plans.ingest import record_payments_batch
+from meterwise.plans.ingest import PAYMENT_FIELDS, record_payments_batch
 from meterwise.plans.settlement import SETTLED_COLUMNS, settle_bills
-from meterwise.sources.store import Warehouse
-from meterwise.streaming.registrations import EPOCH, undecided
+from meterwise.sources.store import EPOCH, Warehouse
+from meterwise.streaming.requests import start_intake
 
 
 def current_bills(wh: Warehouse) -> DataFrame:
@@ -29,21 +26,9 @@ def current_bills(wh: Warehouse) -> DataFrame:
     return settle_bills(wh.read("bill"), streamed).select(*SETTLED_COLUMNS)
 
 
-def post_batch(wh: Warehouse, batch: DataFrame, epoch: int, user_id: str) -> None:
-    batch_id = f"{EPOCH}{epoch:012d}"
-    posts = batch.withColumn("payment_id", sha256_id("PAY-", "request_id"))
-    fresh = undecided(wh, "payment", "payment_id", posts, batch_id).drop("payment_id")
-    accepted, rejected = record_payments_batch(
-        wh.read("payment", exclude_batch=batch_id), fresh, user_id,
-        resolve=lambda b, f: resolve_earliest(b, f))
-    wh.quarantine("payment", rejected, batch_id)
-    wh.append("payment", accepted, batch_id)
-
-
 def start_payment_stream(wh: Warehouse, posts: DataFrame, checkpoint: str, user_id: str,
                          available_now: bool = True) -> StreamingQuery:
-    writer = (posts.writeStream
-              .foreachBatch(lambda df, epoch: post_batch(wh, df, epoch, user_id))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    def accept(stored: DataFrame, requests: DataFrame, resolve) -> tuple[DataFrame, DataFrame]:
+        return record_payments_batch(stored, requests, user_id, resolve)
+
+    return start_intake(wh, "payment", "PAY-", posts, PAYMENT_FIELDS, accept, checkpoint, available_now)

@@ -3,7 +3,8 @@
 Rows arrive in received_at order.  For each (meter_id, reading_date) the
 earliest-received non-NULL row decides the value: later rows with the same
 value are dropped, later rows with another value are rejected as the key
-already exists, and a key whose earliest rows disagree is rejected entirely.
+already exists, and a key whose earliest rows disagree is rejected entirely,
+also if they come in different micro-batches: the stored row is then withdrawn.
 NULL values are rejected.  There is no watermark: a reading of any age is
 stored when it first arrives.
 """
@@ -17,13 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from meterwise.operators.broadcast import bounded_broadcast
 from meterwise.operators.keys import stored_matches
 from meterwise.sources.schemas import SCHEMAS, columns
-from meterwise.sources.store import Warehouse, path_exists
+from meterwise.sources.store import EPOCH, Warehouse, path_exists
 
 KEY = ["meter_id", "reading_date"]
 
 
 def stored_for_batch(wh: Warehouse, batch: DataFrame, exclude_batch: str) -> DataFrame:
-    """Stored readings whose (meter, time) occurs in ``batch``.
+    """Stored readings whose (meter, time) occurs in ``batch``, and whether a stream stored them.
 
     Appended readings are partitioned by month and joined on the month too, so
     dynamic partition pruning limits the scan to the months the batch touches;
@@ -32,15 +33,18 @@ def stored_for_batch(wh: Warehouse, batch: DataFrame, exclude_batch: str) -> Dat
     keys = (batch.select(*KEY).distinct()
             .withColumn("reading_month", F.trunc("reading_date", "MM")))
     found = []
-    appended = wh.appended("meter_reading", exclude_batch, keep_month=True)
+    appended = wh.appended("meter_reading", exclude_batch, keep_partitions=True)
     if appended is not None:
         found.append(appended.join(bounded_broadcast(keys), [*KEY, "reading_month"],
-                                   "left_semi").drop("reading_month"))
+                                   "left_semi")
+                     .withColumn("streamed", F.col("batch").startswith(EPOCH))
+                     .drop("reading_month", "batch"))
     base = wh.base_rows("meter_reading")
     if base is not None:
-        found.append(base.join(stored_matches(base, batch, KEY), KEY, "left_semi"))
+        found.append(base.join(stored_matches(base, batch, KEY), KEY, "left_semi")
+                     .withColumn("streamed", F.lit(False)))
     if not found:
-        return wh.spark.createDataFrame([], SCHEMAS["meter_reading"])
+        return wh.spark.createDataFrame([], SCHEMAS["meter_reading"] + ", streamed boolean")
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
@@ -51,7 +55,7 @@ def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
                   batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted, rejected rows, newly rejected keys) for one micro-batch.
 
-    ``stored`` may be the whole reading table or just its rows for the batch's keys.
+    ``stored`` has the stored rows for the batch's keys, with ``streamed``.
     """
     rows = batch.select(*columns("meter_reading"))
     nulls = rows.where(F.col("reading_value").isNull()).withColumn(
@@ -62,11 +66,14 @@ def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
              .groupBy(*KEY).agg(F.min("reading_value").alias("_lo"),
                                 F.max("reading_value").alias("_hi"),
                                 F.min("received_at").alias("received_at")))
-    stored = stored.join(stored_matches(stored, values, KEY), KEY, "left_semi")
     old_keys = stored.select(*KEY).unionByName(rejected_keys.select(*KEY))
-    # Keys decided by earlier batches are judged against their stored value instead.
+    # Keys decided by earlier batches are judged against their stored value instead.  A value that the
+    # stream stored is withdrawn when another one was received at the same time.
+    tied = (values.join(stored.where("streamed").select(*KEY, "received_at", F.col("reading_value").alias("_kept")),
+                        [*KEY, "received_at"])
+            .where(F.col("_kept") != F.col("reading_value")).select(*KEY).distinct())
     conflicted = (first.where(F.col("_lo") != F.col("_hi")).select(*KEY)
-                  .join(old_keys, KEY, "left_anti"))
+                  .join(old_keys, KEY, "left_anti").unionByName(tied))
     decided = first.where(F.col("_lo") == F.col("_hi")).select(
         *KEY, F.col("_lo").alias("reading_value"), "received_at")
     accepted = decided.join(old_keys, KEY, "left_anti")
@@ -96,6 +103,7 @@ def store_reading_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
                 .where(F.col("batch") != batch_id).select(*KEY))
     accepted, rejected, conflicted = reading_batch(stored, gone, batch)
     conflicted.write.mode("overwrite").parquet(f"{conflicts_path}/batch={batch_id}")
+    wh.withdraw("meter_reading", stored.join(conflicted, KEY, "left_semi"), batch_id)
     wh.quarantine("meter_reading", rejected, batch_id)
     wh.append("meter_reading", accepted, batch_id)
     batch.unpersist()

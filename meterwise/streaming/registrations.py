@@ -2,54 +2,21 @@
 
 Among copies of one request_id the earliest-received copy alone decides;
 copies disagreeing at that time are rejected, and later copies are dropped,
-whether the request was accepted or rejected.
+whether the request was accepted or rejected and however the copies are
+spread over micro-batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterwise.functions.columns import sha256_id
-from meterwise.operators.keys import stored_matches
-from meterwise.operators.requests import resolve_earliest
 from meterwise.plans.ingest import ACCOUNT_FIELDS, register_customers_batch
 from meterwise.sources.store import Warehouse
-
-
-#: Append and reject batches of streams are named after their epoch.
-EPOCH = "epoch-"
-
-
-def undecided(wh: Warehouse, table: str, key: str, posts: DataFrame, batch_id: str) -> DataFrame:
-    """``posts`` without the requests that earlier epochs of the stream accepted or rejected."""
-    accepted = wh.appended(table, exclude_batch=batch_id, prefix=EPOCH)
-    if accepted is not None:
-        posts = posts.join(stored_matches(accepted, posts, [key]), key, "left_anti")
-    rejected = wh.rejected(table)
-    if rejected is not None:
-        earlier = F.col("batch").startswith(EPOCH) & (F.col("batch") != batch_id)
-        posts = posts.join(rejected.where(earlier).select("request_id"), "request_id", "left_anti")
-    return posts
-
-
-def register_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
-    batch_id = f"{EPOCH}{epoch:012d}"
-    posts = batch.withColumn("customer_id", sha256_id("CUST-", "request_id"))
-    fresh = undecided(wh, "account", "customer_id", posts, batch_id).drop("customer_id")
-    accepted, rejected = register_customers_batch(
-        wh.read("account", exclude_batch=batch_id), fresh, resolve=lambda b, f: resolve_earliest(b, f))
-    wh.quarantine("account", rejected, batch_id)
-    wh.append("account", accepted, batch_id)
+from meterwise.streaming.requests import start_intake
 
 
 def start_registration_stream(wh: Warehouse, posts: DataFrame, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    writer = (posts.writeStream.foreachBatch(lambda df, epoch: register_batch(wh, df, epoch))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-__all__ = ["ACCOUNT_FIELDS", "start_registration_stream", "register_batch"]
+    return start_intake(wh, "account", "CUST-", posts, ACCOUNT_FIELDS, register_customers_batch,
+                        checkpoint, available_now)

@@ -75,6 +75,36 @@ def test_streamed_payments_are_subtracted_once_and_stored_ones_get_a_reason(spar
     assert [(r["request_id"], r["reason"]) for r in wh.rejected("payment").collect()] == [(-1, "payment exists")]
 
 
+def test_copies_spread_over_micro_batches_are_decided_as_in_one(spark):
+    """Made-up posts: request 1 is disputed at its earliest time, 2 only later, 3 is sent again unchanged."""
+    early, late = T("2025-03-01 08:00:00"), T("2025-03-02 08:00:00")
+
+    def post(i, amount, at):
+        return (i, "B1", amount, "Cash", at)
+    posts = [post(1, "5", early), post(2, "7", early), post(3, "9", early), post(1, "6", early),
+             post(2, "8", late), post(3, "9", late), post(4, "x", late), post(4, "x", late)]
+    results = []
+    for parts in ([posts], [posts[:3], posts[3:]]):
+        wh = Warehouse(spark, new_folder(spark, "empty"))
+        run_in_two_parts(spark, "payment_request", [*parts, [post(3, "9", late)]],
+                         lambda feed, ckpt: start_payment_stream(wh, feed, ckpt, "U-1"))
+        stored = sorted((r["payment_amount"], r["payment_date"]) for r in wh.read("payment").collect())
+        results.append((stored, sorted(tuple(r)[:2] for r in wh.rejected("payment").collect())))
+    assert results[0] == ([(D("7.00"), early), (D("9.00"), early)],
+                          [(1, "conflicting copies"), (4, "amount is not a number")])
+    assert results[1] == results[0]
+
+
+def test_a_reading_disputed_in_a_later_micro_batch_is_withdrawn(spark):
+    d, at = T("2025-01-01 00:00:00"), T("2025-01-01 01:00:00")
+    wh = Warehouse(spark, new_folder(spark, "empty"))
+    run_in_two_parts(spark, "meter_reading",
+                     [[("M1", d, D("5"), at), ("M2", d, D("1"), at)], [("M1", d, D("6"), at)],
+                      [("M1", d, D("5"), at + dt.timedelta(days=1))]],
+                     lambda feed, ckpt: start_reading_stream(wh, feed, ckpt))
+    assert [r["meter_id"] for r in wh.read("meter_reading").collect()] == ["M2"]
+
+
 def test_revenue_stream_matches_batch_over_all_days(spark):
     frames = golden_frames(spark)
     t = frame_tables(spark, frames)
