@@ -69,3 +69,26 @@ def with_running_total(df: DataFrame, key: str, time: str, tie: str, value: str,
     return (sliced.withColumn("_within", F.sum(money).over(in_chunk)).join(offsets, [key, "_chunk"])
             .withColumn(total, (F.col("_within") + F.col("_before")).cast("decimal(28,2)"))
             .drop("_chunk", "_within", "_before"))
+
+
+def with_carried(df: DataFrame, key: str, time: str, tie: str, value: Column, carried: str, how: str = "last",
+                 up_to: int = 0, slice_days: int = SLICE_DAYS) -> DataFrame:
+    """Add ``carried``: the ``"last"`` or ``"max"`` known ``value`` among ``key``'s rows so far.
+
+    Rows go by ``time``, then ``tie``; ``up_to`` is 0 to include the row itself and -1 to leave it out.
+    Each slice is scanned by itself and takes over what a table with one row per (key, slice) says of
+    the earlier ones.
+    """
+    def pick(column: Column | str) -> Column:
+        return F.max(column) if how == "max" else F.last(column, ignorenulls=True)
+
+    sliced = df.withColumn("_value", value).withColumn("_chunk", time_slice(time, slice_days))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(time, tie).rowsBetween(Window.unboundedPreceding, up_to)
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("_value").isNotNull(), F.struct(time, tie))
+    per_chunk = sliced.groupBy(key, "_chunk").agg(
+        (F.max("_value") if how == "max" else F.max_by("_value", known)).alias("_end"))
+    earlier = per_chunk.select(key, "_chunk", pick("_end").over(before).alias("_before"))
+    joined = sliced.withColumn("_within", pick("_value").over(in_chunk)).join(earlier, [key, "_chunk"])
+    found = F.greatest("_within", "_before") if how == "max" else F.coalesce("_within", "_before")
+    return joined.withColumn(carried, found).drop("_value", "_chunk", "_within", "_before")

@@ -12,17 +12,21 @@ from meterwise.sources.tables import Tables
 PARTS = 16
 
 
-def measured_spans(readings: DataFrame) -> DataFrame:
-    """Per meter with at least two reading dates: the first and the last, and the usage between them.
+def register_ends(readings: DataFrame) -> DataFrame:
+    """The ``first`` and the ``last`` reading of each meter; ``first.value`` is negated.
 
     Re-sent readings count with the value that arrived last (ties: the largest).  Both ends come from one pass
     that keeps a candidate per meter in each task.
     """
     age = F.expr("-timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
-    ends = readings.where("reading_value IS NOT NULL").groupBy("meter_id").agg(
+    return readings.where("reading_value IS NOT NULL").groupBy("meter_id").agg(
         F.min(F.struct("reading_date", age.alias("age"), (-F.col("reading_value")).alias("value"))).alias("first"),
         F.max(F.struct("reading_date", "received_at", "reading_value")).alias("last"))
-    return ends.where("first.reading_date < last.reading_date").select(
+
+
+def measured_spans(readings: DataFrame) -> DataFrame:
+    """Per meter with at least two reading dates: the first and the last, and the usage between them."""
+    return register_ends(readings).where("first.reading_date < last.reading_date").select(
         "meter_id", F.col("first.reading_date").alias("first_read"), F.col("last.reading_date").alias("last_read"),
         (F.col("last.reading_value") + F.col("first.value")).cast("decimal(13,2)").alias("metered"))
 

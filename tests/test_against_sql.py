@@ -2,10 +2,10 @@
 
 import pytest
 
-from meterwise.plans import (allocation, audit, billing, closing, collections, directory,
+from meterwise.plans import (allocation, audit, billing, closing, collections, demand, directory,
                              edit_history, edits, identity, ingest, loading, meter_history,
-                             readings, receivables, reconciliation, reports, revenue, settlement,
-                             statements, usage)
+                             ownership, readings, rebilling, receivables, reconciliation,
+                             reminders, reports, revenue, settlement, statements, usage)
 from tests.oracle import compare, duck
 
 # (job, reference SQL, whether row order is part of the result)
@@ -84,6 +84,11 @@ CASES = {
     "collection_rate": (collections.collection_rate_job, collections.COLLECTION_RATE_SQL, False),
     "reconcile_balances": (collections.reconcile_balances_job, collections.RECONCILE_BALANCES_SQL, False),
     "outstanding_bills": (receivables.outstanding_bills_job, receivables.OUTSTANDING_BILLS_SQL, False),
+    "daily_demand": (demand.daily_demand_job, demand.DAILY_DEMAND_SQL, False),
+    "usage_by_owner": (ownership.usage_by_owner_job, ownership.USAGE_BY_OWNER_SQL, False),
+    "rebill_late_readings": (rebilling.rebill_late_readings_job,
+                             rebilling.REBILL_LATE_READINGS_SQL, False),
+    "overdue_reminders": (reminders.overdue_reminders_job, reminders.OVERDUE_REMINDERS_SQL, False),
     "billing_run": (billing.billing_run_job, billing.BILLING_RUN_SQL, False),
 }
 
