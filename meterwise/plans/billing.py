@@ -34,9 +34,13 @@ from meterwise.sources.store import Warehouse, shared_root
 
 
 def period_bill_id(start, end) -> F.Column:
-    """'BIL-<meter_id>-<start yyyymmdd>-<end yyyymmdd>': unique per meter and period."""
+    """'BIL-<meter_id>-<start yyyymmdd>-<end yyyymmdd>': unique per meter and period.
+
+    A bound that is not at midnight also shows its time of day.
+    """
     def stamp(v):
-        return dt.datetime.fromisoformat(parse_bound(v)).strftime("%Y%m%d")
+        at = dt.datetime.fromisoformat(parse_bound(v))
+        return at.strftime("%Y%m%d" if at.time() == dt.time() else "%Y%m%dT%H%M%S%f")
     return F.concat(F.lit("BIL-"), F.col("meter_id"), F.lit(f"-{stamp(start)}-{stamp(end)}"))
 
 

@@ -9,7 +9,7 @@ from meterwise.functions.columns import canonical_status
 from meterwise.plans.receivables import DEFAULTER_COLUMNS, defaulters
 from meterwise.sources.schemas import STORED_TABLES, columns
 from meterwise.sources.store import new_folder, path_exists
-from meterwise.sources.tables import MONTH_PARTITIONS, Tables, read_table, table_path
+from meterwise.sources.tables import MONTH_PARTITIONS, Tables, frame_tables, read_table, table_path
 
 
 def quarantine_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -55,6 +55,23 @@ def load_billing_tables(spark: SparkSession, source: str, target: str) -> DataFr
     return Tables(spark, target, published=True).bill.select(*columns("bill"))
 
 
+def publish_by_bill(t: Tables, target: str, prefix: str, buckets: int) -> Tables:
+    """Publish bills and payments in equal buckets by ``bill_id``, so that joining them needs no shuffle.
+
+    The files go to new folders under ``target`` and the tables ``<prefix>_bill`` and ``<prefix>_payment``
+    to the session's catalog; neither may exist yet.  Choose ``buckets`` so that one holds about 128 MB of
+    the larger table.  Returns all stored tables, these two in buckets.
+    """
+    frames = {name: t.table(name) for name in STORED_TABLES}
+    for name in ("bill", "payment"):
+        table = f"{prefix}_{name}"
+        (frames[name].select(*columns(name)).repartition(buckets, "bill_id").write
+         .bucketBy(buckets, "bill_id").sortBy("bill_id").option("path", f"{target}/{name}.buckets")
+         .saveAsTable(table))
+        frames[name] = t.spark.table(table)
+    return frame_tables(t.spark, frames)
+
+
 def export_json(df: DataFrame, path: str, schema: str) -> DataFrame:
     """Write ``df`` as JSON Lines to a new folder and read it back with ``schema``.
 

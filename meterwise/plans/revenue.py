@@ -27,13 +27,15 @@ from meterwise.sources.tables import Tables
 MONTHLY_COLUMNS = ["month", "electricity", "water", "gas", "total_revenue"]
 
 
+def with_utility(t: Tables, rows: DataFrame) -> DataFrame:
+    """``rows`` whose meter and utility are known, with ``utility_name``."""
+    utility = bounded_broadcast(t.utility.select("utility_id", "utility_name"))
+    return rows.join(t.meter.select("meter_id", "utility_id"), "meter_id").join(utility, "utility_id")
+
+
 def bill_utility(t: Tables) -> DataFrame:
     """bill_id -> utility_name for bills whose meter and utility are known."""
-    utility = bounded_broadcast(t.utility.select("utility_id", "utility_name"))
-    return (t.bill.select("bill_id", "meter_id")
-            .join(t.meter.select("meter_id", "utility_id"), "meter_id")
-            .join(utility, "utility_id")
-            .select("bill_id", "utility_name"))
+    return with_utility(t, t.bill.select("bill_id", "meter_id")).select("bill_id", "utility_name")
 
 
 def payments_by_utility(t: Tables, payments: DataFrame) -> DataFrame:
@@ -81,9 +83,16 @@ def revenue_monthly(t: Tables, as_of, months_back: int = 6) -> DataFrame:
 
 
 def revenue_monthly_history(t: Tables) -> DataFrame:
-    """The monthly pivot over the entire payment history, with ``month_start``."""
+    """The monthly pivot over the entire payment history, with ``month_start``.
+
+    Payments meet their bills first and are summed per meter and month, so only those sums are shuffled
+    when both tables are bucketed by bill (see ``plans.loading.publish_by_bill``).
+    """
     payments = t.payment.select("bill_id", "payment_date", "payment_amount")
-    return (_monthly(payments_by_utility(t, payments)).orderBy("month_start")
+    paid = (payments.join(t.bill.select("bill_id", "meter_id"), "bill_id")
+            .groupBy("meter_id", month_start("payment_date").alias("payment_date"))
+            .agg(F.sum("payment_amount").alias("payment_amount")))
+    return (_monthly(with_utility(t, paid)).orderBy("month_start")
             .select("month_start", *MONTHLY_COLUMNS))
 
 

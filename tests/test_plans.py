@@ -1,11 +1,14 @@
 """Physical plans: built-in expressions only, no pair explosion, filters at the scan."""
 
 import re
+import uuid
 
 import pytest
 
-from meterwise.plans import (audit, collections, directory, forecast, readings, receivables, revenue,
-                             usage)
+from meterwise.plans import (audit, collections, directory, forecast, loading, readings, receivables,
+                             revenue, usage)
+from meterwise.sources.store import new_folder
+from meterwise.sources.tables import Tables
 
 READ_JOBS = [directory.meter_directory_job, receivables.defaulters_in_range_job,
              receivables.customer_summary_job, revenue.revenue_monthly_job,
@@ -101,3 +104,21 @@ def test_stream_lookup_prunes_stored_reading_months(spark, data_dir):
                                         ["meter_id", "reading_date"], "left_semi").count()
     # The physical plan text truncates long partition filters; the logical plan does not.
     assert "dynamicpruning" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_bucketed_bills_and_payments_join_without_a_shuffle(spark, data_dir):
+    stored = Tables(spark, f"{data_dir}/sf0.001")
+    name = f"by_bill_{uuid.uuid4().hex}"
+    published = loading.publish_by_bill(stored, new_folder(spark, name), name, 4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = revenue.revenue_monthly_history(published)
+        text = plan(history)
+        rows = history.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    join = text.index("SortMergeJoin [bill_id")
+    below = [line for line in text[join:].splitlines() if "bill_id" in line and "Exchange" in line]
+    assert below == []
+    assert rows == revenue.revenue_monthly_history(stored).collect()
