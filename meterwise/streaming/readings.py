@@ -11,102 +11,106 @@ stored when it first arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterwise.operators.broadcast import bounded_broadcast
-from meterwise.operators.keys import stored_matches
 from meterwise.sources.schemas import SCHEMAS, columns
 from meterwise.sources.store import EPOCH, Warehouse, path_exists
 
 KEY = ["meter_id", "reading_date"]
 
+#: Rows of a micro-batch whose keys are shipped to every task, and rows for one task.
+SMALL_BATCH, TASK_ROWS = 50_000, 250_000
 
-def stored_for_batch(wh: Warehouse, batch: DataFrame, exclude_batch: str) -> DataFrame:
-    """Stored readings whose (meter, time) occurs in ``batch``, and whether a stream stored them.
 
-    Appended readings are partitioned by month and joined on the month too, so
-    dynamic partition pruning limits the scan to the months the batch touches;
-    the batch keys are broadcast after a size check.
+def stored_for_months(wh: Warehouse, months: list, exclude_batch: str) -> DataFrame:
+    """Readings and rejected keys stored for ``months``, with their ``kind``.
+
+    Appended readings are partitioned by month, so only those months are read.
     """
-    keys = (batch.select(*KEY).distinct()
-            .withColumn("reading_month", F.trunc("reading_date", "MM")))
-    found = []
+    month = F.trunc("reading_date", "MM")
+    found = wh.spark.createDataFrame([], SCHEMAS["meter_reading"] + ", kind string")
     appended = wh.appended("meter_reading", exclude_batch, keep_partitions=True)
     if appended is not None:
-        found.append(appended.join(bounded_broadcast(keys), [*KEY, "reading_month"],
-                                   "left_semi")
-                     .withColumn("streamed", F.col("batch").startswith(EPOCH))
-                     .drop("reading_month", "batch"))
+        kind = F.when(F.col("batch").startswith(EPOCH), "streamed").otherwise("stored")
+        found = found.unionByName(appended.where(F.col("reading_month").isin(months)).withColumn("kind", kind)
+                                  .drop("reading_month", "batch"))
     base = wh.base_rows("meter_reading")
     if base is not None:
-        found.append(base.join(stored_matches(base, batch, KEY), KEY, "left_semi")
-                     .withColumn("streamed", F.lit(False)))
-    if not found:
-        return wh.spark.createDataFrame([], SCHEMAS["meter_reading"] + ", streamed boolean")
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out
+        found = found.unionByName(base.where(month.isin(months)).withColumn("kind", F.lit("stored")))
+    conflicts = conflicts_path(wh)
+    if path_exists(wh.spark, conflicts):
+        gone = (wh.spark.read.schema("meter_id string, reading_date timestamp_ntz, batch string")
+                .option("basePath", conflicts).parquet(conflicts))
+        found = found.unionByName(gone.where((F.col("batch") != exclude_batch) & month.isin(months))
+                                  .select(*KEY, F.lit("rejected").alias("kind")), allowMissingColumns=True)
+    return found
 
 
-def reading_batch(stored: DataFrame, rejected_keys: DataFrame,
-                  batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted, rejected rows, newly rejected keys) for one micro-batch.
+def judged_readings(stored: DataFrame, batch: DataFrame, tasks: int) -> DataFrame:
+    """The rows of a micro-batch that are ``accepted`` or have a ``reason`` to be rejected.
 
-    ``stored`` has the stored rows for the batch's keys, with ``streamed``.
+    ``stored`` is what :func:`stored_for_months` gives.  ``conflict`` marks newly rejected keys and
+    ``tied`` those whose stored value is to be withdrawn.  One shuffle brings the rows of a key
+    together; a key is one meter at one instant, so none is hot.
     """
-    rows = batch.select(*columns("meter_reading"))
-    nulls = rows.where(F.col("reading_value").isNull()).withColumn(
-        "reason", F.lit("missing reading_value"))
-    values = rows.where(F.col("reading_value").isNotNull())
-    earliest = values.groupBy(*KEY).agg(F.min("received_at").alias("received_at"))
-    first = (values.join(earliest, [*KEY, "received_at"], "left_semi")
-             .groupBy(*KEY).agg(F.min("reading_value").alias("_lo"),
-                                F.max("reading_value").alias("_hi"),
-                                F.min("received_at").alias("received_at")))
-    old_keys = stored.select(*KEY).unionByName(rejected_keys.select(*KEY))
-    # Keys decided by earlier batches are judged against their stored value instead.  A value that the
-    # stream stored is withdrawn when another one was received at the same time.
-    tied = (values.join(stored.where("streamed").select(*KEY, "received_at", F.col("reading_value").alias("_kept")),
-                        [*KEY, "received_at"])
-            .where(F.col("_kept") != F.col("reading_value")).select(*KEY).distinct())
-    conflicted = (first.where(F.col("_lo") != F.col("_hi")).select(*KEY)
-                  .join(old_keys, KEY, "left_anti").unionByName(tied))
-    decided = first.where(F.col("_lo") == F.col("_hi")).select(
-        *KEY, F.col("_lo").alias("reading_value"), "received_at")
-    accepted = decided.join(old_keys, KEY, "left_anti")
-    # Every stored value, old or new, against which later rows are judged.
-    known = stored.select(*KEY, F.col("reading_value").alias("_kept")).unionByName(
-        accepted.select(*KEY, F.col("reading_value").alias("_kept")))
-    judged = (values.join(conflicted.withColumn("_conflict", F.lit(True)), KEY, "left")
-              .join(rejected_keys.select(*KEY).withColumn("_gone", F.lit(True)), KEY, "left")
-              .join(known, KEY, "left"))
-    reason = (F.when(F.col("_conflict"), F.lit("conflicting values"))
-              .when(F.col("_gone"), F.lit("key rejected earlier"))
-              .when(F.col("_kept") != F.col("reading_value"), F.lit("reading exists")))
-    rejected = (judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                .select(*columns("meter_reading"), "reason"))
-    return accepted.select(*columns("meter_reading")), nulls.unionByName(rejected), conflicted
+    posts = batch.select(*columns("meter_reading"), F.lit("new").alias("kind"))
+    rows = stored.unionByName(posts).repartition(tasks, *KEY)
+    of_key = Window.partitionBy(*KEY)
+    value, at, kind = F.col("reading_value"), F.col("received_at"), F.col("kind")
+    new = (kind == "new") & value.isNotNull()
+    old = kind.isin("stored", "streamed")
+    # In order of arrival, new values first: the first row of a key is its earliest new value.
+    turn = F.row_number().over(of_key.orderBy(F.when(new, 0).otherwise(1), "received_at"))
+    seen = (rows.withColumn("_turn", turn)
+            .withColumn("_first", F.min(F.when(new, at)).over(of_key))
+            .withColumn("_old_lo", F.min(F.when(old, value)).over(of_key))
+            .withColumn("_old_hi", F.max(F.when(old, value)).over(of_key))
+            .withColumn("_streamed_at", F.max(F.when(kind == "streamed", at)).over(of_key))
+            .withColumn("_gone", F.max(kind == "rejected").over(of_key)))
+    # A value that the stream stored is withdrawn when another one was received at the same time.
+    tie = new & (at == F.col("_streamed_at")) & (value != F.col("_old_lo"))
+    earliest = F.when(new & (at == F.col("_first")), value)
+    decided = F.col("_gone") | F.col("_old_lo").isNotNull()
+    judged = (seen.withColumn("_lo", F.min(earliest).over(of_key))
+              .withColumn("_hi", F.max(earliest).over(of_key))
+              .withColumn("tied", F.coalesce(F.max(tie).over(of_key), F.lit(False)))
+              .where(kind == "new")
+              .withColumn("conflict", value.isNotNull() & (F.col("tied") | (~decided & (F.col("_lo") != F.col("_hi"))))))
+    # Keys decided by earlier batches are judged against their stored value.
+    differs = (value != F.coalesce("_old_lo", "_lo")) | (value != F.coalesce("_old_hi", "_lo"))
+    reason = (F.when(value.isNull(), "missing reading_value")
+              .when(F.col("conflict"), "conflicting values")
+              .when(F.col("_gone"), "key rejected earlier")
+              .when(differs, "reading exists"))
+    accepted = new & (F.col("_turn") == 1) & ~decided & ~F.col("conflict")
+    return (judged.withColumn("reason", reason).withColumn("accepted", accepted)
+            .where(F.col("accepted") | F.col("reason").isNotNull())
+            .select(*columns("meter_reading"), "accepted", "reason", "conflict", "tied"))
+
+
+def conflicts_path(wh: Warehouse) -> str:
+    return f"{wh.target}/meter_reading.conflicts"
 
 
 def store_reading_batch(wh: Warehouse, batch: DataFrame, epoch: int) -> None:
     """Process one micro-batch against the warehouse (idempotent per epoch)."""
-    batch_id = f"epoch-{epoch:012d}"
-    batch = batch.persist()
-    stored = stored_for_batch(wh, batch, batch_id)
-    gone = wh.spark.createDataFrame([], "meter_id string, reading_date timestamp_ntz")
-    conflicts_path = f"{wh.target}/meter_reading.conflicts"
-    if path_exists(wh.spark, conflicts_path):
-        gone = (wh.spark.read.option("basePath", conflicts_path).parquet(conflicts_path)
-                .where(F.col("batch") != batch_id).select(*KEY))
-    accepted, rejected, conflicted = reading_batch(stored, gone, batch)
-    conflicted.write.mode("overwrite").parquet(f"{conflicts_path}/batch={batch_id}")
-    wh.withdraw("meter_reading", stored.join(conflicted, KEY, "left_semi"), batch_id)
-    wh.quarantine("meter_reading", rejected, batch_id)
-    wh.append("meter_reading", accepted, batch_id)
-    batch.unpersist()
+    batch_id = f"{EPOCH}{epoch:012d}"
+    months = dict(batch.groupBy(F.trunc("reading_date", "MM")).count().collect())
+    stored, size = stored_for_months(wh, list(months), batch_id), sum(months.values())
+    if size <= SMALL_BATCH:  # its keys narrow the stored rows before anything is shuffled
+        stored = stored.join(F.broadcast(batch.select(*KEY).distinct()), KEY, "left_semi")
+    else:
+        size += stored.count()
+    judged = judged_readings(stored, batch, size // TASK_ROWS + 1).persist()
+    conflicted = judged.where("conflict").select(*KEY).distinct()
+    conflicted.write.mode("overwrite").parquet(f"{conflicts_path(wh)}/batch={batch_id}")
+    wh.withdraw("meter_reading", judged.where("conflict AND tied"), batch_id)
+    wh.quarantine("meter_reading", judged.where("reason IS NOT NULL").select(*columns("meter_reading"), "reason"),
+                  batch_id)
+    wh.append("meter_reading", judged.where("accepted"), batch_id)
+    judged.unpersist()
 
 
 def start_reading_stream(wh: Warehouse, feed: DataFrame, checkpoint: str,

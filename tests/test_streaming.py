@@ -12,7 +12,7 @@ from meterwise.sources.tables import frame_tables
 from meterwise.plans.revenue import revenue_daily
 from meterwise.plans.settlement import post_payments
 from meterwise.streaming.payments import current_bills, start_payment_stream
-from meterwise.streaming.readings import start_reading_stream
+from meterwise.streaming.readings import judged_readings, start_reading_stream
 from meterwise.streaming.revenue import latest_revenue, start_revenue_stream
 from tests.golden import golden_frames
 
@@ -116,3 +116,10 @@ def test_revenue_stream_matches_batch_over_all_days(spark):
     got = [tuple(r) for r in latest_revenue(spark, output).collect()]
     want = [tuple(r) for r in revenue_daily(t, "1900-01-01", "2100-01-01").collect()]
     assert got == want
+
+
+def test_a_micro_batch_of_readings_is_judged_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("M1", T("2025-01-01 00:00:00"), D("5"), T("2025-01-01 01:00:00"))],
+                                 SCHEMAS["meter_reading"])
+    judged = judged_readings(rows.withColumn("kind", F.lit("streamed")), rows, 4)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
