@@ -1,4 +1,4 @@
-"""Broadcast a join side only behind a checked size bound."""
+"""Size checks: broadcast a join side only when small, and deal large tables into enough tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 #: Largest estimated size, in bytes, of a side shipped whole to every task.
 BROADCAST_BYTE_LIMIT = 8 * 1024 * 1024
 
+#: Bytes of stored table that one task should get, so that its memory doesn't grow with the table.
+TASK_BYTES = 4 * 1024 * 1024
+
+#: Estimates from here on are Spark's "unknown".
+UNKNOWN_BYTES = 2 ** 50
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` (for a file scan, the bytes of its files)."""
@@ -25,3 +31,11 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> D
     if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
+
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` into parts of about ``TASK_BYTES``, however large it is."""
+    size = estimated_bytes(df)
+    if size >= UNKNOWN_BYTES:
+        return df.repartition(*keys)
+    return df.repartition(size // TASK_BYTES + 1, *keys)

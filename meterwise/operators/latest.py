@@ -7,27 +7,36 @@ and keeps one candidate per meter in each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.operators.broadcast import dealt_by
+from meterwise.operators.sequence import time_slice
 
-def dedupe_readings(readings: DataFrame) -> DataFrame:
-    """One row per (meter_id, reading_date) with a non-NULL value.
+
+#: Days in the slices that resolved readings are dealt by: few slices for a usual meter, many for one
+#: that sends much of the feed.
+READING_SLICE_DAYS = 28
+
+
+def sliced_readings(readings: DataFrame) -> DataFrame:
+    """One row per (meter_id, reading_date) with a non-NULL value, dealt by meter and ``slice`` of time.
 
     The row with the latest ``received_at`` gives the value (ties: the largest).
-    Two hash aggregations share one shuffle on the key: the largest value per
-    (key, arrival), then the value of the latest arrival.  A key is one meter
-    at one instant, so no key is hot even when one meter sends much of the feed.
+    The readings are shuffled and sorted once, in parts that don't grow with the
+    feed; windows by meter and slice in order of time need neither again.
     """
-    key = ["meter_id", "reading_date"]
-    per_arrival = (readings.where(F.col("reading_value").isNotNull())
-                   .repartition(*key)
-                   .groupBy(*key, "received_at")
-                   .agg(F.max("reading_value").alias("reading_value")))
-    return (per_arrival.groupBy(*key)
-            .agg(F.max_by("reading_value", "received_at").alias("reading_value"),
-                 F.max("received_at").alias("received_at"))
-            .select("meter_id", "reading_date", "reading_value", "received_at"))
+    rows = readings.where(F.col("reading_value").isNotNull()).select(
+        "meter_id", "reading_date", "reading_value", "received_at",
+        time_slice("reading_date", READING_SLICE_DAYS).alias("slice"))
+    in_order = Window.partitionBy("meter_id", "slice").orderBy("reading_date", "received_at", "reading_value")
+    return (dealt_by(rows, "meter_id", "slice").withColumn("_next", F.lead("reading_date").over(in_order))
+            .where("_next IS NULL OR _next > reading_date").drop("_next"))
+
+
+def dedupe_readings(readings: DataFrame) -> DataFrame:
+    """The rows of :func:`sliced_readings` without their slice."""
+    return sliced_readings(readings).drop("slice")
 
 
 def readings_as_of(readings: DataFrame, cutoffs: dict[str, Column]) -> DataFrame:

@@ -72,17 +72,18 @@ def with_running_total(df: DataFrame, key: str, time: str, tie: str, value: str,
 
 
 def with_carried(df: DataFrame, key: str, time: str, tie: str, value: Column, carried: str, how: str = "last",
-                 up_to: int = 0, slice_days: int = SLICE_DAYS) -> DataFrame:
+                 up_to: int = 0, slice_days: int = SLICE_DAYS, chunk: Column | None = None) -> DataFrame:
     """Add ``carried``: the ``"last"`` or ``"max"`` known ``value`` among ``key``'s rows so far.
 
     Rows go by ``time``, then ``tie``; ``up_to`` is 0 to include the row itself and -1 to leave it out.
     Each slice is scanned by itself and takes over what a table with one row per (key, slice) says of
-    the earlier ones.
+    the earlier ones.  ``chunk`` gives the slices of rows that are already dealt by them.
     """
     def pick(column: Column | str) -> Column:
         return F.max(column) if how == "max" else F.last(column, ignorenulls=True)
 
-    sliced = df.withColumn("_value", value).withColumn("_chunk", time_slice(time, slice_days))
+    sliced = df.withColumn("_value", value).withColumn(
+        "_chunk", time_slice(time, slice_days) if chunk is None else chunk)
     in_chunk = Window.partitionBy(key, "_chunk").orderBy(time, tie).rowsBetween(Window.unboundedPreceding, up_to)
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     known = F.when(F.col("_value").isNotNull(), F.struct(time, tie))

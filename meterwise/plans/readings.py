@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.columns import ts
-from meterwise.operators.latest import dedupe_readings, readings_as_of
-from meterwise.operators.sequence import with_previous
+from meterwise.operators.latest import readings_as_of, sliced_readings
+from meterwise.operators.sequence import with_carried
 from meterwise.plans import params
 from meterwise.sources.tables import Tables
 
-DELTA_COLUMNS = ["meter_id", "reading_date", "reading_value", "prev_date", "prev_value", "delta"]
-
 
 def meter_reads_as_of(t: Tables, as_of) -> DataFrame:
     """The latest register reading of every meter at ``as_of`` (late arrivals count)."""
@@ -32,15 +30,17 @@ def meter_reads_as_of(t: Tables, as_of) -> DataFrame:
 def reading_deltas(t: Tables) -> DataFrame:
     """Each resolved reading with the meter's previous one and the difference.
 
-    The previous-row lookup runs per meter and time slice, slices sized to the
-    meter's volume, so a meter that sends a large share of the feed is spread
-    over many tasks.
+    The previous-row lookup runs per meter and time slice, so a meter that sends
+    a large share of the feed is spread over many tasks.  The previous reading is
+    the largest earlier (time, value).
     """
-    resolved = dedupe_readings(t.reading).select("meter_id", "reading_date", "reading_value")
-    chained = with_previous(resolved, "meter_id", "reading_date", "reading_value",
-                            "prev_date", "prev_value")
-    delta = (F.col("reading_value") - F.col("prev_value")).cast("decimal(13,2)")
-    return chained.withColumn("delta", delta).select(*DELTA_COLUMNS)
+    chained = with_carried(sliced_readings(t.reading), "meter_id", "reading_date", "reading_value",
+                           F.struct("reading_date", "reading_value"), "_prev", how="max", up_to=-1,
+                           chunk=F.col("slice"))
+    delta = (F.col("reading_value") - F.col("_prev.reading_value")).cast("decimal(13,2)")
+    return chained.select("meter_id", "reading_date", "reading_value",
+                          F.col("_prev.reading_date").alias("prev_date"),
+                          F.col("_prev.reading_value").alias("prev_value"), delta.alias("delta"))
 
 
 def reading_regressions(t: Tables) -> DataFrame:
