@@ -124,6 +124,6 @@ def test_bucketed_bills_and_payments_join_without_a_shuffle(spark, data_dir):
     assert rows == revenue.revenue_monthly_history(stored).collect()
 
 
-@pytest.mark.parametrize("job", [readings.reading_deltas_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [readings.reading_deltas_job, readings.reading_regressions_job], ids=lambda j: j.__name__)
 def test_readings_are_dealt_into_parts_that_do_not_grow_with_the_feed(spark, data_dir, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, f"{data_dir}/sf0.001"))
