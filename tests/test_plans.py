@@ -5,8 +5,8 @@ import uuid
 
 import pytest
 
-from meterwise.plans import (audit, collections, directory, forecast, loading, readings, receivables,
-                             revenue, usage)
+from meterwise.plans import (anomalies, audit, collections, demand, directory, forecast, loading,
+                             readings, receivables, revenue, usage)
 from meterwise.sources.store import new_folder
 from meterwise.sources.tables import Tables
 
@@ -124,6 +124,13 @@ def test_bucketed_bills_and_payments_join_without_a_shuffle(spark, data_dir):
     assert rows == revenue.revenue_monthly_history(stored).collect()
 
 
-@pytest.mark.parametrize("job", [readings.reading_deltas_job, readings.reading_regressions_job], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [readings.reading_deltas_job, readings.reading_regressions_job,
+                                 anomalies.reading_anomalies_job], ids=lambda j: j.__name__)
 def test_readings_are_dealt_into_parts_that_do_not_grow_with_the_feed(spark, data_dir, job):
     assert "REPARTITION_BY_NUM" in plan(job(spark, f"{data_dir}/sf0.001"))
+
+
+def test_days_of_each_meter_are_added_up_before_they_are_shuffled(spark, data_dir):
+    text = plan(demand.daily_demand_job(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(utility" in text and not re.search(r"hashpartitioning\([^)]*day#\d+[^)]*meter_id|"
+                                                                r"hashpartitioning\(meter_id#\d+, day", text)
