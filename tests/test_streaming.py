@@ -123,3 +123,18 @@ def test_a_micro_batch_of_readings_is_judged_in_one_shuffle(spark):
                                  SCHEMAS["meter_reading"])
     judged = judged_readings(rows.withColumn("kind", F.lit("streamed")), rows, 4)
     assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_the_state_of_requests_holds_posts_only(spark):
+    """The stored payment and the post are made up."""
+    wh = Warehouse(spark, new_folder(spark, "empty"))
+    wh.append("payment", spark.createDataFrame([("PAY-1", "B1", T("2025-01-01 00:00:00"), D("5"), "Cash", "U-1")],
+                                               SCHEMAS["payment"]), "desk")
+    checkpoints = []
+
+    def start(feed, checkpoint):
+        checkpoints.append(checkpoint)
+        return start_payment_stream(wh, feed, checkpoint, "U-1")
+    post = (1, "B1", "7", "Cash", T("2025-01-02 00:00:00"))
+    run_in_two_parts(spark, "payment_request", [[post], [post]], start)
+    assert spark.read.format("statestore").load(checkpoints[-1]).count() == 1
