@@ -25,10 +25,12 @@ def sliced_readings(readings: DataFrame) -> DataFrame:
     The row with the latest ``received_at`` gives the value (ties: the largest).
     The readings are shuffled and sorted once, in parts that don't grow with the
     feed; windows by meter and slice in order of time need neither again.
+    ``slice`` is never NULL, so joins on it add no filter of their own and can
+    all read the same shuffle.
     """
-    rows = readings.where(F.col("reading_value").isNotNull()).select(
+    rows = readings.where(F.col("reading_value").isNotNull() & F.col("reading_date").isNotNull()).select(
         "meter_id", "reading_date", "reading_value", "received_at",
-        time_slice("reading_date", READING_SLICE_DAYS).alias("slice"))
+        F.coalesce(time_slice("reading_date", READING_SLICE_DAYS), F.lit(0)).alias("slice"))
     in_order = Window.partitionBy("meter_id", "slice").orderBy("reading_date", "received_at", "reading_value")
     return (dealt_by(rows, "meter_id", "slice").withColumn("_next", F.lead("reading_date").over(in_order))
             .where("_next IS NULL OR _next > reading_date").drop("_next"))

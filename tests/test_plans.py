@@ -130,6 +130,13 @@ def test_readings_are_dealt_into_parts_that_do_not_grow_with_the_feed(spark, dat
     assert "REPARTITION_BY_NUM" in plan(job(spark, f"{data_dir}/sf0.001"))
 
 
+def test_readings_are_scanned_and_dealt_once_for_their_regressions(spark, data_dir):
+    df = readings.reading_regressions_job(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert final.count("REPARTITION_BY_NUM") - final.count("ReusedExchange") == 1, final
+
+
 def test_days_of_each_meter_are_added_up_before_they_are_shuffled(spark, data_dir):
     text = plan(demand.daily_demand_job(spark, f"{data_dir}/sf0.001"))
     assert "hashpartitioning(utility" in text and not re.search(r"hashpartitioning\([^)]*day#\d+[^)]*meter_id|"
