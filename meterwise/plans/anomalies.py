@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.plans.readings import reading_deltas
+from meterwise.plans.readings import sliced_deltas
 from meterwise.sources.tables import Tables
 
 SPIKE_SCORE = 8.0
@@ -29,30 +29,34 @@ MIN_HISTORY = 5
 
 
 def scored_readings(t: Tables) -> DataFrame:
-    deltas = reading_deltas(t)
+    """Each reading with its rate, its meter's typical rate, its score and whether the meter is ``registered``.
+
+    What is known of a meter is copied to each of its time slices, and looked up
+    where the readings lie.  So they are never gathered or sorted by meter.
+    """
     seconds = F.expr("timestampdiff(SECOND, prev_date, reading_date)")
-    rated = deltas.withColumn("rate_per_day", F.col("delta").cast("double") /
-                              F.greatest(seconds, F.lit(1)) * 86400.0)
+    rated = sliced_deltas(t).withColumn("rate_per_day", F.col("delta").cast("double") /
+                                        F.greatest(seconds, F.lit(1)) * 86400.0)
     quartiles = rated.groupBy("meter_id").agg(
         F.percentile_approx("rate_per_day", [0.25, 0.5, 0.75], 1000).alias("_q"),
-        F.count("rate_per_day").alias("history"))
-    typical = quartiles.select(
-        "meter_id", "history", F.col("_q")[1].alias("typical_rate"),
+        F.count("rate_per_day").alias("history"), F.collect_set("slice").alias("_slices"))
+    registered = t.meter.select("meter_id", F.lit(True).alias("registered"))
+    typical = quartiles.join(registered, "meter_id", "left").select(
+        "meter_id", F.explode("_slices").alias("slice"), "history", "registered",
+        F.col("_q")[1].alias("typical_rate"),
         ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349)).alias("_spread"))
     spread = (F.col("_spread") + F.lit(1e-9) + F.abs(F.col("typical_rate")) * 0.01)
-    return (rated.join(typical, "meter_id")
+    return (rated.join(typical.hint("shuffle_hash"), ["meter_id", "slice"])
             .withColumn("score", (F.col("rate_per_day") - F.col("typical_rate")) / spread))
 
 
 def reading_anomalies(t: Tables, spike_score: float = SPIKE_SCORE,
                       min_history: int = MIN_HISTORY) -> DataFrame:
-    scored = scored_readings(t)
-    registered = t.meter.select("meter_id").withColumn("_known", F.lit(True))
-    judged = scored.join(registered, "meter_id", "left")
+    judged = scored_readings(t)
     flag = (F.when(F.col("delta") < 0, F.lit("backwards"))
             .when((F.col("history") >= min_history) & (F.col("score") > spike_score),
                   F.lit("spike"))
-            .when(F.col("_known").isNull(), F.lit("unknown meter")))
+            .when(F.col("registered").isNull(), F.lit("unknown meter")))
     return (judged.withColumn("flag", flag).where(F.col("flag").isNotNull())
             .select("meter_id", "reading_date", "reading_value", "prev_date", "prev_value",
                     "delta", F.round("rate_per_day", 4).alias("rate_per_day"),

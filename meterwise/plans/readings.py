@@ -27,8 +27,8 @@ def meter_reads_as_of(t: Tables, as_of) -> DataFrame:
                     F.col("last_value").alias("reading_value")))
 
 
-def reading_deltas(t: Tables) -> DataFrame:
-    """Each resolved reading with the meter's previous one and the difference.
+def sliced_deltas(t: Tables) -> DataFrame:
+    """The rows of :func:`reading_deltas`, dealt by meter and ``slice`` of time.
 
     The previous-row lookup runs per meter and time slice, so a meter that sends
     a large share of the feed is spread over many tasks.  The previous reading is
@@ -38,11 +38,16 @@ def reading_deltas(t: Tables) -> DataFrame:
                            F.struct("reading_date", "reading_value"), "_prev", how="max", up_to=-1,
                            chunk=F.col("slice"))
     delta = (F.col("reading_value") - F.col("_prev.reading_value")).cast("decimal(13,2)")
-    return chained.select("meter_id", "reading_date", "reading_value",
+    return chained.select("meter_id", "slice", "reading_date", "reading_value",
                           F.col("_prev.reading_date").alias("prev_date"),
                           F.col("_prev.reading_value").alias("prev_value"), delta.alias("delta"))
 
 
+def reading_deltas(t: Tables) -> DataFrame:
+    """Each resolved reading with the meter's previous one and the difference."""
+    return sliced_deltas(t).drop("slice")
+
+
 def reading_regressions(t: Tables) -> DataFrame:
     """Readings whose value runs backwards against the meter's previous reading."""
     return reading_deltas(t).where(F.col("delta") < 0)

@@ -4,7 +4,11 @@ import datetime as dt
 import math
 import re
 from decimal import Decimal as D
+from unittest import mock
 
+from pyspark.sql import functions as F
+
+from meterwise.operators import broadcast
 from meterwise.plans import anomalies, forecast, identity, readings, risk
 from meterwise.plans.params import AS_OF
 from meterwise.sources.schemas import SCHEMAS
@@ -132,6 +136,25 @@ def test_reading_anomalies_flags_spike_backwards_and_unknown(spark):
     assert flags == {("MA", 13, "spike"), ("MA", 16, "backwards"), ("MX", 1, "unknown meter"), ("MX", 2, "unknown meter")}
 
 
+def test_scoring_spreads_the_readings_of_a_hot_meter_over_tasks(spark):
+    start = T("2024-01-01 00:00:00")
+    rows = [("HOT", start + dt.timedelta(hours=6 * i), D(i), start + dt.timedelta(days=800)) for i in range(2900)]
+    feed = spark.createDataFrame(rows, SCHEMAS["meter_reading"]).repartition(2)
+    t = frame_tables(spark, {"meter_reading": feed, "meter": spark.createDataFrame([], SCHEMAS["meter"])})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        with mock.patch.object(broadcast, "TASK_BYTES", 4096):
+            scored = anomalies.scored_readings(t).withColumn("task", F.spark_partition_id())
+        tasks = [r["count"] for r in scored.groupBy("task").count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 2900 and len(tasks) >= 4 and max(tasks) < 1500
+
+
 def test_heavy_meters_and_distinct_sketches_within_bounds(spark):
     rows = []
     for i in range(3000):
